@@ -158,7 +158,7 @@ def generate(spark, n: int, lo: int, hi: int, seed: int, shape: str = "increasin
     if shape == "uniform":
         deg = F.lit(hi).cast("bigint")
     elif shape == "increasing":
-        deg = (F.lit(lo) + F.floor(F.lit(hi - lo) * F.col("id") / F.lit(n))).cast("bigint")
+        deg = F.lit(lo).cast("bigint") + F.expr(f"({hi - lo} * id) div {n}")
     elif shape == "random":
         deg = (F.lit(lo) + F.floor(unit_hash(seed, F.lit(-1), "id") * F.lit(hi - lo))).cast("bigint")
     else:
