@@ -23,27 +23,43 @@ from fathom.session import broadcast_if_small
 KEYS = ("set_name", "key")
 
 
-def clean_calls(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a raw call log into valid calls and quarantined ones.
+def classify_calls(raw: DataFrame) -> DataFrame:
+    """Every call with the normalised op (``norm_op``) and ``reason``, null for a valid call.
 
-    Copies of a ``seq`` count once. ``op`` is trimmed and lower-cased; a call is valid when
-    the result is add, remove or contains and ``key`` is not null. Valid rows carry the
-    normalised op; quarantined rows keep the raw op with a reason.
+    ``op`` is trimmed and lower-cased; a call is valid when the result is add, remove or
+    contains and ``key`` is not null. Works on tables and streams alike (no state).
     """
-    calls = raw.dropDuplicates(["seq"]).withColumn("norm_op", normalized_op("op"))
+    calls = raw.withColumn("norm_op", normalized_op("op"))
     reason = (
         F.when(F.col("op").isNull(), F.lit("missing_op"))
         .when(~F.col("norm_op").isin(*SET_OPS), F.lit("unknown_op"))
         .when(F.col("key").isNull(), F.lit("missing_key"))
     )
-    calls = calls.withColumn("reason", reason)
-    valid = calls.where(F.col("reason").isNull()).select(
+    return calls.withColumn("reason", reason)
+
+
+def valid_of(classified: DataFrame) -> DataFrame:
+    """Valid calls of a classified log, carrying the normalised op."""
+    return classified.where(F.col("reason").isNull()).select(
         "seq", "set_name", "key", F.col("norm_op").alias("op"), "issued_at"
     )
-    quarantine = calls.where(F.col("reason").isNotNull()).select(
+
+
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    """Invalid calls of a classified log, with their raw op and the reason."""
+    return classified.where(F.col("reason").isNotNull()).select(
         "seq", "set_name", "key", "op", "issued_at", "reason"
     )
-    return valid, quarantine
+
+
+def clean_calls(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a raw call log into valid calls and quarantined ones.
+
+    Copies of a ``seq`` count once. Valid rows carry the normalised op; quarantined rows keep
+    the raw op with a reason.
+    """
+    calls = classify_calls(raw.dropDuplicates(["seq"]))
+    return valid_of(calls), quarantine_of(calls)
 
 
 def _state_op() -> Column:

@@ -12,3 +12,24 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_pattern(path: str) -> str:
+    """A glob naming ``path`` itself, whether it is one file or a folder of files.
+
+    The file stream source only accepts folders or globs; bracketing the last character turns
+    a single-file table into a one-match glob without changing what it matches.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read table ``name`` as a stream of its Parquet files, with the schema of the table."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_pattern(path))
