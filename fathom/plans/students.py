@@ -140,15 +140,18 @@ def student_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 _DISTINCT = "(SELECT DISTINCT * FROM students)"
+# NaN test by text: DuckDB prunes Parquet row groups by min/max statistics, which leave NaN
+# out, so a pushed-down ``isnan(age)`` can miss NaN ages.
+_NAN = "lower(age::VARCHAR) IN ('nan', '-nan')"
 
 MEAN_AGE_CURRENT_SQL = f"""
 SELECT avg(age) AS mean_age FROM {_DISTINCT}
-WHERE is_current AND age IS NOT NULL AND NOT isnan(age)
+WHERE is_current AND age IS NOT NULL AND NOT {_NAN}
 """
 
 COUNT_FAILED_OLDER_THAN_20_SQL = f"""
 SELECT count(*)::BIGINT AS n FROM {_DISTINCT}
-WHERE is_current = false AND age IS NOT NULL AND NOT isnan(age) AND age > 20 AND grade < 65
+WHERE is_current = false AND age IS NOT NULL AND NOT {_NAN} AND age > 20 AND grade < 65
 """
 
 INACTIVE_FIRST_NAME_COUNTS_SQL = f"""
@@ -169,14 +172,14 @@ SELECT student_id, first_name, last_name, age, grade FROM {_DISTINCT} WHERE is_c
 
 MEAN_AGE_CURRENT_BY_LAST_NAME_SQL = f"""
 SELECT last_name, count(*)::BIGINT AS n, avg(age) AS mean_age FROM {_DISTINCT}
-WHERE is_current AND last_name IS NOT NULL AND age IS NOT NULL AND NOT isnan(age)
+WHERE is_current AND last_name IS NOT NULL AND age IS NOT NULL AND NOT {_NAN}
 GROUP BY last_name
 """
 
-_REASON = """
+_REASON = f"""
 CASE WHEN first_name IS NULL THEN 'first_name'
      WHEN last_name IS NULL THEN 'last_name'
-     WHEN age IS NULL OR isnan(age) THEN 'age'
+     WHEN age IS NULL OR {_NAN} THEN 'age'
      WHEN grade IS NULL THEN 'grade'
      WHEN is_current IS NULL THEN 'is_current' END
 """
