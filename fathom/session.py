@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -46,8 +46,8 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/fathom-output/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably and return a frame whose plan starts at the checkpoint.
+def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise ``df`` reliably; return a frame whose plan starts at the checkpoint, and its rows.
 
     The frame is persisted and counted first, so the returned plan carries the measured size
     instead of the optimiser's estimate; self-joins in loops otherwise compound the estimate
@@ -55,10 +55,70 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     df = df.persist()
-    df.count()
+    n = df.count()
     cut = df.select("*").checkpoint(eager=True)
     df.unpersist()
-    return cut
+    return cut, n
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``cut_lineage_counted`` without the row count."""
+    return cut_lineage_counted(df)[0]
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class ScratchTables:
+    """Intermediate tables of one iterative run, written below a fresh folder of the shared one.
+
+    Writing a step as Parquet and reading it back cuts the lineage in one job, and the new
+    plan starts from the files' real size. ``close`` removes the run's own folder only.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.root = work_dir(spark, f"{job}-steps")
+        self._n = 0
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next step table and return it read back."""
+        self._n += 1
+        path = f"{self.root}/step-{self._n:05d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def cut_counted(
+        self, df: DataFrame, condition: Column | None = None, columns: list[str] | None = None
+    ) -> tuple[DataFrame, int]:
+        """``cut``, also counting rows (or rows meeting ``condition``) during the same write.
+
+        ``columns`` optionally narrows what is written, after the condition is evaluated.
+        """
+        cond = F.lit(True) if condition is None else condition
+        obs = Observation()
+        observed = df.observe(obs, F.count_if(cond).alias("n"))
+        table = self.cut(observed.select(*columns) if columns else observed)
+        return table, int(obs.get["n"])
+
+    def close(self) -> None:
+        hpath, fs = _hadoop_path(self.spark, self.root)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+
+
+def cached_count(df: DataFrame, condition: str | None = None) -> tuple[DataFrame, int]:
+    """Persist ``df``, fill the cache in one job, and count its rows (or those meeting ``condition``).
+
+    For steps inside one iteration whose inputs are checkpointed: a lost cached block is
+    recomputed from that checkpoint, and the cache gives later joins measured sizes.
+    """
+    df = df.persist()
+    n = (df.where(condition) if condition else df).count()
+    return df, n
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
