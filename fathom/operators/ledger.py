@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fathom.session import broadcast_if_small, cut_lineage
+from fathom.session import ScratchTables, broadcast_if_small, cut_lineage
 
 # Kinds of ledger leg, in the order a fold meets them for one account.
 OPENING, CREDIT, DEBIT, SELF = 0, 1, 2, 3
@@ -185,15 +185,51 @@ def fold_round(legs: DataFrame, emit_credits: bool = True) -> DataFrame:
     )
 
 
+# Dirty-account tables up to this many rows are broadcast to the round's filters.
+DIRTY_BROADCAST_MAX = 2_000_000
+
+
+def _refold(legs: DataFrame, changed: int) -> DataFrame:
+    """The next round, refolding only the accounts whose incoming credits just changed.
+
+    An account's fold depends only on its own legs and its incoming credit flags, so accounts
+    that received no changed credit keep their legs. Credit legs belong to the account they
+    credit but are re-emitted by the fold of the account they debit.
+    """
+    dirty = legs.where(F.col("changed") & (F.col("kind") == DEBIT)).select(
+        F.col("other").alias("account")
+    ).distinct()
+    if changed <= DIRTY_BROADCAST_MAX:
+        dirty = F.broadcast(dirty)
+    marked = legs.join(dirty.withColumn("_dst", F.lit(True)), "account", "left").join(
+        dirty.select(F.col("account").alias("other"), F.lit(True).alias("_src")), "other", "left"
+    )
+    is_credit = F.col("kind") == CREDIT
+    stay = marked.where(
+        F.when(is_credit, F.col("_src").isNull()).otherwise(F.col("_dst").isNull())
+    ).select(*LEG_COLUMNS).withColumn("changed", F.lit(False))
+    redo = marked.where(F.col("_dst").isNotNull()).select(*LEG_COLUMNS)
+    return stay.unionByName(fold_round(redo))
+
+
 def settle_legs(valid: DataFrame, accounts: DataFrame) -> tuple[DataFrame, int]:
-    """Fold rounds to the fixed point; returns the final legs and the number of rounds."""
-    legs = cut_lineage(transfer_legs(valid, accounts))
-    rounds = 0
-    while True:
-        rounds += 1
-        legs = cut_lineage(fold_round(legs))
-        if legs.where(F.col("changed")).limit(1).count() == 0:
-            return legs, rounds
+    """Fold rounds to the fixed point; returns the final legs and the number of rounds.
+
+    The first round folds every account; later rounds refold only accounts whose incoming
+    credits changed. Every round is written out and read back, counting changed flags during
+    the write. The final legs are checkpointed before the round tables are removed.
+    """
+    steps = ScratchTables(valid.sparkSession, "settle")
+    try:
+        legs = steps.cut(transfer_legs(valid, accounts))
+        legs, changed = steps.cut_counted(fold_round(legs), F.col("changed"))
+        rounds = 1
+        while changed > 0:
+            rounds += 1
+            legs, changed = steps.cut_counted(_refold(legs, changed), F.col("changed"))
+        return cut_lineage(legs), rounds
+    finally:
+        steps.close()
 
 
 def decisions(legs: DataFrame) -> DataFrame:
