@@ -1,9 +1,11 @@
 """Set-call logs replayed as a stream, with membership carried between micro-batches.
 
-State is one small record per ``(set_name, key)``: whether the key is a member and the
-highest ``seq`` already applied to it. Inside a micro-batch a key's calls are applied in
-``seq`` order; a call whose ``seq`` is not above the applied one is a repeated delivery and is
-skipped, so no log-wide de-duplication state is needed. Calls are assumed to arrive in
+``(set_name, key)`` pairs are hashed into a fixed number of state groups (``BUCKETS``), so a
+hot set spreads over many groups and each call of the Python function replays a whole bucket
+with vectorised NumPy operations. A bucket's state holds, per pair, whether the key is a
+member and the highest ``seq`` already applied to it. Inside a micro-batch a key's calls are
+applied in ``seq`` order; a call whose ``seq`` is not above the applied one is a repeated
+delivery and is skipped, so no log-wide de-duplication state is needed. Calls are assumed to arrive in
 ``seq`` order across micro-batches, as an append-only log delivers them.
 """
 
@@ -18,47 +20,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 REPLAY_SCHEMA = "seq long, set_name string, key long, op string, result boolean"
-STATE_SCHEMA = "present boolean, last_seq long"
+# State of one bucket: parallel arrays, one entry per (set_name, key) seen so far.
+STATE_SCHEMA = "names array<string>, keys array<long>, present array<boolean>, last_seq array<long>"
+# (set_name, key) pairs are hashed into this many state groups.
+BUCKETS = 1024
+_NEVER = np.iinfo(np.int64).min
 
 
-def _replay_key(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+def _replay_bucket(
+    group: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    present, last_seq = state.get if state.exists else (False, None)
+    """Replay one micro-batch of calls for every (set_name, key) pair of one bucket.
+
+    Calls are sorted by pair and ``seq``, so each pair's calls are contiguous; a forward fill
+    of the last add/remove mark, seeded at each pair's first call with the stored membership,
+    gives every call the membership it sees.
+    """
     pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
-    if last_seq is not None:
-        pdf = pdf[pdf["seq"] > last_seq]
-    if pdf.empty:
+    pdf = pdf.drop_duplicates("seq").sort_values(["set_name", "key", "seq"], kind="stable", ignore_index=True)
+    names = pdf["set_name"].to_numpy(dtype=object)
+    keys = pdf["key"].to_numpy(dtype=np.int64)
+    seqs = pdf["seq"].to_numpy(dtype=np.int64)
+    pairs = pd.MultiIndex.from_arrays([names, keys])
+    if state.exists:
+        old_names, old_keys, old_present, old_last = state.get
+        known = pd.MultiIndex.from_arrays(
+            [np.asarray(old_names, dtype=object), np.asarray(old_keys, dtype=np.int64)]
+        )
+        old_present = np.asarray(old_present, dtype=float)
+        old_last = np.asarray(old_last, dtype=np.int64)
+        pos = known.get_indexer(pairs)
+        start = np.where(pos >= 0, old_present[np.maximum(pos, 0)], 0.0)
+        applied = np.where(pos >= 0, old_last[np.maximum(pos, 0)], _NEVER)
+    else:
+        known = None
+        start = np.zeros(len(pdf))
+        applied = np.full(len(pdf), _NEVER)
+    # Calls at or below a pair's applied seq are repeated deliveries.
+    fresh = seqs > applied
+    if not fresh.any():
         return
-    ops = pdf["op"].to_numpy()
+    names, keys, seqs, start = names[fresh], keys[fresh], seqs[fresh], start[fresh]
+    ops = pdf["op"].to_numpy(dtype=object)[fresh]
+    n = len(ops)
+    first = np.ones(n, dtype=bool)
+    first[1:] = (names[1:] != names[:-1]) | (keys[1:] != keys[:-1])
+    last = np.ones(n, dtype=bool)
+    last[:-1] = first[1:]
     # 1 after an add, 0 after a remove, unknown after a contains.
     marks = np.where(ops == "add", 1.0, np.where(ops == "remove", 0.0, np.nan))
-    before = pd.Series(marks).shift(1)
-    before.iloc[0] = 1.0 if present else 0.0
-    was_present = before.ffill().to_numpy() == 1.0
+    before = np.empty(n)
+    before[0] = np.nan
+    before[1:] = marks[:-1]
+    before[first] = start[first]
+    before = pd.Series(before).ffill().to_numpy()
+    was_present = before == 1.0
     result = np.where(ops == "add", ~was_present, was_present)
-    decided = marks[~np.isnan(marks)]
-    final = bool(decided[-1] == 1.0) if len(decided) else bool(present)
-    state.update((final, int(pdf["seq"].iloc[-1])))
-    yield pd.DataFrame(
-        {
-            "seq": pdf["seq"].to_numpy(),
-            "set_name": key[0],
-            "key": key[1],
-            "op": ops,
-            "result": result,
-        }
-    )
+    after = np.where(np.isnan(marks), before, marks)
+    ends = pd.MultiIndex.from_arrays([names[last], keys[last]])
+    new_names, new_keys = names[last], keys[last]
+    new_present, new_last = after[last] == 1.0, seqs[last]
+    if known is not None:
+        untouched = ~known.isin(ends)
+        new_names = np.concatenate([known.get_level_values(0).to_numpy(dtype=object)[untouched], new_names])
+        new_keys = np.concatenate([known.get_level_values(1).to_numpy(dtype=np.int64)[untouched], new_keys])
+        new_present = np.concatenate([old_present[untouched] == 1.0, new_present])
+        new_last = np.concatenate([old_last[untouched], new_last])
+    state.update((new_names.tolist(), new_keys.tolist(), new_present.tolist(), new_last.tolist()))
+    yield pd.DataFrame({"seq": seqs, "set_name": names, "key": keys, "op": ops, "result": result})
 
 
-def replay_stream(valid_calls: DataFrame) -> DataFrame:
+def replay_stream(valid_calls: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Each valid call of a stream with the boolean it returns under serial replay."""
     return (
         valid_calls.select("seq", "set_name", "key", "op")
-        .groupBy("set_name", "key")
+        .withColumn("_bucket", F.pmod(F.xxhash64("set_name", "key"), F.lit(buckets)))
+        .groupBy("_bucket")
         .applyInPandasWithState(
-            _replay_key, REPLAY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            _replay_bucket, REPLAY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
     )
 
