@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +103,141 @@ def product_cells(cells: DataFrame, pair_table: DataFrame) -> DataFrame:
     )
 
 
+def _operand_cells(cells: DataFrame, pair_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells of every pair's left operand as ``(left_id, right_id, i, k, a)`` and right as ``(.., k, j, b)``."""
+    keys = broadcast_if_small(pair_table.select("left_id", "right_id"))
+    a = cells.join(keys.withColumnRenamed("left_id", "matrix_id"), "matrix_id").select(
+        F.col("matrix_id").alias("left_id"), "right_id", "i", F.col("j").alias("k"), F.col("v").alias("a")
+    )
+    b = cells.join(keys.withColumnRenamed("right_id", "matrix_id"), "matrix_id").select(
+        "left_id", F.col("matrix_id").alias("right_id"), F.col("i").alias("k"), "j", F.col("v").alias("b")
+    )
+    return a, b
+
+
+def _tiles(df: DataFrame, row: str, col: str, val: str, tile: int, names: tuple[str, str]) -> DataFrame:
+    """Group cells into ``tile`` x ``tile`` blocks: block ids plus aligned offset and value arrays."""
+    t = F.lit(tile)
+    entries = F.collect_list(
+        F.struct(((F.col(row) % t) * t + F.col(col) % t).alias("o"), F.col(val).alias("x"))
+    )
+    return (
+        df.groupBy(
+            "left_id",
+            "right_id",
+            F.floor(F.col(row) / t).cast("bigint").alias(names[0]),
+            F.floor(F.col(col) / t).cast("bigint").alias(names[1]),
+        )
+        .agg(entries.alias("_e"))
+        .select(
+            "left_id",
+            "right_id",
+            *names,
+            F.transform("_e", lambda e: e["o"]).alias(f"{val}_off"),
+            F.transform("_e", lambda e: e["x"]).alias(f"{val}_val"),
+        )
+    )
+
+
+def _tile_products(tile: int):
+    """Multiply joined tile pairs with NumPy and emit the partial product's non-zero cells."""
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                a = np.zeros(tile * tile)
+                a[np.asarray(r.a_off, dtype=np.int64)] = np.asarray(r.a_val, dtype=np.float64)
+                b = np.zeros(tile * tile)
+                b[np.asarray(r.b_off, dtype=np.int64)] = np.asarray(r.b_val, dtype=np.float64)
+                c = a.reshape(tile, tile) @ b.reshape(tile, tile)
+                li, lj = np.nonzero(c)
+                if len(li):
+                    out.append(
+                        pd.DataFrame(
+                            {
+                                "left_id": r.left_id,
+                                "right_id": r.right_id,
+                                "i": r.bi * tile + li,
+                                "j": r.bj * tile + lj,
+                                "v": c[li, lj],
+                            }
+                        )
+                    )
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return run
+
+
+def product_cells_tiled(cells: DataFrame, pair_table: DataFrame, tile: int = 256) -> DataFrame:
+    """Cell-form products for dense operands, multiplied as ``tile`` x ``tile`` blocks.
+
+    A block of A meets every block of B in its block column, so the join moves
+    ``nnz(A) * P / tile + nnz(B) * M / tile`` values instead of one row per scalar product;
+    each pair of blocks is one NumPy product, and partial products are summed per cell.
+    """
+    a, b = _operand_cells(cells, pair_table)
+    a_tiles = _tiles(a, "i", "k", "a", tile, ("bi", "bk"))
+    b_tiles = _tiles(b, "k", "j", "b", tile, ("bk", "bj"))
+    joined = a_tiles.join(b_tiles, ["left_id", "right_id", "bk"])
+    partial = joined.mapInPandas(
+        _tile_products(tile), "left_id string, right_id string, i long, j long, v double"
+    )
+    return partial.groupBy("left_id", "right_id", "i", "j").agg(F.sum("v").alias("v")).where(F.col("v") != 0)
+
+
+# Pairs whose operands both fill at least this share of their declared cells use blocks.
+DENSE_SHARE = 0.1
+
+
+def block_size(largest_dim: int) -> int:
+    """Block side for a dense product: about a sixteenth of the largest dimension, 32 to 1024.
+
+    Small blocks waste nothing on padding; large ones keep the number of block pairs, and so
+    the per-pair overhead, down on big matrices.
+    """
+    side = 32
+    while side < 1024 and side * 16 < largest_dim:
+        side *= 2
+    return side
+
+
+def product_cells_auto(cells: DataFrame, pair_table: DataFrame, tile: int | None = None) -> DataFrame:
+    """Cell-form products, choosing per pair between the cell join (sparse) and blocks (dense)."""
+    counts = cells.groupBy("matrix_id").agg(F.count("*").alias("_nnz"))
+    left = counts.select(F.col("matrix_id").alias("left_id"), F.col("_nnz").alias("_la"))
+    right = counts.select(F.col("matrix_id").alias("right_id"), F.col("_nnz").alias("_rb"))
+    rated = pair_table.join(left, "left_id", "left").join(right, "right_id", "left").withColumn(
+        "_dense",
+        (F.coalesce("_la", F.lit(0)) >= F.lit(DENSE_SHARE) * F.col("l_rows") * F.col("l_cols"))
+        & (F.coalesce("_rb", F.lit(0)) >= F.lit(DENSE_SHARE) * F.col("r_rows") * F.col("r_cols")),
+    )
+    # One row per declared product: metadata, as small as the shape table.
+    plan = rated.select("left_id", "right_id", "_dense", F.greatest("l_rows", "l_cols", "r_cols").alias("_m")).collect()
+    dense_ids = [(r["left_id"], r["right_id"]) for r in plan if r["_dense"]]
+    sparse_ids = [(r["left_id"], r["right_id"]) for r in plan if not r["_dense"]]
+
+    def chosen(ids):
+        wanted = F.lit(False)
+        for a, b in ids:
+            wanted = wanted | ((F.col("left_id") == F.lit(a)) & (F.col("right_id") == F.lit(b)))
+        return pair_table.where(wanted)
+
+    parts = []
+    if sparse_ids:
+        parts.append(product_cells(cells, chosen(sparse_ids)))
+    if dense_ids:
+        side = tile or block_size(max(int(r["_m"]) for r in plan if r["_dense"]))
+        parts.append(product_cells_tiled(cells, chosen(dense_ids), side))
+    if not parts:
+        return product_cells(cells, pair_table)
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def gram_cells(cells: DataFrame) -> DataFrame:
     """Cell-form ``G = transpose(A) A`` per matrix; zero results are left out."""
     left = cells.select("matrix_id", F.col("i").alias("k"), F.col("j").alias("i"), F.col("v").alias("a"))

@@ -90,3 +90,17 @@ def test_validation_counts(spark):
     shapes = _shapes(spark, [("a", 2, 2, None, None), ("e", 1, 1, None, None)])
     got = {r["matrix_id"]: tuple(r)[1:] for r in matrix.validation(cells, shapes).collect()}
     assert got == {"a": (True, 3, 1, 2, 1), "z": (False, 1, 0, 1, 0), "e": (True, 0, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("tile", [3, 4, 64])
+def test_tiled_products_match_numpy(spark, tile):
+    rng = np.random.default_rng(tile)
+    a = rng.integers(0, 100, (10, 7)) * (rng.random((10, 7)) < 0.7)
+    b = rng.integers(0, 100, (7, 5))
+    cells = _cells(spark, {"a": a, "b": b})
+    shapes = _shapes(spark, [("a", 10, 7, "b", "multiply"), ("b", 7, 5, None, None), ("b2", 7, 5, "b", "multiply")])
+    ok, _ = matrix.multiply_pairs(shapes)
+    got = _dense(matrix.product_cells_tiled(cells, ok.where("left_id = 'a'"), tile).collect(), None, (10, 5))
+    assert (got == a @ b).all()
+    auto = matrix.product_cells_auto(cells, ok).where("left_id = 'a'").collect()
+    assert (_dense(auto, None, (10, 5)) == a @ b).all()
