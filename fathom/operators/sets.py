@@ -52,14 +52,19 @@ def quarantine_of(classified: DataFrame) -> DataFrame:
     )
 
 
-def clean_calls(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_calls(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split a raw call log into valid calls and quarantined ones.
 
-    Copies of a ``seq`` count once. Valid rows carry the normalised op; quarantined rows keep
-    the raw op with a reason.
+    Copies of a ``seq`` are identical, so each side is de-duplicated after the split and the
+    shuffle only carries its own rows. ``dedupe=False`` skips that for consumers that are
+    indifferent to copies (the last add or remove per key, distinct keys). Valid rows carry the
+    normalised op; quarantined rows keep the raw op with a reason.
     """
-    calls = classify_calls(raw.dropDuplicates(["seq"]))
-    return valid_of(calls), quarantine_of(calls)
+    calls = classify_calls(raw)
+    valid, quarantine = valid_of(calls), quarantine_of(calls)
+    if dedupe:
+        valid, quarantine = valid.dropDuplicates(["seq"]), quarantine.dropDuplicates(["seq"])
+    return valid, quarantine
 
 
 def _state_op() -> Column:

@@ -25,7 +25,12 @@ def series_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reciprocal_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of ``1 / value`` over every distinct point with a value; one row, 0.0 when empty."""
-    df = _points(spark, data_dir).where(F.col("value").isNotNull())
+    # Copies of a point are identical, so the null filter can run before de-duplication.
+    df = (
+        read_table(spark, data_dir, "series_points")
+        .where(F.col("value").isNotNull())
+        .dropDuplicates(["series_id", "idx"])
+    )
     return df.agg(F.coalesce(F.sum(reciprocal("value")), F.lit(0.0)).alias("reciprocal_sum"))
 
 

@@ -9,8 +9,9 @@ from fathom.session import work_dir
 from fathom.sources.tables import read_table
 
 
-def valid_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sets.clean_calls(read_table(spark, data_dir, "set_ops"))[0]
+def valid_calls(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Valid calls; ``dedupe=False`` keeps copies for consumers that ignore them."""
+    return sets.clean_calls(read_table(spark, data_dir, "set_ops"), dedupe)[0]
 
 
 def set_ops_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,19 +34,19 @@ def set_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_set_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sets.final_members(valid_calls(spark, data_dir))
+    return sets.final_members(valid_calls(spark, data_dir, dedupe=False))
 
 
 def set_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sets.set_sizes(valid_calls(spark, data_dir))
+    return sets.set_sizes(valid_calls(spark, data_dir, dedupe=False))
 
 
 def set_bulk_add(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sets.bulk_add(valid_calls(spark, data_dir))
+    return sets.bulk_add(valid_calls(spark, data_dir, dedupe=False))
 
 
 def set_bulk_remove(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sets.bulk_remove(valid_calls(spark, data_dir))
+    return sets.bulk_remove(valid_calls(spark, data_dir, dedupe=False))
 
 
 def probe_final_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +59,12 @@ def members_in_reference_set(
     spark: SparkSession, data_dir: str, reference: str = "global-watchlist"
 ) -> DataFrame:
     """Final members of every other set that are also final members of ``reference``."""
-    return sets.intersect_with(sets.final_members(valid_calls(spark, data_dir)), reference)
+    return sets.intersect_with(sets.final_members(valid_calls(spark, data_dir, dedupe=False)), reference)
 
 
 def ordered_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final members with their position in ascending key order within the set."""
-    return sets.ordered(sets.final_members(valid_calls(spark, data_dir)))
+    return sets.ordered(sets.final_members(valid_calls(spark, data_dir, dedupe=False)))
 
 
 VALID_CALLS_SQL = r"""

@@ -17,8 +17,16 @@ from fathom.sources.tables import read_table
 FIELDS = ("first_name", "last_name", "age", "grade", "is_current")
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.dedupe(read_table(spark, data_dir, "students"), ["student_id"])
+def _records(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Distinct records, optionally only those meeting ``where``.
+
+    Rows sharing a ``student_id`` are identical, so filtering before de-duplication gives the
+    same records while the predicate reaches the Parquet scan and the shuffle carries less.
+    """
+    df = read_table(spark, data_dir, "students")
+    if where is not None:
+        df = df.where(where)
+    return records.dedupe(df, ["student_id"])
 
 
 def _validity_checks():
@@ -53,43 +61,46 @@ def student_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_age_current_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age of currently enrolled students with a numeric age; one row."""
-    df = _records(spark, data_dir)
-    return records.filtered_mean(
-        df, "age", (F.col("is_current") == F.lit(True)) & records.is_number("age"), "mean_age"
-    )
+    cohort = (F.col("is_current") == F.lit(True)) & records.is_number("age")
+    return records.filtered_mean(_records(spark, data_dir, cohort), "age", cohort, "mean_age")
 
 
 def count_failed_older_than_20(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students not enrolled, older than 20, grade below 65 (both strict); one row."""
-    return records.filtered_count(_records(spark, data_dir), _failed_older_than_20(), "n")
+    cohort = _failed_older_than_20()
+    return records.filtered_count(_records(spark, data_dir, cohort), cohort, "n")
 
 
 def inactive_first_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of each first name, compared exactly as stored, among inactive students."""
-    return records.value_counts(_records(spark, data_dir), "first_name", _inactive(), "n")
+    return records.value_counts(_records(spark, data_dir, _inactive()), "first_name", _inactive(), "n")
 
 
 def most_common_inactive_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commonest first name among inactive students; ties to the smallest name."""
-    return records.most_common_value(_records(spark, data_dir), "first_name", _inactive(), "n")
+    return records.most_common_value(
+        _records(spark, data_dir, _inactive()), "first_name", _inactive(), "n"
+    )
 
 
 def current_student_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolled students with their identifying and scoring fields, unchanged."""
+    current = F.col("is_current") == F.lit(True)
     return records.select_cohort(
-        _records(spark, data_dir),
-        F.col("is_current") == F.lit(True),
+        _records(spark, data_dir, current),
+        current,
         ["student_id", "first_name", "last_name", "age", "grade"],
     )
 
 
 def mean_age_current_by_last_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per last name: enrolled students with a numeric age, their number and mean age."""
-    df = _records(spark, data_dir).where(
+    cohort = (
         (F.col("is_current") == F.lit(True))
         & F.col("last_name").isNotNull()
         & records.is_number("age")
     )
+    df = _records(spark, data_dir, cohort)
     return df.groupBy("last_name").agg(
         F.count("*").alias("n"), F.avg("age").alias("mean_age")
     )
