@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions.numeric import unit_hash
-from fathom.session import cut_lineage
+from fathom.session import ScratchTables, cut_lineage
 
 DAMPING = 0.85
 BASE = 0.15
@@ -115,20 +115,23 @@ def dense_step(wedges: DataFrame, ranks: DataFrame, vertices: DataFrame) -> Data
     )
 
 
-def _prepared(graph: DataFrame) -> DataFrame:
-    # Built once per run: later steps only join ranks to it by source.
-    return cut_lineage(weighted_edges(graph).select("src", "position", "dst", "out_degree"))
-
-
 def pagerank(graph: DataFrame, ranks: DataFrame, steps: int) -> DataFrame:
-    """``steps`` sparse steps from ``ranks``; lineage is cut after every step."""
+    """``steps`` sparse steps from ``ranks``.
+
+    The weighted edges are written once; every step is written as a table and read back, so
+    each step is one job over the previous step's files and the final ranks are checkpointed.
+    """
     current = ranks.where(F.col("rank").isNotNull()).select("site_id", "rank")
     if steps == 0:
         return current
-    wedges = _prepared(graph)
-    for _ in range(steps):
-        current = cut_lineage(step(wedges, current))
-    return current
+    tables = ScratchTables(graph.sparkSession, "pagerank")
+    try:
+        wedges = tables.cut(weighted_edges(graph).select("src", "position", "dst", "out_degree"))
+        for _ in range(steps):
+            current = tables.cut(step(wedges, current))
+        return cut_lineage(current)
+    finally:
+        tables.close()
 
 
 def pagerank_dense(graph: DataFrame, ranks: DataFrame, steps: int) -> DataFrame:
@@ -140,11 +143,15 @@ def pagerank_dense(graph: DataFrame, ranks: DataFrame, steps: int) -> DataFrame:
     )
     if steps == 0:
         return current
-    wedges = _prepared(graph)
-    vertices = cut_lineage(vertices)
-    for _ in range(steps):
-        current = cut_lineage(dense_step(wedges, current, vertices))
-    return current
+    tables = ScratchTables(graph.sparkSession, "pagerank-dense")
+    try:
+        wedges = tables.cut(weighted_edges(graph).select("src", "position", "dst", "out_degree"))
+        vertices = tables.cut(vertices)
+        for _ in range(steps):
+            current = tables.cut(dense_step(wedges, current, vertices))
+        return cut_lineage(current)
+    finally:
+        tables.close()
 
 
 def generate(spark, n: int, lo: int, hi: int, seed: int, shape: str = "increasing") -> DataFrame:
