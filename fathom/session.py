@@ -110,17 +110,6 @@ class ScratchTables:
             fs.delete(hpath, True)
 
 
-def cached_count(df: DataFrame, condition: str | None = None) -> tuple[DataFrame, int]:
-    """Persist ``df``, fill the cache in one job, and count its rows (or those meeting ``condition``).
-
-    For steps inside one iteration whose inputs are checkpointed: a lost cached block is
-    recomputed from that checkpoint, and the cache gives later joins measured sizes.
-    """
-    df = df.persist()
-    n = (df.where(condition) if condition else df).count()
-    return df, n
-
-
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows
