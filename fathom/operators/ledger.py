@@ -31,21 +31,32 @@ from pyspark.sql import types as T
 
 from fathom.session import ScratchTables, broadcast_if_small, cut_lineage
 
-# Kinds of ledger leg, in the order a fold meets them for one account.
-OPENING, CREDIT, DEBIT, SELF = 0, 1, 2, 3
-# The opening row sorts before every transfer of its account.
+# Kinds of ledger row. OPENING and ENTRY set the balance a chunk of an account starts from
+# (the opening balance, or the balance carried in from the account's previous chunk); SUMMARY
+# rows describe a folded chunk.
+OPENING, CREDIT, DEBIT, SELF, ENTRY, SUMMARY = 0, 1, 2, 3, 4, 5
+# Opening and entry rows sort before every transfer of their chunk.
 OPENING_SEQ = -(1 << 63)
+# Accounts with more legs than this are folded in chunks of about CHUNK_LEGS legs.
+HOT_LEGS = 1 << 20
+CHUNK_LEGS = 1 << 18
+# Tables of dirty chunks up to this many rows are broadcast to the round's filters.
+DIRTY_BROADCAST_MAX = 2_000_000
 
 LEG_SCHEMA = T.StructType(
     [
         T.StructField("account", T.LongType()),
+        T.StructField("chunk", T.LongType()),
         T.StructField("seq", T.LongType()),
         T.StructField("kind", T.IntegerType()),
         T.StructField("amount", T.LongType()),
         T.StructField("other", T.LongType()),
+        T.StructField("other_chunk", T.LongType()),
         T.StructField("flag", T.BooleanType()),
         T.StructField("changed", T.BooleanType()),
         T.StructField("balance_after", T.LongType()),
+        T.StructField("need", T.LongType()),
+        T.StructField("net", T.LongType()),
     ]
 )
 LEG_COLUMNS = [f.name for f in LEG_SCHEMA.fields]
@@ -77,157 +88,304 @@ def validate(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     return t.withColumn("reason", reason).drop("_src_ok", "_dst_ok")
 
 
-def _opening_legs(accounts: DataFrame) -> DataFrame:
-    return accounts.select(
-        F.col("account_id").alias("account"),
-        F.lit(OPENING_SEQ).alias("seq"),
-        F.lit(OPENING).alias("kind"),
-        F.col("balance").alias("amount"),
-        # Never null: pandas would turn a nullable id column into floats.
-        F.col("account_id").alias("other"),
+def _legs(account: Column, chunk: Column, kind: Column, amount: Column, other: Column, other_chunk: Column) -> list[Column]:
+    return [
+        account.alias("account"),
+        chunk.cast("bigint").alias("chunk"),
+        F.col("seq").alias("seq"),
+        kind.cast("int").alias("kind"),
+        amount.alias("amount"),
+        other.alias("other"),
+        other_chunk.cast("bigint").alias("other_chunk"),
         F.lit(True).alias("flag"),
         F.lit(False).alias("changed"),
-        F.col("balance").alias("balance_after"),
+        F.lit(None).cast("bigint").alias("balance_after"),
+        F.lit(None).cast("bigint").alias("need"),
+        F.lit(None).cast("bigint").alias("net"),
+    ]
+
+
+def _opening_legs(accounts: DataFrame) -> DataFrame:
+    # ``other`` is never null: pandas would turn a nullable id column into floats.
+    return accounts.withColumn("seq", F.lit(OPENING_SEQ)).select(
+        *_legs(F.col("account_id"), F.lit(0), F.lit(OPENING), F.col("balance"), F.col("account_id"), F.lit(0))
+    )
+
+
+def hot_accounts(valid: DataFrame, hot_legs: int = HOT_LEGS, chunk_legs: int = CHUNK_LEGS) -> DataFrame:
+    """Accounts with more than ``hot_legs`` legs, with the seq span of one chunk of theirs.
+
+    At most ``legs / hot_legs`` rows, so the table is broadcast wherever it is used.
+    """
+    touches = valid.select(F.col("src").alias("account"), "seq").unionByName(
+        valid.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("account"), "seq")
+    )
+    stats = touches.groupBy("account").agg(
+        F.count("*").alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi")
     )
+    span = F.greatest(
+        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(chunk_legs) / F.col("_n"))
+    ).cast("bigint")
+    return stats.where(F.col("_n") > hot_legs).select(
+        "account",
+        F.col("_lo").alias("lo"),
+        span.alias("span"),
+        F.floor((F.col("_hi") - F.col("_lo")) / span).cast("bigint").alias("last_chunk"),
+    )
+
 
+def _with_chunk(df: DataFrame, hot: DataFrame, account: str, name: str) -> DataFrame:
+    h = F.broadcast(hot.select(F.col("account").alias(account), F.col("lo").alias("_lo"), F.col("span").alias("_span")))
+    chunk = F.coalesce(F.floor((F.col("seq") - F.col("_lo")) / F.col("_span")), F.lit(0)).cast("bigint")
+    return df.join(h, account, "left").withColumn(name, chunk).drop("_lo", "_span")
 
-def transfer_legs(valid: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Opening rows plus one debit (or self) leg and one credit leg per valid transfer.
 
-    Every transfer starts flagged as accepted.
+def transfer_legs(valid: DataFrame, accounts: DataFrame, hot: DataFrame) -> DataFrame:
+    """Opening and entry rows plus one debit (or self) leg and one credit leg per valid transfer.
+
+    Every transfer starts flagged as accepted. Legs of a hot account are cut into chunks by
+    seq; each chunk after the first starts from an ENTRY row whose balance is settled by the
+    rounds (initially the opening balance).
     """
     is_self = F.col("src") == F.col("dst")
-    debit = valid.select(
-        F.col("src").alias("account"),
-        "seq",
-        F.when(is_self, F.lit(SELF)).otherwise(F.lit(DEBIT)).alias("kind"),
-        "amount",
-        F.col("dst").alias("other"),
-        F.lit(True).alias("flag"),
-        F.lit(False).alias("changed"),
-        F.lit(None).cast("bigint").alias("balance_after"),
+    chunked = _with_chunk(_with_chunk(valid, hot, "src", "src_chunk"), hot, "dst", "dst_chunk")
+    debit = chunked.select(
+        *_legs(
+            F.col("src"),
+            F.col("src_chunk"),
+            F.when(is_self, F.lit(SELF)).otherwise(F.lit(DEBIT)),
+            F.col("amount"),
+            F.col("dst"),
+            F.col("dst_chunk"),
+        )
     )
-    credit = valid.where(~is_self).select(
-        F.col("dst").alias("account"),
-        "seq",
-        F.lit(CREDIT).alias("kind"),
-        "amount",
-        F.col("src").alias("other"),
-        F.lit(True).alias("flag"),
-        F.lit(False).alias("changed"),
-        F.lit(None).cast("bigint").alias("balance_after"),
+    credit = chunked.where(~is_self).select(
+        *_legs(F.col("dst"), F.col("dst_chunk"), F.lit(CREDIT), F.col("amount"), F.col("src"), F.col("src_chunk"))
+    )
+    entries = (
+        accounts.join(F.broadcast(hot.where(F.col("last_chunk") > 0)), F.col("account_id") == F.col("account"))
+        .select("account_id", "balance", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("last_chunk"))).alias("_c"))
+        .withColumn("seq", F.lit(OPENING_SEQ))
+        .select(*_legs(F.col("account_id"), F.col("_c"), F.lit(ENTRY), F.col("balance"), F.col("account_id"), F.col("_c")))
     )
-    return _opening_legs(accounts).unionByName(debit).unionByName(credit)
+    return _opening_legs(accounts).unionByName(entries).unionByName(debit).unionByName(credit)
+
+
+def _make_fold(emit_credits: bool, chunked: frozenset = frozenset()):
+    """A fold over legs sorted by ``(account, chunk, seq)``; the running balance crosses batches.
 
+    Besides each debit's decision it emits, per chunk of an account in ``chunked``, a SUMMARY
+    row: the closing balance, ``need`` (the chunk accepts every debit when it starts above this
+    balance) and ``net`` (its balance change in that case), both under the current credits.
+    """
+
+    def summary(group, balance, need, net):
+        return {
+            "account": group[0], "chunk": group[1], "seq": OPENING_SEQ + 1, "kind": SUMMARY,
+            "amount": balance, "other": group[0], "other_chunk": group[1], "flag": True,
+            "changed": False, "balance_after": balance, "need": need, "net": net,
+        }
 
-def _make_fold(emit_credits: bool):
-    """A fold over legs sorted by ``(account, seq)``; the running balance crosses batches."""
+    def frame(rows):
+        out = pd.DataFrame(rows, columns=LEG_COLUMNS)
+        for c in ("need", "net"):
+            out[c] = pd.array(out[c].tolist(), dtype="Int64")
+        return out
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        account, balance = None, 0
+        group, balance, hyp, need = None, 0, 0, None
         for pdf in batches:
             acc = pdf["account"].tolist()
+            chk = pdf["chunk"].tolist()
             kind = pdf["kind"].tolist()
             amount = pdf["amount"].tolist()
             flag = pdf["flag"].tolist()
             new_flag = list(flag)
             after = [0] * len(acc)
-            for i, a in enumerate(acc):
-                if a != account:
-                    account, balance = a, 0
+            summaries = []
+            for i in range(len(acc)):
+                g = (acc[i], chk[i])
+                if g != group:
+                    if group is not None and group[0] in chunked:
+                        summaries.append(summary(group, balance, need, hyp))
+                    group, balance, hyp, need = g, 0, 0, None
                 k = kind[i]
-                if k == OPENING:
+                if k == SUMMARY:
+                    continue
+                if k == OPENING or k == ENTRY:
                     balance = amount[i]
                 elif k == CREDIT:
                     if flag[i]:
                         balance += amount[i]
+                        hyp += amount[i]
                 else:
-                    ok = 0 < amount[i] < balance
+                    d = amount[i]
+                    if need is None or d - hyp > need:
+                        need = d - hyp
+                    ok = 0 < d < balance
                     new_flag[i] = ok
-                    if ok and k == DEBIT:
-                        balance -= amount[i]
+                    if k == DEBIT:
+                        hyp -= d
+                        if ok:
+                            balance -= d
                 after[i] = balance
             kinds = pdf["kind"].to_numpy()
             flags = np.array(new_flag, dtype=bool)
             decided = (kinds == DEBIT) | (kinds == SELF)
-            keep = kinds != CREDIT
-            out = pdf.loc[keep, ["account", "seq", "kind", "amount", "other"]].copy()
+            keep = (kinds != CREDIT) & (kinds != SUMMARY)
+            out = pdf.loc[keep, ["account", "chunk", "seq", "kind", "amount", "other", "other_chunk"]].copy()
             out["flag"] = flags[keep]
             out["changed"] = (flags != pdf["flag"].to_numpy(dtype=bool))[keep] & decided[keep]
             out["balance_after"] = np.array(after, dtype=np.int64)[keep]
+            out["need"] = pd.array([None] * int(keep.sum()), dtype="Int64")
+            out["net"] = pd.array([None] * int(keep.sum()), dtype="Int64")
             parts = [out]
             if emit_credits:
                 debits = kinds == DEBIT
-                credit = pd.DataFrame(
-                    {
-                        "account": pdf["other"].to_numpy()[debits],
-                        "seq": pdf["seq"].to_numpy()[debits],
-                        "kind": np.full(int(debits.sum()), CREDIT, dtype=np.int32),
-                        "amount": pdf["amount"].to_numpy()[debits],
-                        "other": pdf["account"].to_numpy()[debits],
-                        "flag": flags[debits],
-                        "changed": np.zeros(int(debits.sum()), dtype=bool),
-                        "balance_after": np.zeros(int(debits.sum()), dtype=np.int64),
-                    }
+                m = int(debits.sum())
+                parts.append(
+                    pd.DataFrame(
+                        {
+                            "account": pdf["other"].to_numpy()[debits],
+                            "chunk": pdf["other_chunk"].to_numpy()[debits],
+                            "seq": pdf["seq"].to_numpy()[debits],
+                            "kind": np.full(m, CREDIT, dtype=np.int32),
+                            "amount": pdf["amount"].to_numpy()[debits],
+                            "other": pdf["account"].to_numpy()[debits],
+                            "other_chunk": pdf["chunk"].to_numpy()[debits],
+                            "flag": flags[debits],
+                            "changed": np.zeros(m, dtype=bool),
+                            "balance_after": np.zeros(m, dtype=np.int64),
+                            "need": pd.array([None] * m, dtype="Int64"),
+                            "net": pd.array([None] * m, dtype="Int64"),
+                        }
+                    )
                 )
-                parts.append(credit)
+            if summaries:
+                parts.append(frame(summaries))
             yield pd.concat(parts, ignore_index=True)
+        if group is not None and group[0] in chunked:
+            yield frame([summary(group, balance, need, hyp)])
 
     return fold
 
 
-def fold_round(legs: DataFrame, emit_credits: bool = True) -> DataFrame:
-    """One round: legs partitioned by account, sorted by ``seq``, folded in order."""
+def fold_round(legs: DataFrame, emit_credits: bool = True, chunked: frozenset = frozenset()) -> DataFrame:
+    """One round: legs partitioned by account chunk, sorted by ``seq``, folded in order."""
     return (
-        legs.repartition("account")
-        .sortWithinPartitions("account", "seq")
-        .mapInPandas(_make_fold(emit_credits), LEG_SCHEMA)
+        legs.repartition("account", "chunk")
+        .sortWithinPartitions("account", "chunk", "seq")
+        .mapInPandas(_make_fold(emit_credits, chunked), LEG_SCHEMA)
     )
 
 
-# Dirty-account tables up to this many rows are broadcast to the round's filters.
-DIRTY_BROADCAST_MAX = 2_000_000
+def _carry_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per hot account, in chunk order: the balance each chunk should start from.
+
+    A chunk that starts above its ``need`` accepts every debit, so the next chunk starts at
+    ``start + net`` at once; otherwise it starts at the closing balance of the last fold (exact
+    once the chunk's own start has settled). Emits entry rows whose start moves.
+    """
+    account, start, old, need, net, close = None, None, None, None, None, None
+    for pdf in batches:
+        out_acc, out_chunk, out_amount = [], [], []
+        rows = zip(pdf["account"].tolist(), pdf["chunk"].tolist(), pdf["kind"].tolist(),
+                   pdf["amount"].tolist(), pdf["need"].tolist(), pdf["net"].tolist())
+        for a, c, k, amount, nd, nt in rows:
+            if a != account:
+                account, start, old, need, net, close = a, None, None, None, None, None
+            if k == OPENING:
+                start, old = amount, amount
+            elif k == ENTRY:
+                if start is None:
+                    new = amount
+                elif need is None or pd.isna(need) or start > need:
+                    new = start + (0 if net is None or pd.isna(net) else int(net))
+                else:
+                    new = close
+                if new != amount:
+                    out_acc.append(a)
+                    out_chunk.append(c)
+                    out_amount.append(int(new))
+                start, old = new, amount
+                need, net, close = None, None, None
+            elif k == SUMMARY:
+                need, net, close = nd, nt, amount
+        yield pd.DataFrame({"account": out_acc, "chunk": out_chunk, "amount": out_amount})
+
+
+def _entry_moves(legs: DataFrame, hot: DataFrame) -> DataFrame:
+    """``(account, chunk, amount)`` for entry rows of hot accounts whose start balance moves."""
+    rows = legs.where(F.col("kind").isin(OPENING, ENTRY, SUMMARY)).join(
+        F.broadcast(hot.select("account")), "account", "left_semi"
+    )
+    return (
+        rows.select("account", "chunk", "kind", "amount", "need", "net")
+        .repartition("account")
+        .sortWithinPartitions("account", "chunk", "kind")
+        .mapInPandas(_carry_entries, "account long, chunk long, amount long")
+    )
 
 
-def _refold(legs: DataFrame, changed: int) -> DataFrame:
-    """The next round, refolding only the accounts whose incoming credits just changed.
+def _refold(
+    legs: DataFrame, changed: int, moves: DataFrame | None, n_moves: int, chunked: frozenset
+) -> DataFrame:
+    """The next round, refolding only the chunks whose inputs just changed.
 
-    An account's fold depends only on its own legs and its incoming credit flags, so accounts
-    that received no changed credit keep their legs. Credit legs belong to the account they
-    credit but are re-emitted by the fold of the account they debit.
+    A chunk's fold depends only on its own legs, its incoming credit flags and its start
+    balance, so other chunks keep their legs. Credit legs belong to the chunk they credit but
+    are re-emitted by the fold of the chunk they debit.
     """
     dirty = legs.where(F.col("changed") & (F.col("kind") == DEBIT)).select(
-        F.col("other").alias("account")
-    ).distinct()
-    if changed <= DIRTY_BROADCAST_MAX:
+        F.col("other").alias("account"), F.col("other_chunk").alias("chunk")
+    )
+    if moves is not None:
+        moved = moves.select("account", "chunk", F.lit(ENTRY).alias("kind"), F.col("amount").alias("_start"))
+        legs = legs.join(F.broadcast(moved) if n_moves <= DIRTY_BROADCAST_MAX else moved, ["account", "chunk", "kind"], "left")
+        legs = legs.withColumn("amount", F.coalesce("_start", "amount")).drop("_start")
+        dirty = dirty.unionByName(moves.select("account", "chunk"))
+    dirty = dirty.distinct()
+    if changed + n_moves <= DIRTY_BROADCAST_MAX:
         dirty = F.broadcast(dirty)
-    marked = legs.join(dirty.withColumn("_dst", F.lit(True)), "account", "left").join(
-        dirty.select(F.col("account").alias("other"), F.lit(True).alias("_src")), "other", "left"
+    marked = legs.join(dirty.withColumn("_dst", F.lit(True)), ["account", "chunk"], "left").join(
+        dirty.select(F.col("account").alias("other"), F.col("chunk").alias("other_chunk"), F.lit(True).alias("_src")),
+        ["other", "other_chunk"],
+        "left",
     )
     is_credit = F.col("kind") == CREDIT
     stay = marked.where(
         F.when(is_credit, F.col("_src").isNull()).otherwise(F.col("_dst").isNull())
     ).select(*LEG_COLUMNS).withColumn("changed", F.lit(False))
     redo = marked.where(F.col("_dst").isNotNull()).select(*LEG_COLUMNS)
-    return stay.unionByName(fold_round(redo))
+    return stay.unionByName(fold_round(redo, chunked=chunked))
 
 
-def settle_legs(valid: DataFrame, accounts: DataFrame) -> tuple[DataFrame, int]:
+def settle_legs(
+    valid: DataFrame, accounts: DataFrame, hot_legs: int = HOT_LEGS, chunk_legs: int = CHUNK_LEGS
+) -> tuple[DataFrame, int]:
     """Fold rounds to the fixed point; returns the final legs and the number of rounds.
 
-    The first round folds every account; later rounds refold only accounts whose incoming
-    credits changed. Every round is written out and read back, counting changed flags during
-    the write. The final legs are checkpointed before the round tables are removed.
+    The first round folds every account chunk; later rounds refold only chunks whose incoming
+    credits or start balance changed. Start balances of a hot account's chunks are carried
+    forward after every round. Every round is written out and read back, counting changes
+    during the write. The final legs are checkpointed before the round tables are removed.
     """
     steps = ScratchTables(valid.sparkSession, "settle")
     try:
-        legs = steps.cut(transfer_legs(valid, accounts))
-        legs, changed = steps.cut_counted(fold_round(legs), F.col("changed"))
+        hot, n_hot = steps.cut_counted(hot_accounts(valid, hot_legs, chunk_legs))
+        # At most legs / hot_legs ids, so the fold can carry them.
+        chunked = frozenset(r["account"] for r in hot.select("account").collect()) if n_hot else frozenset()
+        legs = steps.cut(transfer_legs(valid, accounts, hot))
+        legs, changed = steps.cut_counted(fold_round(legs, chunked=chunked), F.col("changed"))
         rounds = 1
-        while changed > 0:
+        while True:
+            moves, n_moves = (steps.cut_counted(_entry_moves(legs, hot)) if n_hot else (None, 0))
+            if changed == 0 and n_moves == 0:
+                return cut_lineage(legs), rounds
             rounds += 1
-            legs, changed = steps.cut_counted(_refold(legs, changed), F.col("changed"))
-        return cut_lineage(legs), rounds
+            legs, changed = steps.cut_counted(
+                _refold(legs, changed, moves if n_moves else None, n_moves, chunked), F.col("changed")
+            )
     finally:
         steps.close()
 
@@ -275,14 +433,7 @@ def withdrawals(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     considered = transfers.where(F.col("amount").isNotNull()).join(ids, "src", "left_semi")
     legs = _opening_legs(accounts).unionByName(
         considered.select(
-            F.col("src").alias("account"),
-            "seq",
-            F.lit(DEBIT).alias("kind"),
-            "amount",
-            F.col("src").alias("other"),
-            F.lit(True).alias("flag"),
-            F.lit(False).alias("changed"),
-            F.lit(None).cast("bigint").alias("balance_after"),
+            *_legs(F.col("src"), F.lit(0), F.lit(DEBIT), F.col("amount"), F.col("src"), F.lit(0))
         )
     )
     folded = fold_round(legs, emit_credits=False).where(F.col("kind") == DEBIT)

@@ -13,12 +13,12 @@ ACCOUNTS = "account_id long, balance long"
 TRANSFERS = "seq long, src long, dst long, amount long"
 
 
-def _settle(spark, accounts, transfers):
+def _settle(spark, accounts, transfers, **chunking):
     acc = spark.createDataFrame(accounts, ACCOUNTS)
     tr = spark.createDataFrame(transfers, TRANSFERS)
     checked = ledger.validate(tr, acc)
     valid = checked.where(F.col("reason").isNull()).select("seq", "src", "dst", "amount")
-    legs, rounds = ledger.settle_legs(valid, acc)
+    legs, rounds = ledger.settle_legs(valid, acc, **chunking)
     flags = {r["seq"]: r["accepted"] for r in ledger.outcomes(checked, legs).collect()}
     balances = {r["account_id"]: r["closing_balance"] for r in ledger.account_totals(legs).collect()}
     return flags, balances, rounds
@@ -76,3 +76,22 @@ def test_settlement_equals_serial_replay(spark, seed, opening):
     assert flags == want_flags
     assert bal == want_bal
     assert sum(bal.values()) == sum(b for _, b in accounts)
+
+
+@pytest.mark.parametrize("seed,opening,hub", [(4, 30, 100), (5, 80, 5), (6, 15, 40)])
+def test_hot_accounts_folded_in_chunks_equal_serial_replay(spark, seed, opening, hub):
+    # Account 0 receives and pays most transfers, so it is cut into chunks of a few legs;
+    # small balances make guards fail inside chunks, so chunk start balances must settle.
+    rng = random.Random(seed)
+    accounts = [(a, hub if a == 0 else opening) for a in range(8)]
+    transfers = []
+    for seq in rng.sample(range(5000), 300):
+        if rng.random() < 0.6:
+            src, dst = (0, rng.randint(1, 7)) if rng.random() < 0.5 else (rng.randint(1, 7), 0)
+        else:
+            src, dst = rng.randint(0, 7), rng.randint(0, 7)
+        transfers.append((seq, src, dst, rng.randint(1, 40)))
+    want_flags, want_bal = _serial(accounts, transfers)
+    flags, bal, _ = _settle(spark, accounts, transfers, hot_legs=30, chunk_legs=9)
+    assert flags == want_flags
+    assert bal == want_bal
