@@ -140,14 +140,17 @@ def _with_chunk(df: DataFrame, hot: DataFrame, account: str, name: str) -> DataF
     return df.join(h, account, "left").withColumn(name, chunk).drop("_lo", "_span")
 
 
-def transfer_legs(valid: DataFrame, accounts: DataFrame, hot: DataFrame) -> DataFrame:
+def transfer_legs(
+    valid: DataFrame, accounts: DataFrame, hot: DataFrame, debits_only: bool = False
+) -> DataFrame:
     """Opening and entry rows plus one debit (or self) leg and one credit leg per valid transfer.
 
     Every transfer starts flagged as accepted. Legs of a hot account are cut into chunks by
     seq; each chunk after the first starts from an ENTRY row whose balance is settled by the
-    rounds (initially the opening balance).
+    rounds (initially the opening balance). ``debits_only`` makes every row a plain
+    withdrawal from ``src``: no self legs and no credits.
     """
-    is_self = F.col("src") == F.col("dst")
+    is_self = F.lit(False) if debits_only else F.col("src") == F.col("dst")
     chunked = _with_chunk(_with_chunk(valid, hot, "src", "src_chunk"), hot, "dst", "dst_chunk")
     debit = chunked.select(
         *_legs(
@@ -168,7 +171,8 @@ def transfer_legs(valid: DataFrame, accounts: DataFrame, hot: DataFrame) -> Data
         .withColumn("seq", F.lit(OPENING_SEQ))
         .select(*_legs(F.col("account_id"), F.col("_c"), F.lit(ENTRY), F.col("balance"), F.col("account_id"), F.col("_c")))
     )
-    return _opening_legs(accounts).unionByName(entries).unionByName(debit).unionByName(credit)
+    legs = _opening_legs(accounts).unionByName(entries).unionByName(debit)
+    return legs if debits_only else legs.unionByName(credit)
 
 
 def _make_fold(emit_credits: bool, chunked: frozenset = frozenset()):
@@ -220,14 +224,15 @@ def _make_fold(emit_credits: bool, chunked: frozenset = frozenset()):
                         hyp += amount[i]
                 else:
                     d = amount[i]
-                    if need is None or d - hyp > need:
-                        need = d - hyp
                     ok = 0 < d < balance
                     new_flag[i] = ok
-                    if k == DEBIT:
-                        hyp -= d
-                        if ok:
-                            balance -= d
+                    if d > 0:
+                        if need is None or d - hyp > need:
+                            need = d - hyp
+                        if k == DEBIT:
+                            hyp -= d
+                            if ok:
+                                balance -= d
                 after[i] = balance
             kinds = pdf["kind"].to_numpy()
             flags = np.array(new_flag, dtype=bool)
@@ -328,7 +333,12 @@ def _entry_moves(legs: DataFrame, hot: DataFrame) -> DataFrame:
 
 
 def _refold(
-    legs: DataFrame, changed: int, moves: DataFrame | None, n_moves: int, chunked: frozenset
+    legs: DataFrame,
+    changed: int,
+    moves: DataFrame | None,
+    n_moves: int,
+    chunked: frozenset,
+    emit_credits: bool = True,
 ) -> DataFrame:
     """The next round, refolding only the chunks whose inputs just changed.
 
@@ -357,11 +367,15 @@ def _refold(
         F.when(is_credit, F.col("_src").isNull()).otherwise(F.col("_dst").isNull())
     ).select(*LEG_COLUMNS).withColumn("changed", F.lit(False))
     redo = marked.where(F.col("_dst").isNotNull()).select(*LEG_COLUMNS)
-    return stay.unionByName(fold_round(redo, chunked=chunked))
+    return stay.unionByName(fold_round(redo, emit_credits, chunked))
 
 
 def settle_legs(
-    valid: DataFrame, accounts: DataFrame, hot_legs: int = HOT_LEGS, chunk_legs: int = CHUNK_LEGS
+    valid: DataFrame,
+    accounts: DataFrame,
+    hot_legs: int = HOT_LEGS,
+    chunk_legs: int = CHUNK_LEGS,
+    debits_only: bool = False,
 ) -> tuple[DataFrame, int]:
     """Fold rounds to the fixed point; returns the final legs and the number of rounds.
 
@@ -375,8 +389,11 @@ def settle_legs(
         hot, n_hot = steps.cut_counted(hot_accounts(valid, hot_legs, chunk_legs))
         # At most legs / hot_legs ids, so the fold can carry them.
         chunked = frozenset(r["account"] for r in hot.select("account").collect()) if n_hot else frozenset()
-        legs = steps.cut(transfer_legs(valid, accounts, hot))
-        legs, changed = steps.cut_counted(fold_round(legs, chunked=chunked), F.col("changed"))
+        legs = steps.cut(transfer_legs(valid, accounts, hot, debits_only))
+        emit = not debits_only
+        # Without credits a decision depends on its chunk's start balance alone.
+        moved_flags = F.col("changed") if emit else F.lit(False)
+        legs, changed = steps.cut_counted(fold_round(legs, emit, chunked), moved_flags)
         rounds = 1
         while True:
             moves, n_moves = (steps.cut_counted(_entry_moves(legs, hot)) if n_hot else (None, 0))
@@ -384,7 +401,7 @@ def settle_legs(
                 return cut_lineage(legs), rounds
             rounds += 1
             legs, changed = steps.cut_counted(
-                _refold(legs, changed, moves if n_moves else None, n_moves, chunked), F.col("changed")
+                _refold(legs, changed, moves if n_moves else None, n_moves, chunked, emit), moved_flags
             )
     finally:
         steps.close()
@@ -422,22 +439,23 @@ def account_totals(legs: DataFrame) -> DataFrame:
     )
 
 
-def withdrawals(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
+def withdrawals(
+    transfers: DataFrame, accounts: DataFrame, hot_legs: int = HOT_LEGS, chunk_legs: int = CHUNK_LEGS
+) -> DataFrame:
     """Each transfer as a withdrawal from ``src`` only, in ``seq`` order per account.
 
     Rows whose ``src`` is an account and whose amount is non-null are considered; one is
     accepted when ``0 < amount < balance`` and then lowers the balance. Returns ``seq, src,
-    amount, accepted, balance_after``.
+    amount, accepted, balance_after``. Busy senders are folded in chunks like settlement.
     """
     ids = broadcast_if_small(accounts.select(F.col("account_id").alias("src")))
-    considered = transfers.where(F.col("amount").isNotNull()).join(ids, "src", "left_semi")
-    legs = _opening_legs(accounts).unionByName(
-        considered.select(
-            *_legs(F.col("src"), F.lit(0), F.lit(DEBIT), F.col("amount"), F.col("src"), F.lit(0))
-        )
+    considered = (
+        transfers.where(F.col("amount").isNotNull())
+        .join(ids, "src", "left_semi")
+        .select("seq", "src", F.col("src").alias("dst"), "amount")
     )
-    folded = fold_round(legs, emit_credits=False).where(F.col("kind") == DEBIT)
-    return folded.select(
+    legs, _ = settle_legs(considered, accounts, hot_legs, chunk_legs, debits_only=True)
+    return legs.where(F.col("kind") == DEBIT).select(
         "seq",
         F.col("account").alias("src"),
         "amount",

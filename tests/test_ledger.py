@@ -95,3 +95,25 @@ def test_hot_accounts_folded_in_chunks_equal_serial_replay(spark, seed, opening,
     flags, bal, _ = _settle(spark, accounts, transfers, hot_legs=30, chunk_legs=9)
     assert flags == want_flags
     assert bal == want_bal
+
+
+@pytest.mark.parametrize("hot_legs,chunk_legs", [(10**9, 1), (20, 6)])
+def test_withdrawals_equal_serial_guarded_debits(spark, hot_legs, chunk_legs):
+    rng = random.Random(hot_legs % 97)
+    accounts = [(0, 900), (1, 50), (2, 0)]
+    transfers = [
+        (seq, rng.choice([0, 0, 0, 1, 2, 7]), 5, rng.choice([rng.randint(1, 80), 0, -3, None]))
+        for seq in rng.sample(range(2000), 200)
+    ]
+    bal = dict(accounts)
+    want = {}
+    for seq, src, _, amount in sorted(transfers):
+        if src in bal and amount is not None:
+            ok = 0 < amount < bal[src]
+            if ok:
+                bal[src] -= amount
+            want[seq] = (ok, bal[src])
+    acc = spark.createDataFrame(accounts, ACCOUNTS)
+    tr = spark.createDataFrame(transfers, TRANSFERS)
+    got = {r["seq"]: (r["accepted"], r["balance_after"]) for r in ledger.withdrawals(tr, acc, hot_legs, chunk_legs).collect()}
+    assert got == want
