@@ -286,6 +286,28 @@ def flat(rows: DataFrame, dims: DataFrame) -> DataFrame:
     )
 
 
+def rows_to_cells(rows: DataFrame, keys: Sequence[str] = ("matrix_id",), keep_zeros: bool = False) -> DataFrame:
+    """Row form back to cell form: ``(*keys, i, values)`` -> ``(*keys, i, j, v)``.
+
+    Zeros are dropped unless ``keep_zeros`` (a missing cell reads as 0 in cell form).
+    """
+    cells = rows.select(*keys, "i", F.posexplode("values").alias("j", "v")).withColumn(
+        "j", F.col("j").cast("bigint")
+    )
+    return cells if keep_zeros else cells.where(F.col("v") != 0)
+
+
+def flat_to_cells(flat_rows: DataFrame, keep_zeros: bool = False) -> DataFrame:
+    """Flat row-major form back to cell form: position ``p`` is cell ``(p div n_cols, p mod n_cols)``."""
+    cells = flat_rows.select("matrix_id", "n_cols", F.posexplode("values").alias("p", "v")).select(
+        "matrix_id",
+        F.expr("p div n_cols").cast("bigint").alias("i"),
+        F.expr("p % n_cols").cast("bigint").alias("j"),
+        "v",
+    )
+    return cells if keep_zeros else cells.where(F.col("v") != 0)
+
+
 def product_rows(cells: DataFrame, pair_table: DataFrame) -> DataFrame:
     """Row-form products: every row of every ``A B`` as a full array of ``B.n_cols`` values.
 

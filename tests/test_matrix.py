@@ -104,3 +104,18 @@ def test_tiled_products_match_numpy(spark, tile):
     assert (got == a @ b).all()
     auto = matrix.product_cells_auto(cells, ok).where("left_id = 'a'").collect()
     assert (_dense(auto, None, (10, 5)) == a @ b).all()
+
+
+def test_layout_round_trips(spark):
+    rng = np.random.default_rng(3)
+    m = rng.integers(0, 5, (4, 6)) * (rng.random((4, 6)) < 0.5)
+    cells = _cells(spark, {"m": m})
+    dims = spark.createDataFrame([("m", 4, 6)], "matrix_id string, n_rows long, n_cols long")
+    rows = matrix.dense_rows(cells, dims)
+    back = sorted(tuple(r) for r in matrix.rows_to_cells(rows).collect())
+    assert back == sorted(tuple(r) for r in cells.collect())
+    flat = matrix.flat(rows, dims)
+    again = sorted(tuple(r) for r in matrix.flat_to_cells(flat).collect())
+    assert again == back
+    full = matrix.flat_to_cells(flat, keep_zeros=True).count()
+    assert full == 24
