@@ -126,14 +126,16 @@ def smooth(
 
 
 def lagged_violations(
-    df: DataFrame, order_col: str, time_col: str, block_size: int = 1 << 20
+    df: DataFrame, order_col: str, time_col: str, block_size: int = 1 << 20, fan_out: int = 1024
 ) -> DataFrame:
     """Rows whose ``time_col`` is not strictly above the previous row's in ``order_col`` order.
 
-    Rows sharing ``order_col`` are copies and count once. The global order is cut into blocks of ``block_size`` values of
-    ``order_col``; ``lag`` runs inside each block, and the first row of a block takes the
-    last row of the nearest earlier non-empty block from a per-block summary, so no single
-    task ever sees the whole table.
+    Rows sharing ``order_col`` are copies and count once. The global order is cut into blocks of
+    ``block_size`` values of ``order_col``; ``lag`` runs inside each block. The first row of a
+    block takes the last row of the nearest earlier non-empty block from a block summary,
+    which is itself scanned in groups of ``fan_out`` blocks, with a last summary of one row
+    per group. No task ever holds more than a block, a group of block tails, or the group
+    tails (``max(order_col) / (block_size * fan_out)`` rows).
     """
     block = F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint")
     # One shuffle: partitioned by block, copies of a row meet in the same task.
@@ -145,10 +147,18 @@ def lagged_violations(
     )
     w = Window.partitionBy("_block").orderBy(order_col)
     rows = rows.withColumn("_prev", F.lag(time_col).over(w))
-    tails = rows.groupBy("_block").agg(F.max_by(time_col, order_col).alias("_tail"))
-    carry = tails.select(
-        "_block",
-        F.lag("_tail").over(Window.orderBy("_block")).alias("_carry"),
+    tails = rows.groupBy("_block").agg(F.max_by(time_col, order_col).alias("_tail")).withColumn(
+        "_group", F.floor(F.col("_block") / F.lit(fan_out)).cast("bigint")
+    )
+    tails = tails.withColumn(
+        "_prev_in_group", F.lag("_tail").over(Window.partitionBy("_group").orderBy("_block"))
+    )
+    groups = tails.groupBy("_group").agg(F.max_by("_tail", "_block").alias("_group_tail"))
+    group_carry = groups.select(
+        "_group", F.lag("_group_tail").over(Window.orderBy("_group")).alias("_group_carry")
+    )
+    carry = tails.join(group_carry, "_group", "left").select(
+        "_block", F.coalesce("_prev_in_group", "_group_carry").alias("_carry")
     )
     prev_name = f"prev_{time_col}"
     joined = rows.join(carry, "_block", "left")
@@ -158,4 +168,3 @@ def lagged_violations(
         .where(F.col(prev_name).isNotNull() & (F.col(time_col) <= F.col(prev_name)))
         .select(order_col, time_col, prev_name)
     )
-
