@@ -386,10 +386,17 @@ def settle_legs(
     """
     steps = ScratchTables(valid.sparkSession, "settle")
     try:
-        hot, n_hot = steps.cut_counted(hot_accounts(valid, hot_legs, chunk_legs))
+        spark = valid.sparkSession
+        hot = spark.createDataFrame([], "account long, lo long, span long, last_chunk long")
+        legs, n_legs = steps.cut_counted(transfer_legs(valid, accounts, hot, debits_only))
+        n_hot = 0
+        if n_legs > hot_legs:
+            # Only a log with more legs than the bound can hold a hot account.
+            hot, n_hot = steps.cut_counted(hot_accounts(valid, hot_legs, chunk_legs))
+            if n_hot:
+                legs = steps.cut(transfer_legs(valid, accounts, hot, debits_only))
         # At most legs / hot_legs ids, so the fold can carry them.
         chunked = frozenset(r["account"] for r in hot.select("account").collect()) if n_hot else frozenset()
-        legs = steps.cut(transfer_legs(valid, accounts, hot, debits_only))
         emit = not debits_only
         # Without credits a decision depends on its chunk's start balance alone.
         moved_flags = F.col("changed") if emit else F.lit(False)
