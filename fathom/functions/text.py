@@ -1,4 +1,4 @@
-"""String column expressions: tokenising and normalising raw text fields."""
+"""String column expressions: normalising raw text fields."""
 
 from __future__ import annotations
 
@@ -13,15 +13,3 @@ def normalized_op(col: Column | str) -> Column:
     """Trim white space at both ends and lower-case."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-
-def strip_blanks(col: Column | str) -> Column:
-    """Remove leading and trailing spaces and tabs."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
-
-
-def blank_tokens(col: Column | str) -> Column:
-    """Trim, then split on runs of spaces or tabs; an empty text gives an empty array."""
-    t = strip_blanks(col)
-    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, r"[ \t]+", -1))
