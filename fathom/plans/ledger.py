@@ -197,3 +197,10 @@ run(src, rn, bal, accepted, seq, amount) AS (
   FROM run JOIN c ON c.src = run.src AND c.rn = run.rn + 1)
 SELECT seq, src, amount, accepted, bal AS balance_after FROM run WHERE rn > 0
 """
+
+CURRENT_BALANCES_SQL = (
+    _SERIAL
+    + """
+SELECT acc.account_id, (SELECT bals FROM final)[acc.pos] AS balance FROM acc
+"""
+)

@@ -114,3 +114,12 @@ def stream_settle_transfers(
         f"{out}/_checkpoints/settle",
     )
     return ledger_stream.settled_outcomes(spark, out)
+
+
+def stream_transfer_balances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Settle the transfer log as a stream and return the balance table after the last batch."""
+    out = out_dir or work_dir(spark, "stream_transfer_balances")
+    stream_settle_transfers(spark, data_dir, out, max_files)
+    return ledger_stream.latest_balances(spark, out)

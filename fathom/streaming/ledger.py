@@ -72,3 +72,10 @@ def settled_outcomes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out.rstrip('/')}/outcomes").select(
         "seq", "src", "dst", "amount", "accepted"
     )
+
+
+def latest_balances(spark: SparkSession, out: str) -> DataFrame:
+    """The balance table after the last settled micro-batch: ``account_id, balance``."""
+    snapshots = spark.read.parquet(f"{out.rstrip('/')}/balances")
+    last = snapshots.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
+    return snapshots.where(F.col("batch_id") == F.lit(last)).select("account_id", "balance")

@@ -17,6 +17,7 @@ from fathom.plans import files as file_jobs
 from fathom.plans import ledger as ledger_jobs
 from fathom.plans import sets as set_jobs
 from fathom.plans import streams
+from fathom.streaming import ledger as ledger_stream
 
 
 def _split(src_dir, name, order, dst_dir, parts):
@@ -67,6 +68,9 @@ def test_transfer_stream_equals_batch(spark, small_dir, scratch):
     got = streams.stream_settle_transfers(spark, data, out_dir=out, max_files=1)
     want = ledger_jobs.settle_transfers(spark, small_dir, out_dir=f"{scratch}/batch")
     assert _rows(got) == _rows(want)
+    balances = {r["account_id"]: r["balance"] for r in ledger_stream.latest_balances(spark, out).collect()}
+    closing = {r["account_id"]: r["closing_balance"] for r in ledger_jobs.closing_balances(spark, small_dir).collect()}
+    assert balances == closing
 
 
 def test_request_stream_equals_batch(spark, small_dir, scratch):
