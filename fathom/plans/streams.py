@@ -15,6 +15,7 @@ from fathom.operators import sets as set_ops
 from fathom.session import work_dir
 from fathom.sources.tables import read_table, stream_table
 from fathom.streaming import ledger as ledger_stream
+from fathom.streaming import ordering as ordering_stream
 from fathom.streaming import requests as request_stream
 from fathom.streaming import sets as set_stream
 from fathom.streaming.common import run_available, use_rocksdb_state
@@ -123,3 +124,16 @@ def stream_transfer_balances(
     out = out_dir or work_dir(spark, "stream_transfer_balances")
     stream_settle_transfers(spark, data_dir, out, max_files)
     return ledger_stream.latest_balances(spark, out)
+
+
+def stream_late_set_ops(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Set calls issued no later than the call before them in seq order, found batch by batch."""
+    out = out_dir or work_dir(spark, "stream_late_set_ops")
+    calls = stream_table(spark, data_dir, "set_ops", max_files)
+    run_available(
+        calls.writeStream.foreachBatch(ordering_stream.LateRowChecker("seq", "issued_at", out)),
+        f"{out}/_checkpoints/late",
+    )
+    return spark.read.parquet(f"{out}/late").select("seq", "issued_at", "prev_issued_at")

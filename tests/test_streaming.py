@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 
 from fathom.plans import files as file_jobs
 from fathom.plans import ledger as ledger_jobs
+from fathom.plans import ordering as ordering_jobs
 from fathom.plans import sets as set_jobs
 from fathom.plans import streams
 from fathom.streaming import ledger as ledger_stream
@@ -55,6 +56,8 @@ def test_set_replay_stream_equals_batch(spark, small_dir, scratch):
     assert _rows(got) == _rows(want)
     counts = streams.stream_set_outcome_counts(spark, data, out_dir=f"{scratch}/counts", max_files=2)
     assert _rows(counts) == _rows(set_jobs.set_outcome_counts(spark, small_dir))
+    late = streams.stream_late_set_ops(spark, data, out_dir=f"{scratch}/late", max_files=1)
+    assert _rows(late) == _rows(ordering_jobs.late_set_ops(spark, small_dir))
 
 
 def test_transfer_stream_equals_batch(spark, small_dir, scratch):
