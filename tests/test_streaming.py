@@ -1,8 +1,9 @@
 """Streaming jobs equal their batch forms, whatever the micro-batches and restarts.
 
 Each test splits a log table into several Parquet files in ``seq`` order (plus a file of
-repeated deliveries), streams them one file per micro-batch, stops halfway, adds the rest
-and resumes from the checkpoint.
+repeated deliveries), and lets them arrive one at a time: after each arrival the job resumes
+from its checkpoint. The file source orders new files by modification time, so files are
+only added once the earlier ones are processed, as an append-only log delivers them.
 """
 
 from __future__ import annotations
@@ -47,11 +48,10 @@ def _rows(df):
 def test_set_replay_stream_equals_batch(spark, small_dir, scratch):
     data = f"{scratch}/data"
     arrive = _split(small_dir, "set_ops", "seq", data, 4)
-    arrive(0, 2)
     out = f"{scratch}/out"
-    streams.stream_set_replay(spark, data, out_dir=out, max_files=1)
-    arrive(2, 5)
-    got = streams.stream_set_replay(spark, data, out_dir=out, max_files=1)
+    for k in range(5):
+        arrive(k, k + 1)
+        got = streams.stream_set_replay(spark, data, out_dir=out, max_files=1)
     want = set_jobs.set_replay(spark, small_dir)
     assert _rows(got) == _rows(want)
     counts = streams.stream_set_outcome_counts(spark, data, out_dir=f"{scratch}/counts", max_files=2)
@@ -64,11 +64,10 @@ def test_transfer_stream_equals_batch(spark, small_dir, scratch):
     data = f"{scratch}/data"
     arrive = _split(small_dir, "transfers", "seq", data, 3)
     shutil.copy(f"{small_dir}/accounts.parquet", f"{data}/accounts.parquet")
-    arrive(0, 1)
     out = f"{scratch}/out"
-    streams.stream_settle_transfers(spark, data, out_dir=out, max_files=1)
-    arrive(1, 4)
-    got = streams.stream_settle_transfers(spark, data, out_dir=out, max_files=1)
+    for k in range(4):
+        arrive(k, k + 1)
+        got = streams.stream_settle_transfers(spark, data, out_dir=out, max_files=1)
     want = ledger_jobs.settle_transfers(spark, small_dir, out_dir=f"{scratch}/batch")
     assert _rows(got) == _rows(want)
     balances = {r["account_id"]: r["balance"] for r in ledger_stream.latest_balances(spark, out).collect()}
@@ -80,8 +79,8 @@ def test_request_stream_equals_batch(spark, small_dir, scratch):
     data = f"{scratch}/data"
     arrive = _split(small_dir, "request_lines", "request_id", data, 3)
     shutil.copy(f"{small_dir}/static_files.parquet", f"{data}/static_files.parquet")
-    arrive(0, 2)
     out = f"{scratch}/out"
+    arrive(0, 2)
     streams.stream_resolve_requests(spark, data, out_dir=out, max_files=1)
     arrive(2, 4)
     got = streams.stream_resolve_requests(spark, data, out_dir=out, max_files=1)
