@@ -51,7 +51,12 @@ def stream_set_replay(
         f"{out}/_checkpoints/results",
         f"{out}/results",
     )
-    return spark.read.parquet(f"{out}/results")
+    # Calls skipped as repeated or late deliveries stay in the table with applied = false.
+    return (
+        spark.read.parquet(f"{out}/results")
+        .where("applied")
+        .select("seq", "set_name", "key", "op", "result")
+    )
 
 
 def stream_set_outcome_counts(

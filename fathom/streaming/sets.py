@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-REPLAY_SCHEMA = "seq long, set_name string, key long, op string, result boolean"
+# ``applied`` is false for a call at or below its pair's applied seq: a repeated delivery, or
+# a call that arrived after later calls of its pair (kept, with a null result, for audit).
+REPLAY_SCHEMA = "seq long, set_name string, key long, op string, result boolean, applied boolean"
 # State of one bucket: parallel arrays, one entry per (set_name, key) seen so far.
 STATE_SCHEMA = "names array<string>, keys array<long>, present array<boolean>, last_seq array<long>"
 # (set_name, key) pairs are hashed into this many state groups.
@@ -56,12 +58,27 @@ def _replay_bucket(
         known = None
         start = np.zeros(len(pdf))
         applied = np.full(len(pdf), _NEVER)
-    # Calls at or below a pair's applied seq are repeated deliveries.
+    # Calls at or below a pair's applied seq are repeated (or late) deliveries.
     fresh = seqs > applied
+    all_ops = pdf["op"].to_numpy(dtype=object)
+    skipped = None
+    if not fresh.all():
+        stale = ~fresh
+        skipped = pd.DataFrame(
+            {
+                "seq": seqs[stale],
+                "set_name": names[stale],
+                "key": keys[stale],
+                "op": all_ops[stale],
+                "result": pd.array([None] * int(stale.sum()), dtype="boolean"),
+                "applied": np.zeros(int(stale.sum()), dtype=bool),
+            }
+        )
     if not fresh.any():
+        yield skipped
         return
     names, keys, seqs, start = names[fresh], keys[fresh], seqs[fresh], start[fresh]
-    ops = pdf["op"].to_numpy(dtype=object)[fresh]
+    ops = all_ops[fresh]
     n = len(ops)
     first = np.ones(n, dtype=bool)
     first[1:] = (names[1:] != names[:-1]) | (keys[1:] != keys[:-1])
@@ -87,7 +104,10 @@ def _replay_bucket(
         new_present = np.concatenate([old_present[untouched] == 1.0, new_present])
         new_last = np.concatenate([old_last[untouched], new_last])
     state.update((new_names.tolist(), new_keys.tolist(), new_present.tolist(), new_last.tolist()))
-    yield pd.DataFrame({"seq": seqs, "set_name": names, "key": keys, "op": ops, "result": result})
+    out = pd.DataFrame(
+        {"seq": seqs, "set_name": names, "key": keys, "op": ops, "result": result, "applied": True}
+    )
+    yield out if skipped is None else pd.concat([out, skipped], ignore_index=True)
 
 
 def replay_stream(valid_calls: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -104,7 +124,7 @@ def replay_stream(valid_calls: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 
 def running_outcome_counts(results: DataFrame) -> DataFrame:
     """Running per-op counts of true and false results of a replayed stream."""
-    return results.groupBy("op").agg(
+    return results.where(F.col("applied")).groupBy("op").agg(
         F.count_if(F.col("result")).alias("n_true"),
         F.count_if(~F.col("result")).alias("n_false"),
     )

@@ -54,6 +54,10 @@ def test_set_replay_stream_equals_batch(spark, small_dir, scratch):
         got = streams.stream_set_replay(spark, data, out_dir=out, max_files=1)
     want = set_jobs.set_replay(spark, small_dir)
     assert _rows(got) == _rows(want)
+    # The last file only repeats earlier calls: each valid one is kept as not applied.
+    skipped = spark.read.parquet(f"{out}/results").where("not applied")
+    assert skipped.count() > 0
+    assert skipped.join(want.select("seq"), "seq", "left_anti").count() == 0
     counts = streams.stream_set_outcome_counts(spark, data, out_dir=f"{scratch}/counts", max_files=2)
     assert _rows(counts) == _rows(set_jobs.set_outcome_counts(spark, small_dir))
     late = streams.stream_late_set_ops(spark, data, out_dir=f"{scratch}/late", max_files=1)
