@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import shutil
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from fathom.plans import files as file_jobs
@@ -32,7 +31,7 @@ def _split(src_dir, name, order, dst_dir, parts):
     os.makedirs(folder)
     n = table.num_rows
     pieces = [table.slice(k * n // parts, (k + 1) * n // parts - k * n // parts) for k in range(parts)]
-    pieces.append(table.filter(pc.equal(pc.bit_wise_and(table[order], 7), 3)))
+    pieces.append(table.take(list(range(3, n, 7))))
 
     def arrive(lo, hi):
         for k in range(lo, hi):
