@@ -115,6 +115,19 @@ def dense_step(wedges: DataFrame, ranks: DataFrame, vertices: DataFrame) -> Data
     )
 
 
+def _partitioned_edges(graph: DataFrame, tables: ScratchTables) -> DataFrame:
+    """Weighted edges written once, then hash-partitioned by source and cached.
+
+    Every step joins ranks to the edges by source; with the edges already partitioned that
+    way, only the rank table (one row per vertex) is shuffled per step, never the edges. A
+    lost cached block is rebuilt from the written table.
+    """
+    written = tables.cut(weighted_edges(graph).select("src", "position", "dst", "out_degree"))
+    cached = written.repartition("src").persist()
+    cached.count()
+    return cached
+
+
 def pagerank(graph: DataFrame, ranks: DataFrame, steps: int) -> DataFrame:
     """``steps`` sparse steps from ``ranks``.
 
@@ -125,12 +138,13 @@ def pagerank(graph: DataFrame, ranks: DataFrame, steps: int) -> DataFrame:
     if steps == 0:
         return current
     tables = ScratchTables(graph.sparkSession, "pagerank")
+    wedges = _partitioned_edges(graph, tables)
     try:
-        wedges = tables.cut(weighted_edges(graph).select("src", "position", "dst", "out_degree"))
         for _ in range(steps):
             current = tables.cut(step(wedges, current))
         return cut_lineage(current)
     finally:
+        wedges.unpersist()
         tables.close()
 
 
@@ -144,13 +158,14 @@ def pagerank_dense(graph: DataFrame, ranks: DataFrame, steps: int) -> DataFrame:
     if steps == 0:
         return current
     tables = ScratchTables(graph.sparkSession, "pagerank-dense")
+    wedges = _partitioned_edges(graph, tables)
     try:
-        wedges = tables.cut(weighted_edges(graph).select("src", "position", "dst", "out_degree"))
         vertices = tables.cut(vertices)
         for _ in range(steps):
             current = tables.cut(dense_step(wedges, current, vertices))
         return cut_lineage(current)
     finally:
+        wedges.unpersist()
         tables.close()
 
 
