@@ -11,11 +11,28 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query that ends inside the block."""
+    before = spark.conf.get(_CLEANUP_CONF, None)
+    spark.conf.set(_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP_CONF)
+        else:
+            spark.conf.set(_CLEANUP_CONF, before)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -76,7 +93,8 @@ class ScratchTables:
     """Intermediate tables of one iterative run, written below a fresh folder of the shared one.
 
     Writing a step as Parquet and reading it back cuts the lineage in one job, and the new
-    plan starts from the files' real size. ``close`` removes the run's own folder only.
+    plan starts from the files' real size. The step's shuffle files, no longer needed, are freed
+    at once, so a long run holds those of one step. ``close`` removes the run's own folder only.
     """
 
     def __init__(self, spark: SparkSession, job: str) -> None:
@@ -88,7 +106,8 @@ class ScratchTables:
         """Write ``df`` as the next step table and return it read back."""
         self._n += 1
         path = f"{self.root}/step-{self._n:05d}"
-        df.write.mode("overwrite").parquet(path)
+        with _shuffle_files_freed(self.spark):
+            df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def cut_counted(
