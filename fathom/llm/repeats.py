@@ -43,7 +43,7 @@ SAMPLE = SPAN - PERIOD + 1
 BLOCK_BYTES = 4_000_000
 #: Input bytes whose suffixes share a bucket, and the rounds in which buckets are sorted.
 BUCKET_BYTES = 4_000_000
-ROUNDS = 4
+ROUNDS = 2
 
 _LETTERS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -78,8 +78,10 @@ class Block:
 
     def __init__(self, data: bytes, ends: np.ndarray, ranks: np.ndarray) -> None:
         self.data = np.frombuffer(data, np.uint8)
-        self.ends, self.ranks = ends, ranks
-        self.room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(self.data))
+        self.ends = ends
+        sizes = np.diff(ends, prepend=0)
+        self.room = np.repeat(ends, sizes) - np.arange(len(self.data))
+        self.document = np.repeat(ranks.astype(np.int32), sizes)
 
     def sort(self, places: np.ndarray, length: int) -> None:
         """Sort the strings at ``places`` (ascending) by name; equal ones stay in their order."""
@@ -96,9 +98,6 @@ class Block:
         self.sizes = np.diff(np.append(self.starts, len(names)))
         self.names = names[self.starts]
 
-    def documents(self, places: np.ndarray) -> np.ndarray:
-        return self.ranks[np.searchsorted(self.ends, places, side="right")]
-
     def sort_samples(self) -> None:
         picked = np.zeros(PERIOD, bool)
         picked[list(COVER)] = True
@@ -107,18 +106,19 @@ class Block:
 
     def sort_suffixes(self, shared: np.ndarray) -> None:
         """Sort the suffixes near samples found in another document, here or (``shared``) elsewhere."""
-        first = self.documents(self.places[self.starts])
-        last = self.documents(self.places[self.starts + self.sizes - 1])
+        first = self.document[self.places[self.starts]]
+        last = self.document[self.places[self.starts + self.sizes - 1]]
         near = self.places[np.repeat(shared | (first != last), self.sizes)]
-        change = np.zeros(len(self.data) + 1, np.int32)
-        np.add.at(change, np.maximum(near - PERIOD + 1, 0), 1)
-        np.add.at(change, near + 1, -1)
-        self.sort(np.flatnonzero((np.cumsum(change)[:-1] > 0) & (self.room >= SPAN)), SPAN)
+        change = np.zeros(len(self.data) + PERIOD, np.int32)  # places moved by a period less one
+        change[near] += 1
+        change[near + PERIOD] -= 1
+        close = np.cumsum(change)[PERIOD - 1 : len(self.data) + PERIOD - 1] > 0
+        self.sort(np.flatnonzero(close & (self.room >= SPAN)), SPAN)
 
     def repeated(self, earlier: np.ndarray) -> np.ndarray:
         """Which bytes to remove; ``earlier`` tells the sorted strings that earlier blocks hold."""
-        first = np.repeat(self.documents(self.places[self.starts]), self.sizes)
-        again = np.repeat(earlier, self.sizes) | (first != self.documents(self.places))
+        first = np.repeat(self.document[self.places[self.starts]], self.sizes)
+        again = np.repeat(earlier, self.sizes) | (first != self.document[self.places])
         change = np.zeros(len(self.data) + 1, np.int32)
         change[self.places[again]] += 1
         change[self.places[again] + SPAN] -= 1
