@@ -49,8 +49,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _accumulate(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Scores of all queries (rows) and vectors (columns), summed term by term."""
-    scores = np.zeros((len(queries), len(vectors)), np.int64)
+    """Scores of all queries (rows) and vectors (columns), summed term by term.
+
+    Sums that cannot exceed 32 bits are kept in 32, which halves the memory they pass through.
+    """
+    largest = [float(np.abs(m.astype(float)).max(initial=0)) for m in (queries, vectors)]
+    if largest[0] * largest[1] * queries.shape[1] < 2**31:
+        queries, vectors = queries.astype(np.int32), vectors.astype(np.int32)
+    scores = np.zeros((len(queries), len(vectors)), vectors.dtype)
     for term in range(min(queries.shape[1], vectors.shape[1])):
         postings = np.flatnonzero(vectors[:, term])
         asking = np.flatnonzero(queries[:, term])
@@ -122,7 +128,7 @@ def top_k(
                         {
                             "query_id": asking[row],
                             "vec_id": own_ids[place],
-                            "score": scores[row, place],
+                            "score": scores[row, place].astype(np.int64),
                         }
                     )
 
