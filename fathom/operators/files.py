@@ -96,7 +96,7 @@ def resolve(parsed: DataFrame, cat: DataFrame, bounded: bool = True) -> DataFram
     files = cat.select(F.col("path").alias("_key"), F.col("content").alias("_body"))
     if bounded:
         files = _bounded_catalog(files)
-    key = F.when(F.col("valid"), F.regexp_replace("path", "/+$", ""))
+    key = F.when(F.col("valid"), F.rtrim(F.col("path"), F.lit("/")))
     joined = parsed.withColumn("_key", key).join(files, "_key", "left")
     status = (
         F.when(~F.col("valid"), F.lit(400))

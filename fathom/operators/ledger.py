@@ -324,8 +324,11 @@ def _entry_moves(legs: DataFrame, hot: DataFrame) -> DataFrame:
     rows = legs.where(F.col("kind").isin(OPENING, ENTRY, SUMMARY)).join(
         F.broadcast(hot.select("account")), "account", "left_semi"
     )
+    # Without nulls pandas keeps the columns as integers, which stay exact at any size.
+    need = F.coalesce("need", F.lit(-(2**63)).cast("long")).alias("need")
+    net = F.coalesce("net", F.lit(0).cast("long")).alias("net")
     return (
-        rows.select("account", "chunk", "kind", "amount", "need", "net")
+        rows.select("account", "chunk", "kind", "amount", need, net)
         .repartition("account")
         .sortWithinPartitions("account", "chunk", "kind")
         .mapInPandas(_carry_entries, "account long, chunk long, amount long")
