@@ -101,11 +101,15 @@ class ScratchTables:
         self.spark = spark
         self.root = work_dir(spark, f"{job}-steps")
         self._n = 0
+        self._kept = 1
+
+    def _path(self, n: int) -> str:
+        return f"{self.root}/step-{n:05d}"
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next step table and return it read back."""
         self._n += 1
-        path = f"{self.root}/step-{self._n:05d}"
+        path = self._path(self._n)
         with _shuffle_files_freed(self.spark):
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
@@ -123,6 +127,13 @@ class ScratchTables:
         table = self.cut(observed.select(*columns) if columns else observed)
         return table, int(obs.get["n"])
 
+    def keep_newest(self) -> None:
+        """Delete the run's step tables but the newest, once nothing reads the older ones."""
+        for n in range(self._kept, self._n):
+            hpath, fs = _hadoop_path(self.spark, self._path(n))
+            fs.delete(hpath, True)
+        self._kept = max(self._kept, self._n)
+
     def close(self) -> None:
         hpath, fs = _hadoop_path(self.spark, self.root)
         if fs.exists(hpath):
