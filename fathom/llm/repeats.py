@@ -306,6 +306,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     buckets = 1 << max(0, math.ceil(math.log2(max(1, size) / BUCKET_BYTES)))
     blocks = tables.cut(_answers(blocks, tables, buckets, "shared", only_earlier=False))
+    tables.keep_newest()
     return _answers(blocks, tables, buckets, "earlier", only_earlier=True).mapInArrow(
         _remove, _RESULT
     )
