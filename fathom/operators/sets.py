@@ -116,6 +116,31 @@ def key_states(calls: DataFrame) -> DataFrame:
     )
 
 
+def latest_states(calls: DataFrame) -> DataFrame:
+    """Per ``(set_name, key)``: the latest add or remove (``op``, null when none), and the last ``seq``."""
+    return calls.groupBy(*KEYS).agg(_latest_state().alias("op"), F.max("seq").alias("seq"))
+
+
+def membership_periods(calls: DataFrame, chunk_size: int = 1 << 20) -> DataFrame:
+    """Each period of a key in a set: the add that began it and the remove that ended it, if any.
+
+    Calls that changed a set alternate between add and remove for each key, so a period ends at
+    the next such call. As in ``replay``, chunks of ``seq`` keep a hot key out of a single task.
+    """
+    changes = replay(calls, chunk_size).where(F.col("result") & _state_op().isNotNull())
+    changes = changes.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk_size)).cast("bigint"))
+    inside = Window.partitionBy(*KEYS, "_chunk").orderBy("seq")
+    firsts = changes.groupBy(*KEYS, "_chunk").agg(F.min("seq").alias("_first"))
+    following = F.lead("_first").over(Window.partitionBy(*KEYS).orderBy("_chunk"))
+    firsts = firsts.select(*KEYS, "_chunk", following.alias("_following"))
+    return (
+        changes.withColumn("_next", F.lead("seq").over(inside))
+        .where(F.col("op") == "add")
+        .join(firsts, [*KEYS, "_chunk"])
+        .select(*KEYS, F.col("seq").alias("from_seq"), F.coalesce("_next", "_following").alias("to_seq"))
+    )
+
+
 def final_members(calls: DataFrame) -> DataFrame:
     """Members of every set after the whole log applies."""
     return key_states(calls).where("member").select(*KEYS)

@@ -28,6 +28,11 @@ def set_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.replay(valid_calls(spark, data_dir))
 
 
+def membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a key was in a set, with the calls that began and ended it."""
+    return sets.membership_periods(valid_calls(spark, data_dir))
+
+
 def set_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful and failed calls of each kind under serial replay."""
     return sets.outcome_counts(sets.replay(valid_calls(spark, data_dir)))
@@ -84,6 +89,13 @@ SELECT seq, set_name, key, op,
 FROM r
 """
 
+MEMBERSHIP_HISTORY_SQL = f"""
+SELECT set_name, key, seq AS from_seq, next_seq AS to_seq
+FROM (SELECT *, lead(seq) OVER (PARTITION BY set_name, key ORDER BY seq) AS next_seq
+      FROM ({SET_REPLAY_SQL}) WHERE result AND op <> 'contains')
+WHERE op = 'add'
+"""
+
 SET_OUTCOME_COUNTS_SQL = f"""
 SELECT op, count(*) FILTER (WHERE result)::BIGINT AS n_true, count(*) FILTER (WHERE NOT result)::BIGINT AS n_false
 FROM ({SET_REPLAY_SQL}) GROUP BY op

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fathom.operators import files as file_ops
-from fathom.operators import sets as set_ops
 from fathom.session import work_dir
 from fathom.sources.tables import read_table, stream_table
 from fathom.streaming import ledger as ledger_stream
 from fathom.streaming import ordering as ordering_stream
 from fathom.streaming import requests as request_stream
 from fathom.streaming import sets as set_stream
-from fathom.streaming.common import run_available, use_rocksdb_state
+from fathom.streaming.common import newest, run_available, use_rocksdb_state
 
 
 def _overwrite(path: str):
@@ -28,51 +27,31 @@ def _overwrite(path: str):
     return write
 
 
-def _set_calls(spark: SparkSession, data_dir: str, out: str, max_files: int | None) -> DataFrame:
-    """Valid calls of the streamed log; invalid ones go to ``out/quarantine``."""
-    classified = set_ops.classify_calls(stream_table(spark, data_dir, "set_ops", max_files))
-    run_available(
-        set_ops.quarantine_of(classified).writeStream.format("parquet"),
-        f"{out}/_checkpoints/quarantine",
-        f"{out}/quarantine",
-    )
-    return set_ops.valid_of(classified)
+def _replayed(
+    spark: SparkSession, data_dir: str, out: str, max_files: int | None
+) -> set_stream.BatchReplayer:
+    """Replay what the set-call log holds now; returns the tables below ``out``."""
+    tables = set_stream.BatchReplayer(out)
+    calls = stream_table(spark, data_dir, "set_ops", max_files)
+    run_available(calls.writeStream.foreachBatch(tables), f"{out}/_checkpoints/replay")
+    return tables
 
 
 def stream_set_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Replay the set-call log as a stream; every valid call's result, written to a table."""
-    use_rocksdb_state(spark)
     out = out_dir or work_dir(spark, "stream_set_replay")
-    results = set_stream.replay_stream(_set_calls(spark, data_dir, out, max_files))
-    run_available(
-        results.writeStream.format("parquet").outputMode("append"),
-        f"{out}/_checkpoints/results",
-        f"{out}/results",
-    )
-    # Calls skipped as repeated or late deliveries stay in the table with applied = false.
-    return (
-        spark.read.parquet(f"{out}/results")
-        .where("applied")
-        .select("seq", "set_name", "key", "op", "result")
-    )
+    results = _replayed(spark, data_dir, out, max_files).results.read(spark)
+    return newest(results, "seq", ["set_name", "key", "op", "result"])
 
 
 def stream_set_outcome_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Running true and false counts per op over the replayed stream, kept in a table."""
-    use_rocksdb_state(spark)
     out = out_dir or work_dir(spark, "stream_set_outcome_counts")
-    counts = set_stream.running_outcome_counts(
-        set_stream.replay_stream(_set_calls(spark, data_dir, out, max_files))
-    )
-    run_available(
-        counts.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{out}/counts")),
-        f"{out}/_checkpoints/counts",
-    )
-    return spark.read.parquet(f"{out}/counts")
+    return _replayed(spark, data_dir, out, max_files).counts.last(spark)
 
 
 def _answers(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
@@ -113,22 +92,19 @@ def stream_settle_transfers(
 ) -> DataFrame:
     """Settle the transfer log as a stream, carrying balances between micro-batches."""
     out = out_dir or work_dir(spark, "stream_settle_transfers")
-    accounts = read_table(spark, data_dir, "accounts")
+    settler = ledger_stream.BatchSettler(read_table(spark, data_dir, "accounts"), out)
     transfers = stream_table(spark, data_dir, "transfers", max_files)
-    run_available(
-        transfers.writeStream.foreachBatch(ledger_stream.BatchSettler(accounts, out)),
-        f"{out}/_checkpoints/settle",
-    )
-    return ledger_stream.settled_outcomes(spark, out)
+    run_available(transfers.writeStream.foreachBatch(settler), f"{out}/_checkpoints/settle")
+    return settler.settled_outcomes(spark)
 
 
 def stream_transfer_balances(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Settle the transfer log as a stream and return the balance table after the last batch."""
+    """Settle the transfer log as a stream and return the table of current balances."""
     out = out_dir or work_dir(spark, "stream_transfer_balances")
     stream_settle_transfers(spark, data_dir, out, max_files)
-    return ledger_stream.latest_balances(spark, out)
+    return spark.read.parquet(f"{out}/current_balances")
 
 
 def stream_late_set_ops(
@@ -136,9 +112,7 @@ def stream_late_set_ops(
 ) -> DataFrame:
     """Set calls issued no later than the call before them in seq order, found batch by batch."""
     out = out_dir or work_dir(spark, "stream_late_set_ops")
+    checker = ordering_stream.LateRowChecker("seq", "issued_at", out)
     calls = stream_table(spark, data_dir, "set_ops", max_files)
-    run_available(
-        calls.writeStream.foreachBatch(ordering_stream.LateRowChecker("seq", "issued_at", out)),
-        f"{out}/_checkpoints/late",
-    )
-    return spark.read.parquet(f"{out}/late").select("seq", "issued_at", "prev_issued_at")
+    run_available(calls.writeStream.foreachBatch(checker), f"{out}/_checkpoints/late")
+    return checker.late_rows(spark)

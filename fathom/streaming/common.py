@@ -7,7 +7,8 @@ restored from the state store, and file sinks skip batches they already committe
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -31,3 +32,52 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     handle = query.start(path) if path is not None else query.start()
     handle.awaitTermination()
+
+
+class BatchTable:
+    """A Parquet table below ``out`` to which every micro-batch adds its own folder.
+
+    A retried micro-batch reads only the folders of those before it and overwrites its own, so
+    trying again changes nothing.
+    """
+
+    def __init__(self, out: str, name: str, schema: str) -> None:
+        self.path = f"{out.rstrip('/')}/{name}"
+        self.schema = schema
+        self.columns = [column.split()[0] for column in schema.split(", ")]
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, with the ``batch_id`` that wrote them."""
+        return spark.read.schema(f"{self.schema}, batch_id long").parquet(self.path)
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows written by micro-batches before ``batch_id``."""
+        if batch_id == 0:
+            return _no_rows(spark, f"{self.schema}, batch_id long")
+        return self.read(spark).where(F.col("batch_id") < batch_id)
+
+    def at(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows written by one micro-batch; none before the first."""
+        if batch_id < 0:
+            return _no_rows(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
+
+    def last(self, spark: SparkSession) -> DataFrame:
+        """Rows written by the last micro-batch."""
+        return self.at(spark, self.read(spark).agg(F.max("batch_id")).first()[0])
+
+
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, so that joins with it cost nothing."""
+    columns = [column.split() for column in schema.split(", ")]
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns]
+    return spark.range(0).select(*nulls).where(F.lit(False))
+
+
+def newest(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per ``key``, the row that the latest micro-batch wrote."""
+    latest = F.max_by(F.struct(*columns), "batch_id").alias("_row")
+    return rows.groupBy(key).agg(latest).select(key, "_row.*")

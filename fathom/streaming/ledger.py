@@ -1,11 +1,9 @@
 """Transfers settled as a stream, with balances carried between micro-batches.
 
-Each micro-batch is settled with the batch ledger operators (``fathom.operators.ledger``)
-against the balances left by the batch before it. Batch ``n`` reads the balance snapshot of
-batch ``n - 1`` and overwrites its own outputs, so a retried batch recomputes the same rows
-and a restart from the checkpoint neither loses nor repeats a transfer. A transfer whose
-``seq`` is not above the highest one already settled is a repeated delivery and is skipped;
-transfers are assumed to arrive in ``seq`` order across micro-batches.
+Transfers may arrive in any order. Every micro-batch leaves a snapshot of all balances. The next
+one continues from the newest snapshot that holds no transfer later than its own, and settles all
+known transfers after that point again, with the batch ledger operators. The newest outcome of a
+``seq`` counts, so the result is that of one serial run, however the log is cut.
 """
 
 from __future__ import annotations
@@ -14,68 +12,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators import ledger
+from fathom.streaming.common import BatchTable, newest
+
+TRANSFER = ["src", "dst", "amount"]
 
 
 class BatchSettler:
     """``foreachBatch`` function settling one micro-batch of transfers.
 
-    Writes below ``out``: ``outcomes/batch_id=N`` (seq, src, dst, amount, accepted),
-    ``quarantine/batch_id=N`` (seq, reason), ``balances/batch_id=N`` (account_id, balance)
-    and ``progress/batch_id=N`` (the highest settled seq).
+    Each batch adds to the tables ``outcomes``, ``quarantine``, ``balances`` (the snapshots) and
+    ``progress`` (its first new seq, and the last seq settled so far) below ``out``. The table
+    ``current_balances`` holds the newest snapshot alone.
     """
 
     def __init__(self, accounts: DataFrame, out: str) -> None:
         self.accounts = accounts.select("account_id", "balance")
-        self.out = out.rstrip("/")
-
-    def _path(self, table: str, batch_id: int) -> str:
-        return f"{self.out}/{table}/batch_id={batch_id}"
+        self.current = f"{out.rstrip('/')}/current_balances"
+        self.outcomes = BatchTable(
+            out, "outcomes", "seq long, src long, dst long, amount long, accepted boolean"
+        )
+        self.quarantine = BatchTable(out, "quarantine", "seq long, reason string")
+        self.balances = BatchTable(out, "balances", "account_id long, balance long")
+        self.progress = BatchTable(out, "progress", "first_seq long, last_seq long")
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, int | None]:
-        if batch_id == 0:
-            return self.accounts, None
-        balances = spark.read.parquet(self._path("balances", batch_id - 1))
-        row = spark.read.parquet(self._path("progress", batch_id - 1)).collect()[0]
-        return balances, row["max_seq"]
+    def _snapshot_before(self, spark: SparkSession, batch_id: int, seq: int | None):
+        """The newest batch whose balances hold no transfer from ``seq`` on, and its last seq."""
+        # One row per micro-batch.
+        done = self.progress.before(spark, batch_id).orderBy(F.desc("batch_id")).collect()
+        for row in done:
+            if seq is None or row["last_seq"] is None or row["last_seq"] < seq:
+                return row["batch_id"], row["last_seq"]
+            seq = seq if row["first_seq"] is None else min(seq, row["first_seq"])
+        return None, None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        opening, settled_to = self._previous(spark, batch_id)
-        rows = ledger.distinct_transfers(batch.select("seq", "src", "dst", "amount"))
+        rows = ledger.distinct_transfers(batch.select("seq", *TRANSFER))
+        lowest = rows.agg(F.min("seq")).first()[0]
+        log = self.outcomes.before(spark, batch_id)
+        # Only logged rows from the lowest new seq on can be repeated here.
+        fresh = rows.join(log.where(F.col("seq") >= F.lit(lowest)), "seq", "left_anti").persist()
+        first, last = fresh.agg(F.min("seq"), F.max("seq")).first()
+        start, settled_to = self._snapshot_before(spark, batch_id, first)
+        opening = self.accounts if start is None else self.balances.at(spark, start)
         if settled_to is not None:
-            rows = rows.where(F.col("seq") > F.lit(settled_to))
-        rows = rows.persist()
-        try:
-            checked = ledger.validate(rows, self.accounts)
-            valid = checked.where(F.col("reason").isNull()).select("seq", "src", "dst", "amount")
-            legs, _ = ledger.settle_legs(valid, opening)
-            ledger.outcomes(checked, legs).write.mode("overwrite").parquet(
-                self._path("outcomes", batch_id)
-            )
-            checked.where(F.col("reason").isNotNull()).select("seq", "reason").write.mode(
-                "overwrite"
-            ).parquet(self._path("quarantine", batch_id))
-            ledger.account_totals(legs).select(
-                "account_id", F.col("closing_balance").alias("balance")
-            ).write.mode("overwrite").parquet(self._path("balances", batch_id))
-            top = rows.agg(F.max("seq").alias("m")).collect()[0]["m"]
-            max_seq = top if settled_to is None or (top is not None and top > settled_to) else settled_to
-            spark.createDataFrame([(max_seq,)], "max_seq long").coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(self._path("progress", batch_id))
-        finally:
-            rows.unpersist()
-
-
-def settled_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    """Every outcome written so far, over all micro-batches."""
-    return spark.read.parquet(f"{out.rstrip('/')}/outcomes").select(
-        "seq", "src", "dst", "amount", "accepted"
-    )
-
+            log = log.where(F.col("seq") > settled_to)
+        checked = ledger.validate(fresh.unionByName(newest(log, "seq", TRANSFER)), self.accounts)
+        valid = checked.where(F.col("reason").isNull()).select("seq", *TRANSFER)
+        legs, _ = ledger.settle_legs(valid, opening)
+        self.outcomes.write(ledger.outcomes(checked, legs), batch_id)
+        invalid = ledger.validate(fresh, self.accounts).where(F.col("reason").isNotNull())
+        self.quarantine.write(invalid, batch_id)
+        closing = F.col("closing_balance").alias("balance")
+        self.balances.write(ledger.account_totals(legs).select("account_id", closing), batch_id)
+        self.balances.at(spark, batch_id).write.mode("overwrite").parquet(self.current)
+        top = self.progress.before(spark, batch_id).agg(F.max("last_seq")).first()[0]
+        top = max((s for s in (top, last) if s is not None), default=None)
+        span = [F.lit(first).cast("long").alias("first_seq"), F.lit(top).cast("long").alias("last_seq")]
+        self.progress.write(spark.range(1).select(*span), batch_id)
+        fresh.unpersist()
 
-def latest_balances(spark: SparkSession, out: str) -> DataFrame:
-    """The balance table after the last settled micro-batch: ``account_id, balance``."""
-    snapshots = spark.read.parquet(f"{out.rstrip('/')}/balances")
-    last = snapshots.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
-    return snapshots.where(F.col("batch_id") == F.lit(last)).select("account_id", "balance")
+    def settled_outcomes(self, spark: SparkSession) -> DataFrame:
+        """The outcome of every transfer that has arrived."""
+        return newest(self.outcomes.read(spark), "seq", [*TRANSFER, "accepted"])

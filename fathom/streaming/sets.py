@@ -1,130 +1,69 @@
 """Set-call logs replayed as a stream, with membership carried between micro-batches.
 
-``(set_name, key)`` pairs are hashed into a fixed number of state groups (``BUCKETS``), so a
-hot set spreads over many groups and each call of the Python function replays a whole bucket
-with vectorised NumPy operations. A bucket's state holds, per pair, whether the key is a
-member and the highest ``seq`` already applied to it. Inside a micro-batch a key's calls are
-applied in ``seq`` order; a call whose ``seq`` is not above the applied one is a repeated
-delivery and is skipped, so no log-wide de-duplication state is needed. Calls are assumed to arrive in
-``seq`` order across micro-batches, as an append-only log delivers them.
+Calls may arrive in any order. A key whose new calls all follow its earlier ones is replayed from
+its carried state, one row per set and key. A key that gets a call from before that point is
+replayed from its logged calls, and every result that changes is written again; the newest row of
+a ``seq`` counts. So the tables end up the same however the log is cut into micro-batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# ``applied`` is false for a call at or below its pair's applied seq: a repeated delivery, or
-# a call that arrived after later calls of its pair (kept, with a null result, for audit).
-REPLAY_SCHEMA = "seq long, set_name string, key long, op string, result boolean, applied boolean"
-# State of one bucket: parallel arrays, one entry per (set_name, key) seen so far.
-STATE_SCHEMA = "names array<string>, keys array<long>, present array<boolean>, last_seq array<long>"
-# (set_name, key) pairs are hashed into this many state groups.
-BUCKETS = 1024
-_NEVER = np.iinfo(np.int64).min
+from fathom.operators import sets
+from fathom.streaming.common import BatchTable, newest
+
+KEYS = list(sets.KEYS)
 
 
-def _replay_bucket(
-    group: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Replay one micro-batch of calls for every (set_name, key) pair of one bucket.
+class BatchReplayer:
+    """``foreachBatch`` function replaying one micro-batch of raw set calls.
 
-    Calls are sorted by pair and ``seq``, so each pair's calls are contiguous; a forward fill
-    of the last add/remove mark, seeded at each pair's first call with the stored membership,
-    gives every call the membership it sees.
+    Each batch adds to the tables ``results`` (``replaced`` is the result that a row corrects),
+    ``quarantine``, ``states`` (per key: its latest add or remove, and its latest seq) and
+    ``counts`` (running outcomes per op) below ``out``.
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates("seq").sort_values(["set_name", "key", "seq"], kind="stable", ignore_index=True)
-    names = pdf["set_name"].to_numpy(dtype=object)
-    keys = pdf["key"].to_numpy(dtype=np.int64)
-    seqs = pdf["seq"].to_numpy(dtype=np.int64)
-    pairs = pd.MultiIndex.from_arrays([names, keys])
-    if state.exists:
-        old_names, old_keys, old_present, old_last = state.get
-        known = pd.MultiIndex.from_arrays(
-            [np.asarray(old_names, dtype=object), np.asarray(old_keys, dtype=np.int64)]
-        )
-        old_present = np.asarray(old_present, dtype=float)
-        old_last = np.asarray(old_last, dtype=np.int64)
-        pos = known.get_indexer(pairs)
-        start = np.where(pos >= 0, old_present[np.maximum(pos, 0)], 0.0)
-        applied = np.where(pos >= 0, old_last[np.maximum(pos, 0)], _NEVER)
-    else:
-        known = None
-        start = np.zeros(len(pdf))
-        applied = np.full(len(pdf), _NEVER)
-    # Calls at or below a pair's applied seq are repeated (or late) deliveries.
-    fresh = seqs > applied
-    all_ops = pdf["op"].to_numpy(dtype=object)
-    skipped = None
-    if not fresh.all():
-        stale = ~fresh
-        skipped = pd.DataFrame(
-            {
-                "seq": seqs[stale],
-                "set_name": names[stale],
-                "key": keys[stale],
-                "op": all_ops[stale],
-                "result": pd.array([None] * int(stale.sum()), dtype="boolean"),
-                "applied": np.zeros(int(stale.sum()), dtype=bool),
-            }
-        )
-    if not fresh.any():
-        yield skipped
-        return
-    names, keys, seqs, start = names[fresh], keys[fresh], seqs[fresh], start[fresh]
-    ops = all_ops[fresh]
-    n = len(ops)
-    first = np.ones(n, dtype=bool)
-    first[1:] = (names[1:] != names[:-1]) | (keys[1:] != keys[:-1])
-    last = np.ones(n, dtype=bool)
-    last[:-1] = first[1:]
-    # 1 after an add, 0 after a remove, unknown after a contains.
-    marks = np.where(ops == "add", 1.0, np.where(ops == "remove", 0.0, np.nan))
-    before = np.empty(n)
-    before[0] = np.nan
-    before[1:] = marks[:-1]
-    before[first] = start[first]
-    before = pd.Series(before).ffill().to_numpy()
-    was_present = before == 1.0
-    result = np.where(ops == "add", ~was_present, was_present)
-    after = np.where(np.isnan(marks), before, marks)
-    ends = pd.MultiIndex.from_arrays([names[last], keys[last]])
-    new_names, new_keys = names[last], keys[last]
-    new_present, new_last = after[last] == 1.0, seqs[last]
-    if known is not None:
-        untouched = ~known.isin(ends)
-        new_names = np.concatenate([known.get_level_values(0).to_numpy(dtype=object)[untouched], new_names])
-        new_keys = np.concatenate([known.get_level_values(1).to_numpy(dtype=np.int64)[untouched], new_keys])
-        new_present = np.concatenate([old_present[untouched] == 1.0, new_present])
-        new_last = np.concatenate([old_last[untouched], new_last])
-    state.update((new_names.tolist(), new_keys.tolist(), new_present.tolist(), new_last.tolist()))
-    out = pd.DataFrame(
-        {"seq": seqs, "set_name": names, "key": keys, "op": ops, "result": result, "applied": True}
-    )
-    yield out if skipped is None else pd.concat([out, skipped], ignore_index=True)
 
+    def __init__(self, out: str) -> None:
+        call = "seq long, set_name string, key long, op string"
+        self.results = BatchTable(out, "results", f"{call}, result boolean, replaced boolean")
+        self.quarantine = BatchTable(out, "quarantine", f"{call}, issued_at timestamp, reason string")
+        self.states = BatchTable(out, "states", "set_name string, key long, op string, seq long")
+        self.counts = BatchTable(out, "counts", "op string, n_true long, n_false long")
 
-def replay_stream(valid_calls: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Each valid call of a stream with the boolean it returns under serial replay."""
-    return (
-        valid_calls.select("seq", "set_name", "key", "op")
-        .withColumn("_bucket", F.pmod(F.xxhash64("set_name", "key"), F.lit(buckets)))
-        .groupBy("_bucket")
-        .applyInPandasWithState(
-            _replay_bucket, REPLAY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-    )
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid, invalid = sets.clean_calls(batch)
+        known = self.quarantine.before(spark, batch_id).select("seq")
+        self.quarantine.write(invalid.join(known, "seq", "left_anti"), batch_id)
 
+        calls = valid.select("seq", *KEYS, "op").persist()
+        states = self.states.at(spark, batch_id - 1)
+        first = calls.groupBy(*KEYS).agg(F.min("seq").alias("first_seq"))
+        touched = states.join(first, KEYS)
+        late = touched.where(F.col("first_seq") <= F.col("seq")).select(*KEYS)
+        carried = touched.where((F.col("first_seq") > F.col("seq")) & F.col("op").isNotNull())
+        logged = newest(
+            self.results.before(spark, batch_id).join(late, KEYS, "left_semi"),
+            "seq",
+            [*KEYS, "op", "result"],
+        ).withColumnRenamed("result", "replaced")
+        fresh = calls.join(logged.select("seq"), "seq", "left_anti")
+        known_calls = fresh.withColumn("replaced", F.lit(None).cast("boolean")).unionByName(logged)
+        history = known_calls.drop("replaced").unionByName(carried.select("seq", *KEYS, "op"))
+        # The join leaves out the carried rows, which only stand for earlier calls.
+        results = sets.replay(history).join(known_calls.select("seq", "replaced"), "seq")
+        self.results.write(results.where(~F.col("result").eqNullSafe(F.col("replaced"))), batch_id)
 
-def running_outcome_counts(results: DataFrame) -> DataFrame:
-    """Running per-op counts of true and false results of a replayed stream."""
-    return results.where(F.col("applied")).groupBy("op").agg(
-        F.count_if(F.col("result")).alias("n_true"),
-        F.count_if(~F.col("result")).alias("n_false"),
-    )
+        untouched = states.join(first, KEYS, "left_anti")
+        self.states.write(untouched.unionByName(sets.latest_states(history)), batch_id)
+        change = self.results.at(spark, batch_id).groupBy("op").agg(
+            (F.count_if("result") - F.count_if("replaced")).alias("n_true"),
+            (F.count_if(~F.col("result")) - F.count_if(~F.col("replaced"))).alias("n_false"),
+        )
+        running = self.counts.at(spark, batch_id - 1).unionByName(change).groupBy("op")
+        self.counts.write(
+            running.agg(F.sum("n_true").alias("n_true"), F.sum("n_false").alias("n_false")), batch_id
+        )
+        calls.unpersist()

@@ -1,9 +1,8 @@
 """Streaming jobs equal their batch forms, whatever the micro-batches and restarts.
 
-Each test splits a log table into several Parquet files in ``seq`` order (plus a file of
-repeated deliveries), and lets them arrive one at a time: after each arrival the job resumes
-from its checkpoint. The file source orders new files by modification time, so files are
-only added once the earlier ones are processed, as an append-only log delivers them.
+Each test splits a log table into several Parquet files, in ``seq`` order, in reverse or
+interleaved, and adds a file of repeated deliveries. The files arrive in two lots: the job stops
+after the first and resumes from its checkpoint for the second.
 """
 
 from __future__ import annotations
@@ -12,17 +11,18 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
+from fathom.operators import sets as set_ops
 from fathom.plans import files as file_jobs
 from fathom.plans import ledger as ledger_jobs
 from fathom.plans import ordering as ordering_jobs
 from fathom.plans import sets as set_jobs
 from fathom.plans import streams
-from fathom.streaming import ledger as ledger_stream
 
 
-def _split(src_dir, name, order, dst_dir, parts):
-    """Cut table ``name`` into ``parts`` pieces in ``order`` ranges, plus a piece of repeats.
+def _split(src_dir, name, order, dst_dir, parts, arrival="sorted"):
+    """Cut table ``name`` into ``parts`` pieces, plus a piece of repeats.
 
     Returns a function that writes pieces ``lo`` to ``hi`` as new files of the streamed folder.
     """
@@ -30,7 +30,13 @@ def _split(src_dir, name, order, dst_dir, parts):
     folder = f"{dst_dir}/{name}.parquet"
     os.makedirs(folder)
     n = table.num_rows
-    pieces = [table.slice(k * n // parts, (k + 1) * n // parts - k * n // parts) for k in range(parts)]
+    if arrival == "interleaved":
+        pieces = [table.take(list(range(k, n, parts))) for k in range(parts)]
+    else:
+        cuts = [k * n // parts for k in range(parts + 1)]
+        pieces = [table.slice(a, b - a) for a, b in zip(cuts, cuts[1:])]
+    if arrival == "reversed":
+        pieces.reverse()
     pieces.append(table.take(list(range(3, n, 7))))
 
     def arrive(lo, hi):
@@ -44,38 +50,42 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_set_replay_stream_equals_batch(spark, small_dir, scratch):
+@pytest.mark.parametrize("arrival", ["sorted", "reversed", "interleaved"])
+def test_set_streams_equal_batch(spark, small_dir, scratch, arrival):
     data = f"{scratch}/data"
-    arrive = _split(small_dir, "set_ops", "seq", data, 4)
-    out = f"{scratch}/out"
-    for k in range(5):
-        arrive(k, k + 1)
-        got = streams.stream_set_replay(spark, data, out_dir=out, max_files=1)
-    want = set_jobs.set_replay(spark, small_dir)
-    assert _rows(got) == _rows(want)
-    # The last file only repeats earlier calls: each valid one is kept as not applied.
-    skipped = spark.read.parquet(f"{out}/results").where("not applied")
-    assert skipped.count() > 0
-    assert skipped.join(want.select("seq"), "seq", "left_anti").count() == 0
-    counts = streams.stream_set_outcome_counts(spark, data, out_dir=f"{scratch}/counts", max_files=2)
-    assert _rows(counts) == _rows(set_jobs.set_outcome_counts(spark, small_dir))
-    late = streams.stream_late_set_ops(spark, data, out_dir=f"{scratch}/late", max_files=1)
-    assert _rows(late) == _rows(ordering_jobs.late_set_ops(spark, small_dir))
+    arrive = _split(small_dir, "set_ops", "seq", data, 3, arrival)
+    jobs = [
+        (streams.stream_set_replay, set_jobs.set_replay),
+        (streams.stream_set_outcome_counts, set_jobs.set_outcome_counts),
+        (streams.stream_late_set_ops, ordering_jobs.late_set_ops),
+    ]
+    arrive(0, 2)
+    for k, (stream, _) in enumerate(jobs):
+        stream(spark, data, out_dir=f"{scratch}/{k}", max_files=1)
+    arrive(2, 4)
+    for k, (stream, batch) in enumerate(jobs):
+        got = stream(spark, data, out_dir=f"{scratch}/{k}", max_files=1)
+        assert _rows(got) == _rows(batch(spark, small_dir))
+    invalid = set_ops.clean_calls(spark.read.parquet(f"{small_dir}/set_ops.parquet"))[1]
+    assert spark.read.parquet(f"{scratch}/0/quarantine").count() == invalid.count()
 
 
-def test_transfer_stream_equals_batch(spark, small_dir, scratch):
-    data = f"{scratch}/data"
-    arrive = _split(small_dir, "transfers", "seq", data, 3)
+@pytest.mark.parametrize("arrival", ["sorted", "reversed", "interleaved"])
+def test_transfer_stream_equals_batch(spark, small_dir, scratch, arrival):
+    data, out = f"{scratch}/data", f"{scratch}/out"
+    arrive = _split(small_dir, "transfers", "seq", data, 2, arrival)
     shutil.copy(f"{small_dir}/accounts.parquet", f"{data}/accounts.parquet")
-    out = f"{scratch}/out"
-    for k in range(4):
-        arrive(k, k + 1)
-        got = streams.stream_settle_transfers(spark, data, out_dir=out, max_files=1)
+    arrive(0, 1)
+    streams.stream_settle_transfers(spark, data, out_dir=out, max_files=1)
+    arrive(1, 3)
+    got = streams.stream_settle_transfers(spark, data, out_dir=out, max_files=1)
     want = ledger_jobs.settle_transfers(spark, small_dir, out_dir=f"{scratch}/batch")
     assert _rows(got) == _rows(want)
-    balances = {r["account_id"]: r["balance"] for r in ledger_stream.latest_balances(spark, out).collect()}
-    closing = {r["account_id"]: r["closing_balance"] for r in ledger_jobs.closing_balances(spark, small_dir).collect()}
-    assert balances == closing
+    current = spark.read.parquet(f"{out}/current_balances")
+    closing = spark.read.parquet(f"{scratch}/batch/balances").select("account_id", "closing_balance")
+    assert _rows(current) == _rows(closing)
+    invalid = spark.read.parquet(f"{scratch}/batch/quarantine")
+    assert _rows(spark.read.parquet(f"{out}/quarantine").drop("batch_id")) == _rows(invalid)
 
 
 def test_request_stream_equals_batch(spark, small_dir, scratch):
