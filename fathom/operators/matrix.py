@@ -1,25 +1,23 @@
 """Matrices stored as cells ``(matrix_id, i, j, v)`` with declared shapes.
 
-A matrix holds its distinct cells inside its declared shape; missing cells are 0. Products
-are computed in cell form as an equi-join on the shared index followed by a two-phase sum,
-which suits sparse and dense operands alike and never moves a whole matrix into one task.
-Row form (one dense array per row) is used where a result row must be complete; the
-broadcast product builds it directly when the right operand is proven small.
+A matrix holds its distinct cells inside its declared shape; missing cells are 0. Products are
+computed block by block: a task adds up one block of the result, reading the blocks of both
+operands in the order of the shared index, so it never holds more than three blocks. Only stored
+cells are multiplied, so a missing cell adds nothing, even against an infinite one.
+Row form (one dense array per row) is used where a result row must be complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fathom.session import broadcast_if_small
-
-# Largest right operand, in declared cells, whose columns are broadcast to every task.
-BROADCAST_CELLS_MAX = 4_000_000
+# Rows and columns of a block. A task of a product holds three blocks of doubles, 6 MB.
+BLOCK = 512
 
 
 def _inside(i: Column, j: Column, rows: Column, cols: Column) -> Column:
@@ -28,7 +26,7 @@ def _inside(i: Column, j: Column, rows: Column, cols: Column) -> Column:
 
 def clean_cells(cells: DataFrame, shapes: DataFrame) -> DataFrame:
     """Distinct cells of declared matrices that lie inside the declared shape."""
-    dims = broadcast_if_small(shapes.select("matrix_id", "n_rows", "n_cols"))
+    dims = shapes.select("matrix_id", "n_rows", "n_cols")
     return (
         cells.join(dims, "matrix_id")
         .where(_inside(F.col("i"), F.col("j"), F.col("n_rows"), F.col("n_cols")))
@@ -42,7 +40,7 @@ def validation(cells: DataFrame, shapes: DataFrame) -> DataFrame:
     per_cell = cells.groupBy("matrix_id", "i", "j").agg(
         F.count("*").alias("copies"), F.first("v").alias("v")
     )
-    dims = broadcast_if_small(shapes.select("matrix_id", "n_rows", "n_cols"))
+    dims = shapes.select("matrix_id", "n_rows", "n_cols")
     marked = per_cell.join(dims, "matrix_id", "left").withColumn(
         "inside",
         F.coalesce(_inside(F.col("i"), F.col("j"), F.col("n_rows"), F.col("n_cols")), F.lit(False)),
@@ -85,169 +83,108 @@ def multiply_pairs(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return p.where(ok), p.where(~ok)
 
 
-def product_cells(cells: DataFrame, pair_table: DataFrame) -> DataFrame:
-    """Cell-form products ``C = A B`` for every pair; zero results are left out."""
-    keys = pair_table.select("left_id", "right_id")
-    keys = broadcast_if_small(keys)
-    a = cells.join(keys.withColumnRenamed("left_id", "matrix_id"), "matrix_id").select(
-        F.col("matrix_id").alias("left_id"), "right_id", "i", F.col("j").alias("k"), F.col("v").alias("a")
-    )
-    b = cells.join(keys.withColumnRenamed("right_id", "matrix_id"), "matrix_id").select(
-        "left_id", F.col("matrix_id").alias("right_id"), F.col("i").alias("k"), "j", F.col("v").alias("b")
-    )
-    return (
-        a.join(b, ["left_id", "right_id", "k"])
-        .groupBy("left_id", "right_id", "i", "j")
-        .agg(F.sum(F.col("a") * F.col("b")).alias("v"))
-        .where(F.col("v") != 0)
-    )
-
-
-def _operand_cells(cells: DataFrame, pair_table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cells of every pair's left operand as ``(left_id, right_id, i, k, a)`` and right as ``(.., k, j, b)``."""
-    keys = broadcast_if_small(pair_table.select("left_id", "right_id"))
-    a = cells.join(keys.withColumnRenamed("left_id", "matrix_id"), "matrix_id").select(
-        F.col("matrix_id").alias("left_id"), "right_id", "i", F.col("j").alias("k"), F.col("v").alias("a")
-    )
-    b = cells.join(keys.withColumnRenamed("right_id", "matrix_id"), "matrix_id").select(
-        "left_id", F.col("matrix_id").alias("right_id"), F.col("i").alias("k"), "j", F.col("v").alias("b")
-    )
-    return a, b
+def _spread(cells: DataFrame, keys: Sequence[str], own: str, other: str, side: int, block: int) -> DataFrame:
+    """One operand in blocks, each sent to every block of the result that needs it.
 
-
-def _tiles(df: DataFrame, row: str, col: str, val: str, tile: int, names: tuple[str, str]) -> DataFrame:
-    """Group cells into ``tile`` x ``tile`` blocks: block ids plus aligned offset and value arrays."""
-    t = F.lit(tile)
-    entries = F.collect_list(
-        F.struct(((F.col(row) % t) * t + F.col(col) % t).alias("o"), F.col(val).alias("x"))
+    ``cells`` is ``(*keys, o, k, v, across)``: ``k`` is the shared index, ``o`` the one that the
+    result keeps, and ``across`` the length of the result's other side.
+    """
+    size = F.lit(block)
+    blocks = cells.groupBy(
+        *keys, "across", F.floor(F.col("o") / size).alias(own), F.floor(F.col("k") / size).alias("bk")
+    ).agg(
+        F.collect_list((F.col("o") % size).cast("int")).alias("o"),
+        F.collect_list((F.col("k") % size).cast("int")).alias("k"),
+        F.collect_list("v").alias("v"),
     )
-    return (
-        df.groupBy(
-            "left_id",
-            "right_id",
-            F.floor(F.col(row) / t).cast("bigint").alias(names[0]),
-            F.floor(F.col(col) / t).cast("bigint").alias(names[1]),
-        )
-        .agg(entries.alias("_e"))
-        .select(
-            "left_id",
-            "right_id",
-            *names,
-            F.transform("_e", lambda e: e["o"]).alias(f"{val}_off"),
-            F.transform("_e", lambda e: e["x"]).alias(f"{val}_val"),
-        )
+    last = F.floor((F.col("across") - 1) / size)
+    return blocks.select(
+        *keys, own, F.explode(F.sequence(F.lit(0).cast("long"), last)).alias(other),
+        "bk", F.lit(side).alias("side"), "o", "k", "v",
     )
 
 
-def _tile_products(tile: int):
-    """Multiply joined tile pairs with NumPy and emit the partial product's non-zero cells."""
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                a = np.zeros(tile * tile)
-                a[np.asarray(r.a_off, dtype=np.int64)] = np.asarray(r.a_val, dtype=np.float64)
-                b = np.zeros(tile * tile)
-                b[np.asarray(r.b_off, dtype=np.int64)] = np.asarray(r.b_val, dtype=np.float64)
-                c = a.reshape(tile, tile) @ b.reshape(tile, tile)
-                li, lj = np.nonzero(c)
-                if len(li):
-                    out.append(
-                        pd.DataFrame(
-                            {
-                                "left_id": r.left_id,
-                                "right_id": r.right_id,
-                                "i": r.bi * tile + li,
-                                "j": r.bj * tile + lj,
-                                "v": c[li, lj],
-                            }
-                        )
-                    )
-            if out:
-                yield pd.concat(out, ignore_index=True)
+def _add_product(total: np.ndarray, left: tuple, right: tuple) -> None:
+    """Add the product of two blocks, given as offsets and values of their stored cells."""
+    (i, ik, x), (j, jk, y) = left, right
+    # Infinities and NaN would spread to missing cells in a plain product of arrays.
+    odd = np.zeros(len(total), bool)
+    odd[ik[~np.isfinite(x)]] = True
+    odd[jk[~np.isfinite(y)]] = True
+    rows, row = np.unique(i, return_inverse=True)
+    cols, col = np.unique(j, return_inverse=True)
+    a, b = np.zeros((len(rows), len(total))), np.zeros((len(total), len(cols)))
+    a[row, ik] = np.where(odd[ik], 0, x)
+    b[jk, col] = np.where(odd[jk], 0, y)
+    total[np.ix_(rows, cols)] += a @ b
+    for k in np.flatnonzero(odd):
+        mine, theirs = ik == k, jk == k
+        total[np.ix_(i[mine], j[theirs])] += np.outer(x[mine], y[theirs])
+
+
+def _add_up(keys: Sequence[str], block: int) -> Callable:
+    """Add up result blocks from operand blocks sorted by result block, shared index and side."""
+
+    def cells(place: tuple, total: np.ndarray) -> pa.RecordBatch:
+        i, j = np.nonzero(total)
+        out = {k: pa.array([v] * len(i), pa.string()) for k, v in zip(keys, place)}
+        out |= {"i": pa.array(i + place[-2] * block), "j": pa.array(j + place[-1] * block)}
+        return pa.RecordBatch.from_pydict(out | {"v": pa.array(total[i, j])})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, total, left, left_k = None, None, None, None
+        for batch in batches:
+            *places, ks, sides = (c.to_pylist() for c in batch.columns[:-3])
+            for row, (*now, k, side) in enumerate(zip(*places, ks, sides, strict=True)):
+                if now != place:
+                    if place is not None:
+                        yield cells(place, total)
+                    place, total, left_k = now, np.zeros((block, block)), None
+                operand = tuple(c[row].values.to_numpy() for c in batch.columns[-3:])
+                if side == 0:
+                    left, left_k = operand, k
+                elif left_k == k:
+                    with np.errstate(invalid="ignore", over="ignore"):
+                        _add_product(total, left, operand)
+        if place is not None:
+            yield cells(place, total)
 
     return run
 
 
-def product_cells_tiled(cells: DataFrame, pair_table: DataFrame, tile: int = 256) -> DataFrame:
-    """Cell-form products for dense operands, multiplied as ``tile`` x ``tile`` blocks.
-
-    A block of A meets every block of B in its block column, so the join moves
-    ``nnz(A) * P / tile + nnz(B) * M / tile`` values instead of one row per scalar product;
-    each pair of blocks is one NumPy product, and partial products are summed per cell.
-    """
-    a, b = _operand_cells(cells, pair_table)
-    a_tiles = _tiles(a, "i", "k", "a", tile, ("bi", "bk"))
-    b_tiles = _tiles(b, "k", "j", "b", tile, ("bk", "bj"))
-    joined = a_tiles.join(b_tiles, ["left_id", "right_id", "bk"])
-    partial = joined.mapInPandas(
-        _tile_products(tile), "left_id string, right_id string, i long, j long, v double"
+def _multiply(left: DataFrame, right: DataFrame, keys: Sequence[str], block: int) -> DataFrame:
+    """Non-zero cells ``(*keys, i, j, v)`` of the products of operands in the form of ``_spread``."""
+    place = [*keys, "bi", "bj"]
+    blocks = _spread(left.where("v IS NOT NULL"), keys, "bi", "bj", 0, block).unionByName(
+        _spread(right.where("v IS NOT NULL"), keys, "bj", "bi", 1, block)
+    )
+    schema = ", ".join(f"{k} string" for k in keys) + ", i long, j long, v double"
+    return (
+        blocks.select(*place, "bk", "side", "o", "k", "v")
+        .repartition(*place)
+        .sortWithinPartitions(*place, "bk", "side")
+        .mapInArrow(_add_up(keys, block), schema)
     )
-    return partial.groupBy("left_id", "right_id", "i", "j").agg(F.sum("v").alias("v")).where(F.col("v") != 0)
-
 
-# Pairs whose operands both fill at least this share of their declared cells use blocks.
-DENSE_SHARE = 0.1
 
+def product_cells(cells: DataFrame, pair_table: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Cell-form products ``C = A B`` for every pair; zero results are left out."""
+    keys = ["left_id", "right_id"]
+    left = cells.withColumnRenamed("matrix_id", "left_id").join(pair_table, "left_id")
+    right = cells.withColumnRenamed("matrix_id", "right_id").join(pair_table, "right_id")
+    return _multiply(
+        left.select(*keys, F.col("i").alias("o"), F.col("j").alias("k"), "v", F.col("r_cols").alias("across")),
+        right.select(*keys, F.col("j").alias("o"), F.col("i").alias("k"), "v", F.col("l_rows").alias("across")),
+        keys,
+        block,
+    )
 
-def block_size(largest_dim: int) -> int:
-    """Block side for a dense product: about a sixteenth of the largest dimension, 32 to 1024.
 
-    Small blocks waste nothing on padding; large ones keep the number of block pairs, and so
-    the per-pair overhead, down on big matrices.
-    """
-    side = 32
-    while side < 1024 and side * 16 < largest_dim:
-        side *= 2
-    return side
-
-
-def product_cells_auto(cells: DataFrame, pair_table: DataFrame, tile: int | None = None) -> DataFrame:
-    """Cell-form products, choosing per pair between the cell join (sparse) and blocks (dense)."""
-    counts = cells.groupBy("matrix_id").agg(F.count("*").alias("_nnz"))
-    left = counts.select(F.col("matrix_id").alias("left_id"), F.col("_nnz").alias("_la"))
-    right = counts.select(F.col("matrix_id").alias("right_id"), F.col("_nnz").alias("_rb"))
-    rated = pair_table.join(left, "left_id", "left").join(right, "right_id", "left").withColumn(
-        "_dense",
-        (F.coalesce("_la", F.lit(0)) >= F.lit(DENSE_SHARE) * F.col("l_rows") * F.col("l_cols"))
-        & (F.coalesce("_rb", F.lit(0)) >= F.lit(DENSE_SHARE) * F.col("r_rows") * F.col("r_cols")),
-    )
-    # One row per declared product: metadata, as small as the shape table.
-    plan = rated.select("left_id", "right_id", "_dense", F.greatest("l_rows", "l_cols", "r_cols").alias("_m")).collect()
-    dense_ids = [(r["left_id"], r["right_id"]) for r in plan if r["_dense"]]
-    sparse_ids = [(r["left_id"], r["right_id"]) for r in plan if not r["_dense"]]
-
-    def chosen(ids):
-        wanted = F.lit(False)
-        for a, b in ids:
-            wanted = wanted | ((F.col("left_id") == F.lit(a)) & (F.col("right_id") == F.lit(b)))
-        return pair_table.where(wanted)
-
-    parts = []
-    if sparse_ids:
-        parts.append(product_cells(cells, chosen(sparse_ids)))
-    if dense_ids:
-        side = tile or block_size(max(int(r["_m"]) for r in plan if r["_dense"]))
-        parts.append(product_cells_tiled(cells, chosen(dense_ids), side))
-    if not parts:
-        return product_cells(cells, pair_table)
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
-
-
-def gram_cells(cells: DataFrame) -> DataFrame:
+def gram_cells(cells: DataFrame, shapes: DataFrame, block: int = BLOCK) -> DataFrame:
     """Cell-form ``G = transpose(A) A`` per matrix; zero results are left out."""
-    left = cells.select("matrix_id", F.col("i").alias("k"), F.col("j").alias("i"), F.col("v").alias("a"))
-    right = cells.select("matrix_id", F.col("i").alias("k"), "j", F.col("v").alias("b"))
-    return (
-        left.join(right, ["matrix_id", "k"])
-        .groupBy("matrix_id", "i", "j")
-        .agg(F.sum(F.col("a") * F.col("b")).alias("v"))
-        .where(F.col("v") != 0)
-    )
+    sized = cells.join(shapes.select("matrix_id", F.col("n_cols").alias("across")), "matrix_id")
+    operand = sized.select("matrix_id", F.col("j").alias("o"), F.col("i").alias("k"), "v", "across")
+    return _multiply(operand, operand, ["matrix_id"], block)
 
 
 def dense_rows(cells: DataFrame, dims: DataFrame, keys: Sequence[str] = ("matrix_id",)) -> DataFrame:
@@ -257,22 +194,23 @@ def dense_rows(cells: DataFrame, dims: DataFrame, keys: Sequence[str] = ("matrix
     all-zero rows become zeros.
     """
     keys = list(keys)
-    entries = cells.groupBy(*keys, "i").agg(
-        F.map_from_entries(F.collect_list(F.struct("j", "v"))).alias("m")
-    )
+    entries = cells.groupBy(*keys, "i").agg(F.sort_array(F.collect_list(F.struct("j", "v"))).alias("m"))
     every_row = dims.select(
         *keys, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_rows") - 1)).alias("i"), "n_cols"
     ).where(F.col("n_rows") > 0)
     full = every_row.join(entries, [*keys, "i"], "left")
-    values = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.col("n_cols") - 1),
-        lambda j: F.coalesce(F.try_element_at(F.col("m"), j), F.lit(0.0)),
-    )
-    return full.select(
-        *keys,
-        "i",
-        F.when(F.col("n_cols") > 0, values).otherwise(F.array().cast("array<double>")).alias("values"),
-    )
+
+    def zeros_between(before: Column, after: Column) -> Column:
+        before = F.coalesce(before, F.lit(-1))
+        return F.array_repeat(F.lit(0.0), (after - before - 1).cast("int"))
+
+    def with_gap(cell: Column, at: Column) -> Column:
+        gap = zeros_between(F.get("m", at - 1)["j"], cell["j"])
+        return F.concat(gap, F.array(F.coalesce(cell["v"], F.lit(0.0))))
+
+    stored = F.coalesce(F.flatten(F.transform("m", with_gap)), F.array().cast("array<double>"))
+    rest = zeros_between(F.get("m", F.size("m") - 1)["j"], F.col("n_cols"))
+    return full.select(*keys, "i", F.concat(stored, rest).alias("values"))
 
 
 def flat(rows: DataFrame, dims: DataFrame) -> DataFrame:
@@ -308,40 +246,12 @@ def flat_to_cells(flat_rows: DataFrame, keep_zeros: bool = False) -> DataFrame:
     return cells if keep_zeros else cells.where(F.col("v") != 0)
 
 
-def product_rows(cells: DataFrame, pair_table: DataFrame) -> DataFrame:
-    """Row-form products: every row of every ``A B`` as a full array of ``B.n_cols`` values.
-
-    When every right operand is small (by declared shape), its columns are gathered into one
-    array per pair and broadcast, and each row of A is multiplied by them in k order. Beyond
-    that bound the cell-form product is computed and laid out in rows instead.
-    """
-    small = pair_table.where(F.col("r_rows") * F.col("r_cols") > BROADCAST_CELLS_MAX).limit(1).count() == 0
-    out_dims = pair_table.select(
+def product_rows(cells: DataFrame, pair_table: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Row-form products: every row of every ``A B`` as a full array of ``B.n_cols`` values."""
+    dims = pair_table.select(
         "left_id", "right_id", F.col("l_rows").alias("n_rows"), F.col("r_cols").alias("n_cols")
     )
-    if not small:
-        return dense_rows(product_cells(cells, pair_table), out_dims, ("left_id", "right_id"))
-    right_ids = pair_table.select(F.col("right_id").alias("matrix_id"), F.col("r_rows"), F.col("r_cols")).distinct()
-    transposed = cells.join(right_ids.select("matrix_id"), "matrix_id").select(
-        "matrix_id", F.col("j").alias("i"), F.col("i").alias("j"), "v"
-    )
-    columns = dense_rows(
-        transposed,
-        right_ids.select("matrix_id", F.col("r_cols").alias("n_rows"), F.col("r_rows").alias("n_cols")),
-    )
-    per_right = columns.groupBy("matrix_id").agg(F.sort_array(F.collect_list(F.struct("i", "values"))).alias("cols"))
-    per_right = F.broadcast(per_right.withColumnRenamed("matrix_id", "right_id"))
-    left_ids = pair_table.select(F.col("left_id").alias("matrix_id"), F.col("l_rows").alias("n_rows"), F.col("l_cols").alias("n_cols")).distinct()
-    a_rows = dense_rows(cells.join(left_ids.select("matrix_id"), "matrix_id"), left_ids)
-    a_rows = a_rows.withColumnRenamed("matrix_id", "left_id").join(pair_table.select("left_id", "right_id"), "left_id")
-
-    def dot(col: Column) -> Column:
-        products = F.zip_with(F.col("values"), col["values"], lambda x, y: x * y)
-        return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
-
-    return a_rows.join(per_right, "right_id").select(
-        "left_id", "right_id", "i", F.transform("cols", dot).alias("values")
-    )
+    return dense_rows(product_cells(cells, pair_table, block), dims, ("left_id", "right_id"))
 
 
 def apply_updates(cells: DataFrame, pair_table: DataFrame, mode: str) -> DataFrame:
@@ -350,7 +260,7 @@ def apply_updates(cells: DataFrame, pair_table: DataFrame, mode: str) -> DataFra
     ``mode`` is ``set`` (a stored cell of U replaces T's value, a stored 0 included) or
     ``increment`` (T + U). Cells of U outside T's shape are ignored; zero results are left out.
     """
-    keys = broadcast_if_small(pair_table.select("update_id", "target_id", "r_rows", "r_cols"))
+    keys = pair_table.select("update_id", "target_id", "r_rows", "r_cols")
     t = cells.join(keys.withColumnRenamed("target_id", "matrix_id"), "matrix_id").select(
         F.col("matrix_id").alias("target_id"), "update_id", "i", "j", F.col("v").alias("t")
     )

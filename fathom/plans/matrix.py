@@ -30,7 +30,7 @@ def matmul(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Da
     cells, shapes = _clean(spark, data_dir)
     ok, mismatched = matrix.multiply_pairs(shapes)
     mismatched.write.mode("overwrite").parquet(f"{out}/mismatched")
-    matrix.product_cells_auto(cells, ok).write.mode("overwrite").parquet(f"{out}/products")
+    matrix.product_cells(cells, ok).write.mode("overwrite").parquet(f"{out}/products")
     return spark.read.parquet(f"{out}/products")
 
 
@@ -68,8 +68,8 @@ def matrix_increment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gram_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells, _ = _clean(spark, data_dir)
-    return matrix.gram_cells(cells)
+    cells, shapes = _clean(spark, data_dir)
+    return matrix.gram_cells(cells, shapes)
 
 
 _CLEAN = """

@@ -58,7 +58,7 @@ def test_products_match_numpy(spark, m, n, p, density):
     rows = {r["i"]: r["values"] for r in matrix.product_rows(cells, ok).where("left_id = 'a'").collect()}
     assert sorted(rows) == list(range(m))
     assert (np.array([rows[i] for i in range(m)]) == want).all()
-    gram = _dense(matrix.gram_cells(cells.where("matrix_id = 'a'")).collect(), None, (n, n))
+    gram = _dense(matrix.gram_cells(cells.where("matrix_id = 'a'"), shapes).collect(), None, (n, n))
     assert (gram == a.T @ a).all()
 
 
@@ -92,18 +92,37 @@ def test_validation_counts(spark):
     assert got == {"a": (True, 3, 1, 2, 1), "z": (False, 1, 0, 1, 0), "e": (True, 0, 0, 0, 0)}
 
 
-@pytest.mark.parametrize("tile", [3, 4, 64])
-def test_tiled_products_match_numpy(spark, tile):
-    rng = np.random.default_rng(tile)
+@pytest.mark.parametrize("block", [3, 4, 64])
+def test_products_do_not_depend_on_the_block_size(spark, block):
+    rng = np.random.default_rng(block)
     a = rng.integers(0, 100, (10, 7)) * (rng.random((10, 7)) < 0.7)
     b = rng.integers(0, 100, (7, 5))
     cells = _cells(spark, {"a": a, "b": b})
     shapes = _shapes(spark, [("a", 10, 7, "b", "multiply"), ("b", 7, 5, None, None), ("b2", 7, 5, "b", "multiply")])
     ok, _ = matrix.multiply_pairs(shapes)
-    got = _dense(matrix.product_cells_tiled(cells, ok.where("left_id = 'a'"), tile).collect(), None, (10, 5))
+    got = _dense(matrix.product_cells(cells, ok, block).collect(), None, (10, 5))
     assert (got == a @ b).all()
-    auto = matrix.product_cells_auto(cells, ok).where("left_id = 'a'").collect()
-    assert (_dense(auto, None, (10, 5)) == a @ b).all()
+    gram = matrix.gram_cells(cells.where("matrix_id = 'a'"), shapes, block).collect()
+    assert (_dense(gram, None, (7, 7)) == a.T @ a).all()
+
+
+@pytest.mark.parametrize("block", [2, 3, 512])
+def test_infinite_and_nan_cells_meet_stored_cells_only(spark, block):
+    inf, nan = float("inf"), float("nan")
+    a = [(0, 0, inf), (0, 1, 2.0), (1, 1, 3.0), (2, 4, nan), (3, 2, 0.0), (3, 3, 1.0)]
+    b = [(0, 0, 1.0), (1, 0, 1.0), (1, 3, 5.0), (2, 1, inf), (3, 2, -inf), (4, 4, 2.0)]
+    want: dict = {}
+    for i, k, x in a:
+        for k2, j, y in b:
+            if k == k2:
+                want[i, j] = want.get((i, j), 0.0) + x * y
+    cells = spark.createDataFrame([("a", *c) for c in a] + [("b", *c) for c in b], CELLS)
+    shapes = _shapes(spark, [("a", 4, 5, "b", "multiply"), ("b", 5, 5, None, None)])
+    ok, _ = matrix.multiply_pairs(shapes)
+    got = {(r["i"], r["j"]): r["v"] for r in matrix.product_cells(cells, ok, block).collect()}
+    assert {k: repr(v) for k, v in got.items()} == {k: repr(v) for k, v in want.items()}
+    row = matrix.product_rows(cells, ok, block).where("i = 1").first()
+    assert row["values"] == [3.0, 0.0, 0.0, 15.0, 0.0]
 
 
 def test_layout_round_trips(spark):
