@@ -13,53 +13,42 @@ right, that transfer's flag is right after the next round, so the first wrong fl
 forward every round; when no flag changes, the flags equal serial execution. There is no
 round limit: the loop always ends, and ends early on realistic logs.
 
-A round is one shuffle of the "legs" table by account, a sort by ``seq`` inside each
-partition, and a streaming fold over Arrow batches (``mapInPandas``). The fold emits every
-debit's decision together with the matching credit leg for the receiving account, so the next
-round needs no join. A hot account is folded in one task, but in bounded memory.
+A transfer has a leg for the account that pays and one for the account that receives. Legs are
+written once. A round folds them per account in ``seq`` order, as a stream of Arrow batches, and
+writes only the decisions that it changed; the next round folds only accounts that those credit.
+An account with many legs is cut into chunks by ``seq``, folded side by side, and every chunk's
+start balance is carried over from the chunk before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fathom.session import ScratchTables, broadcast_if_small, cut_lineage
+from fathom.session import ScratchTables, work_dir
 
-# Kinds of ledger row. OPENING and ENTRY set the balance a chunk of an account starts from
-# (the opening balance, or the balance carried in from the account's previous chunk); SUMMARY
-# rows describe a folded chunk.
-OPENING, CREDIT, DEBIT, SELF, ENTRY, SUMMARY = 0, 1, 2, 3, 4, 5
-# Opening and entry rows sort before every transfer of their chunk.
+# Kinds of ledger row. KNOWN rows tell what an earlier round decided about a transfer.
+OPENING, CREDIT, DEBIT, SELF, KNOWN = 0, 1, 2, 3, 4
+# Opening rows sort before every transfer of their chunk.
 OPENING_SEQ = -(1 << 63)
-# Accounts with more legs than this are folded in chunks of about CHUNK_LEGS legs.
-HOT_LEGS = 1 << 20
+# An account's legs are cut into chunks of about this many.
 CHUNK_LEGS = 1 << 18
-# Tables of dirty chunks up to this many rows are broadcast to the round's filters.
-DIRTY_BROADCAST_MAX = 2_000_000
-
-LEG_SCHEMA = T.StructType(
-    [
-        T.StructField("account", T.LongType()),
-        T.StructField("chunk", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("kind", T.IntegerType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("other", T.LongType()),
-        T.StructField("other_chunk", T.LongType()),
-        T.StructField("flag", T.BooleanType()),
-        T.StructField("changed", T.BooleanType()),
-        T.StructField("balance_after", T.LongType()),
-        T.StructField("need", T.LongType()),
-        T.StructField("net", T.LongType()),
-    ]
+
+# ``at`` orders rows of one seq: what rounds decided, in their order, and then the leg itself.
+LEG_AT = (1 << 31) - 1
+LEGS = (
+    "account long, chunk long, seq long, at int, kind int, amount long, other long, "
+    "other_chunk long, accepted boolean"
+)
+# A decision that a round changed or, with a null ``seq``, the state of a chunk after the round.
+CHANGES = (
+    "account long, chunk long, seq long, other long, other_chunk long, accepted boolean, "
+    "start long, close long, need long, net long"
 )
-LEG_COLUMNS = [f.name for f in LEG_SCHEMA.fields]
+SETTLED = "account long, seq long, kind int, amount long, flag boolean, balance_after long"
 
 
 def distinct_transfers(transfers: DataFrame) -> DataFrame:
@@ -73,7 +62,7 @@ def validate(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     Checks in order: ``missing_field`` (src, dst or amount null), ``non_positive_amount``,
     ``unknown_account`` (src or dst is not an account).
     """
-    ids = broadcast_if_small(accounts.select("account_id").distinct())
+    ids = accounts.select("account_id").distinct()
     known_src = ids.select(F.col("account_id").alias("src"), F.lit(True).alias("_src_ok"))
     known_dst = ids.select(F.col("account_id").alias("dst"), F.lit(True).alias("_dst_ok"))
     t = transfers.join(known_src, "src", "left").join(known_dst, "dst", "left")
@@ -88,331 +77,209 @@ def validate(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     return t.withColumn("reason", reason).drop("_src_ok", "_dst_ok")
 
 
-def _legs(account: Column, chunk: Column, kind: Column, amount: Column, other: Column, other_chunk: Column) -> list[Column]:
-    return [
-        account.alias("account"),
-        chunk.cast("bigint").alias("chunk"),
-        F.col("seq").alias("seq"),
-        kind.cast("int").alias("kind"),
-        amount.alias("amount"),
-        other.alias("other"),
-        other_chunk.cast("bigint").alias("other_chunk"),
-        F.lit(True).alias("flag"),
-        F.lit(False).alias("changed"),
-        F.lit(None).cast("bigint").alias("balance_after"),
-        F.lit(None).cast("bigint").alias("need"),
-        F.lit(None).cast("bigint").alias("net"),
-    ]
-
-
-def _opening_legs(accounts: DataFrame) -> DataFrame:
-    # ``other`` is never null: pandas would turn a nullable id column into floats.
-    return accounts.withColumn("seq", F.lit(OPENING_SEQ)).select(
-        *_legs(F.col("account_id"), F.lit(0), F.lit(OPENING), F.col("balance"), F.col("account_id"), F.lit(0))
+def busy_accounts(valid: DataFrame, chunk_legs: int = CHUNK_LEGS) -> DataFrame:
+    """Accounts with more legs than one chunk takes: first seq, seqs per chunk and last chunk."""
+    paid = valid.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("account"), "seq")
+    stats = valid.select(F.col("src").alias("account"), "seq").unionByName(paid).groupBy("account")
+    stats = stats.agg(F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    span = F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(chunk_legs) / F.col("n")).cast("long")
+    return stats.where(F.col("n") > chunk_legs).select(
+        "account", "lo", span.alias("span"), F.floor((F.col("hi") - F.col("lo")) / span).alias("last_chunk")
     )
 
 
-def hot_accounts(valid: DataFrame, hot_legs: int = HOT_LEGS, chunk_legs: int = CHUNK_LEGS) -> DataFrame:
-    """Accounts with more than ``hot_legs`` legs, with the seq span of one chunk of theirs.
+def _with_chunk(df: DataFrame, busy: DataFrame, account: str) -> DataFrame:
+    """Add ``<account>_chunk``, the chunk of that account in which the transfer falls."""
+    spans = busy.select(F.col("account").alias(account), "lo", "span")
+    chunk = F.coalesce(F.floor((F.col("seq") - F.col("lo")) / F.col("span")), F.lit(0))
+    return df.join(spans, account, "left").withColumn(f"{account}_chunk", chunk).drop("lo", "span")
 
-    At most ``legs / hot_legs`` rows, so the table is broadcast wherever it is used.
-    """
-    touches = valid.select(F.col("src").alias("account"), "seq").unionByName(
-        valid.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("account"), "seq")
-    )
-    stats = touches.groupBy("account").agg(
-        F.count("*").alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi")
-    )
-    span = F.greatest(
-        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(chunk_legs) / F.col("_n"))
-    ).cast("bigint")
-    return stats.where(F.col("_n") > hot_legs).select(
-        "account",
-        F.col("_lo").alias("lo"),
-        span.alias("span"),
-        F.floor((F.col("_hi") - F.col("_lo")) / span).cast("bigint").alias("last_chunk"),
-    )
 
+def _columns(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
 
-def _with_chunk(df: DataFrame, hot: DataFrame, account: str, name: str) -> DataFrame:
-    h = F.broadcast(hot.select(F.col("account").alias(account), F.col("lo").alias("_lo"), F.col("span").alias("_span")))
-    chunk = F.coalesce(F.floor((F.col("seq") - F.col("_lo")) / F.col("_span")), F.lit(0)).cast("bigint")
-    return df.join(h, account, "left").withColumn(name, chunk).drop("_lo", "_span")
 
+def _rows(df: DataFrame, **columns: Column | str) -> DataFrame:
+    """Ledger rows in the form of ``LEGS``; columns not named are null."""
+    types = dict(c.split() for c in LEGS.split(", "))
+    named = {k: F.col(v) if isinstance(v, str) else v for k, v in columns.items()}
+    return df.select(*[named.get(k, F.lit(None)).cast(t).alias(k) for k, t in types.items()])
 
-def transfer_legs(
-    valid: DataFrame, accounts: DataFrame, hot: DataFrame, debits_only: bool = False
-) -> DataFrame:
-    """Opening and entry rows plus one debit (or self) leg and one credit leg per valid transfer.
 
-    Every transfer starts flagged as accepted. Legs of a hot account are cut into chunks by
-    seq; each chunk after the first starts from an ENTRY row whose balance is settled by the
-    rounds (initially the opening balance). ``debits_only`` makes every row a plain
-    withdrawal from ``src``: no self legs and no credits.
+def transfer_legs(valid: DataFrame, accounts: DataFrame, busy: DataFrame, debits_only: bool = False) -> DataFrame:
+    """An opening row per chunk of every account, and the legs of every valid transfer.
+
+    Every chunk starts from the account's opening balance until rounds carry a better one over.
+    ``debits_only`` makes every transfer a plain withdrawal from ``src``.
     """
-    is_self = F.lit(False) if debits_only else F.col("src") == F.col("dst")
-    chunked = _with_chunk(_with_chunk(valid, hot, "src", "src_chunk"), hot, "dst", "dst_chunk")
-    debit = chunked.select(
-        *_legs(
-            F.col("src"),
-            F.col("src_chunk"),
-            F.when(is_self, F.lit(SELF)).otherwise(F.lit(DEBIT)),
-            F.col("amount"),
-            F.col("dst"),
-            F.col("dst_chunk"),
-        )
+    chunked = _with_chunk(_with_chunk(valid, busy, "src"), busy, "dst")
+    leg = {"seq": "seq", "at": F.lit(LEG_AT), "amount": "amount"}
+    kind = F.when((F.col("src") == F.col("dst")) & ~F.lit(debits_only), SELF).otherwise(DEBIT)
+    debits = _rows(
+        chunked, **leg, account="src", chunk="src_chunk", kind=kind, other="dst", other_chunk="dst_chunk"
     )
-    credit = chunked.where(~is_self).select(
-        *_legs(F.col("dst"), F.col("dst_chunk"), F.lit(CREDIT), F.col("amount"), F.col("src"), F.col("src_chunk"))
+    credits = _rows(
+        chunked.where(F.col("src") != F.col("dst")),
+        **leg, account="dst", chunk="dst_chunk", kind=F.lit(CREDIT), other="src", other_chunk="src_chunk",
     )
-    entries = (
-        accounts.join(F.broadcast(hot.where(F.col("last_chunk") > 0)), F.col("account_id") == F.col("account"))
-        .select("account_id", "balance", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("last_chunk"))).alias("_c"))
-        .withColumn("seq", F.lit(OPENING_SEQ))
-        .select(*_legs(F.col("account_id"), F.col("_c"), F.lit(ENTRY), F.col("balance"), F.col("account_id"), F.col("_c")))
+    last = accounts.join(busy.select(F.col("account").alias("account_id"), "last_chunk"), "account_id", "left")
+    last = last.withColumn("last_chunk", F.coalesce("last_chunk", F.lit(0)))
+    chunks = last.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), "last_chunk")))
+    return _openings(chunks, "account_id", "balance", F.lit(0)).unionByName(debits).unionByName(credits)
+
+
+def _openings(chunks: DataFrame, account: str, balance: str, at: Column) -> DataFrame:
+    return _rows(
+        chunks, account=account, chunk="chunk", seq=F.lit(OPENING_SEQ), at=at, kind=F.lit(OPENING),
+        amount=balance, other_chunk="last_chunk",
     )
-    legs = _opening_legs(accounts).unionByName(entries).unionByName(debit)
-    return legs if debits_only else legs.unionByName(credit)
 
 
-def _make_fold(emit_credits: bool, chunked: frozenset = frozenset()):
-    """A fold over legs sorted by ``(account, chunk, seq)``; the running balance crosses batches.
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    types = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
+    columns = zip(*rows) if rows else [()] * len(_columns(schema))
+    arrays = [pa.array(v, types[c.split()[1]]) for v, c in zip(columns, schema.split(", "), strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, _columns(schema))
+
+
+def _values(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Rows of a batch as plain values, nulls as 0; much faster than Arrow's own lists."""
+    filled = (c.cast(pa.int64()).fill_null(0).to_numpy() for c in batch.columns)
+    return zip(*(c.tolist() for c in filled), strict=True)
+
+
+def _fold(every_leg: bool) -> Callable:
+    """Fold sorted ledger rows: emit every leg as settled, or only what a round changed.
 
-    Besides each debit's decision it emits, per chunk of an account in ``chunked``, a SUMMARY
-    row: the closing balance, ``need`` (the chunk accepts every debit when it starts above this
-    balance) and ``net`` (its balance change in that case), both under the current credits.
+    A chunk of a busy account also reports its closing balance, ``need`` (it accepts every debit
+    when it starts above this balance) and ``net`` (its balance change in that case).
     """
 
-    def summary(group, balance, need, net):
-        return {
-            "account": group[0], "chunk": group[1], "seq": OPENING_SEQ + 1, "kind": SUMMARY,
-            "amount": balance, "other": group[0], "other_chunk": group[1], "flag": True,
-            "changed": False, "balance_after": balance, "need": need, "net": net,
-        }
-
-    def frame(rows):
-        out = pd.DataFrame(rows, columns=LEG_COLUMNS)
-        for c in ("need", "net"):
-            out[c] = pd.array(out[c].tolist(), dtype="Int64")
-        return out
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, balance, hyp, need = None, 0, 0, None
-        for pdf in batches:
-            acc = pdf["account"].tolist()
-            chk = pdf["chunk"].tolist()
-            kind = pdf["kind"].tolist()
-            amount = pdf["amount"].tolist()
-            flag = pdf["flag"].tolist()
-            new_flag = list(flag)
-            after = [0] * len(acc)
-            summaries = []
-            for i in range(len(acc)):
-                g = (acc[i], chk[i])
-                if g != group:
-                    if group is not None and group[0] in chunked:
-                        summaries.append(summary(group, balance, need, hyp))
-                    group, balance, hyp, need = g, 0, 0, None
-                k = kind[i]
-                if k == SUMMARY:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, start, balance, need, net, last_chunk = None, 0, 0, OPENING_SEQ, 0, 0
+        known, known_flag = None, True
+
+        def state() -> list[tuple]:
+            if every_leg or not last_chunk:
+                return []
+            return [(*group, None, None, None, None, start, balance, need, net)]
+
+        for batch in batches:
+            out = []
+            for account, chunk, seq, _, kind, amount, other, other_chunk, accepted in _values(batch):
+                if (account, chunk) != group:
+                    out += state()
+                    group, need, net, known = (account, chunk), OPENING_SEQ, 0, None
+                if kind == OPENING:
+                    start = balance = amount
+                    last_chunk = other_chunk
                     continue
-                if k == OPENING or k == ENTRY:
-                    balance = amount[i]
-                elif k == CREDIT:
-                    if flag[i]:
-                        balance += amount[i]
-                        hyp += amount[i]
+                if kind == KNOWN:
+                    known, known_flag = seq, accepted == 1
+                    continue
+                before = flag = known_flag if known == seq else True
+                if kind == CREDIT:
+                    if flag:
+                        balance += amount
+                        net += amount
                 else:
-                    d = amount[i]
-                    ok = 0 < d < balance
-                    new_flag[i] = ok
-                    if d > 0:
-                        if need is None or d - hyp > need:
-                            need = d - hyp
-                        if k == DEBIT:
-                            hyp -= d
-                            if ok:
-                                balance -= d
-                after[i] = balance
-            kinds = pdf["kind"].to_numpy()
-            flags = np.array(new_flag, dtype=bool)
-            decided = (kinds == DEBIT) | (kinds == SELF)
-            keep = (kinds != CREDIT) & (kinds != SUMMARY)
-            out = pdf.loc[keep, ["account", "chunk", "seq", "kind", "amount", "other", "other_chunk"]].copy()
-            out["flag"] = flags[keep]
-            out["changed"] = (flags != pdf["flag"].to_numpy(dtype=bool))[keep] & decided[keep]
-            out["balance_after"] = np.array(after, dtype=np.int64)[keep]
-            out["need"] = pd.array([None] * int(keep.sum()), dtype="Int64")
-            out["net"] = pd.array([None] * int(keep.sum()), dtype="Int64")
-            parts = [out]
-            if emit_credits:
-                debits = kinds == DEBIT
-                m = int(debits.sum())
-                parts.append(
-                    pd.DataFrame(
-                        {
-                            "account": pdf["other"].to_numpy()[debits],
-                            "chunk": pdf["other_chunk"].to_numpy()[debits],
-                            "seq": pdf["seq"].to_numpy()[debits],
-                            "kind": np.full(m, CREDIT, dtype=np.int32),
-                            "amount": pdf["amount"].to_numpy()[debits],
-                            "other": pdf["account"].to_numpy()[debits],
-                            "other_chunk": pdf["chunk"].to_numpy()[debits],
-                            "flag": flags[debits],
-                            "changed": np.zeros(m, dtype=bool),
-                            "balance_after": np.zeros(m, dtype=np.int64),
-                            "need": pd.array([None] * m, dtype="Int64"),
-                            "net": pd.array([None] * m, dtype="Int64"),
-                        }
-                    )
-                )
-            if summaries:
-                parts.append(frame(summaries))
-            yield pd.concat(parts, ignore_index=True)
-        if group is not None and group[0] in chunked:
-            yield frame([summary(group, balance, need, hyp)])
+                    flag = 0 < amount < balance
+                    if amount > 0:
+                        need = max(need, amount - net)
+                        if kind == DEBIT:
+                            net -= amount
+                            balance -= amount if flag else 0
+                if every_leg:
+                    out.append((account, seq, kind, amount, flag, balance))
+                elif flag != before:
+                    out.append((account, chunk, seq, other, other_chunk, flag, None, None, None, None))
+            yield _batch(out, SETTLED if every_leg else CHANGES)
+        if group is not None and not every_leg:
+            yield _batch(state(), CHANGES)
 
     return fold
 
 
-def fold_round(legs: DataFrame, emit_credits: bool = True, chunked: frozenset = frozenset()) -> DataFrame:
-    """One round: legs partitioned by account chunk, sorted by ``seq``, folded in order."""
+def _folded(rows: DataFrame, every_leg: bool = False) -> DataFrame:
     return (
-        legs.repartition("account", "chunk")
-        .sortWithinPartitions("account", "chunk", "seq")
-        .mapInPandas(_make_fold(emit_credits, chunked), LEG_SCHEMA)
+        rows.repartition("account", "chunk")
+        .sortWithinPartitions("account", "chunk", "seq", "at")
+        .mapInArrow(_fold(every_leg), SETTLED if every_leg else CHANGES)
     )
 
 
-def _carry_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per hot account, in chunk order: the balance each chunk should start from.
-
-    A chunk that starts above its ``need`` accepts every debit, so the next chunk starts at
-    ``start + net`` at once; otherwise it starts at the closing balance of the last fold (exact
-    once the chunk's own start has settled). Emits entry rows whose start moves.
-    """
-    account, start, old, need, net, close = None, None, None, None, None, None
-    for pdf in batches:
-        out_acc, out_chunk, out_amount = [], [], []
-        rows = zip(pdf["account"].tolist(), pdf["chunk"].tolist(), pdf["kind"].tolist(),
-                   pdf["amount"].tolist(), pdf["need"].tolist(), pdf["net"].tolist())
-        for a, c, k, amount, nd, nt in rows:
-            if a != account:
-                account, start, old, need, net, close = a, None, None, None, None, None
-            if k == OPENING:
-                start, old = amount, amount
-            elif k == ENTRY:
-                if start is None:
-                    new = amount
-                elif need is None or pd.isna(need) or start > need:
-                    new = start + (0 if net is None or pd.isna(net) else int(net))
-                else:
-                    new = close
-                if new != amount:
-                    out_acc.append(a)
-                    out_chunk.append(c)
-                    out_amount.append(int(new))
-                start, old = new, amount
-                need, net, close = None, None, None
-            elif k == SUMMARY:
-                need, net, close = nd, nt, amount
-        yield pd.DataFrame({"account": out_acc, "chunk": out_chunk, "amount": out_amount})
-
-
-def _entry_moves(legs: DataFrame, hot: DataFrame) -> DataFrame:
-    """``(account, chunk, amount)`` for entry rows of hot accounts whose start balance moves."""
-    rows = legs.where(F.col("kind").isin(OPENING, ENTRY, SUMMARY)).join(
-        F.broadcast(hot.select("account")), "account", "left_semi"
-    )
-    # Without nulls pandas keeps the columns as integers, which stay exact at any size.
-    need = F.coalesce("need", F.lit(-(2**63)).cast("long")).alias("need")
-    net = F.coalesce("net", F.lit(0).cast("long")).alias("net")
-    return (
-        rows.select("account", "chunk", "kind", "amount", need, net)
-        .repartition("account")
-        .sortWithinPartitions("account", "chunk", "kind")
-        .mapInPandas(_carry_entries, "account long, chunk long, amount long")
-    )
+_STARTS = "account long, chunk long, balance long, last_chunk long, moved boolean"
 
 
-def _refold(
-    legs: DataFrame,
-    changed: int,
-    moves: DataFrame | None,
-    n_moves: int,
-    chunked: frozenset,
-    emit_credits: bool = True,
-) -> DataFrame:
-    """The next round, refolding only the chunks whose inputs just changed.
+def _carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The balance every chunk should start from, given the chunks of each account in order.
 
-    A chunk's fold depends only on its own legs, its incoming credit flags and its start
-    balance, so other chunks keep their legs. Credit legs belong to the chunk they credit but
-    are re-emitted by the fold of the chunk they debit.
+    A chunk that starts above its ``need`` accepts every debit, so the next one starts at
+    ``start + net`` at once. Otherwise the next starts at the closing balance of the last fold,
+    which is exact once the chunk's own start has settled.
     """
-    dirty = legs.where(F.col("changed") & (F.col("kind") == DEBIT)).select(
-        F.col("other").alias("account"), F.col("other_chunk").alias("chunk")
-    )
-    if moves is not None:
-        moved = moves.select("account", "chunk", F.lit(ENTRY).alias("kind"), F.col("amount").alias("_start"))
-        legs = legs.join(F.broadcast(moved) if n_moves <= DIRTY_BROADCAST_MAX else moved, ["account", "chunk", "kind"], "left")
-        legs = legs.withColumn("amount", F.coalesce("_start", "amount")).drop("_start")
-        dirty = dirty.unionByName(moves.select("account", "chunk"))
-    dirty = dirty.distinct()
-    if changed + n_moves <= DIRTY_BROADCAST_MAX:
-        dirty = F.broadcast(dirty)
-    marked = legs.join(dirty.withColumn("_dst", F.lit(True)), ["account", "chunk"], "left").join(
-        dirty.select(F.col("account").alias("other"), F.col("chunk").alias("other_chunk"), F.lit(True).alias("_src")),
-        ["other", "other_chunk"],
-        "left",
-    )
-    is_credit = F.col("kind") == CREDIT
-    stay = marked.where(
-        F.when(is_credit, F.col("_src").isNull()).otherwise(F.col("_dst").isNull())
-    ).select(*LEG_COLUMNS).withColumn("changed", F.lit(False))
-    redo = marked.where(F.col("_dst").isNotNull()).select(*LEG_COLUMNS)
-    return stay.unionByName(fold_round(redo, emit_credits, chunked))
+    before, following = None, 0
+    for batch in batches:
+        out = []
+        for account, chunk, start, close, need, net in _values(batch):
+            new = following if account == before else start
+            out.append((account, chunk, new, 1, new != start))
+            before, following = account, new + net if new > need else close
+        yield _batch(out, _STARTS)
+
+
+def _chunk_starts(log: DataFrame) -> DataFrame:
+    """Start balances of all chunks of busy accounts, and whether they moved since the last fold."""
+    state = F.max_by(F.struct("start", "close", "need", "net"), "round").alias("s")
+    newest = log.where("seq IS NULL").groupBy("account", "chunk").agg(state)
+    ordered = newest.select("account", "chunk", "s.*").repartition("account")
+    return ordered.sortWithinPartitions("account", "chunk").mapInArrow(_carry, _STARTS)
 
 
 def settle_legs(
-    valid: DataFrame,
-    accounts: DataFrame,
-    hot_legs: int = HOT_LEGS,
-    chunk_legs: int = CHUNK_LEGS,
-    debits_only: bool = False,
+    valid: DataFrame, accounts: DataFrame, chunk_legs: int = CHUNK_LEGS, debits_only: bool = False
 ) -> tuple[DataFrame, int]:
-    """Fold rounds to the fixed point; returns the final legs and the number of rounds.
+    """Fold rounds to the fixed point; returns the settled legs and the number of rounds.
 
-    The first round folds every account chunk; later rounds refold only chunks whose incoming
-    credits or start balance changed. Start balances of a hot account's chunks are carried
-    forward after every round. Every round is written out and read back, counting changes
-    during the write. The final legs are checkpointed before the round tables are removed.
+    The legs are ``(account, seq, kind, amount, flag, balance_after)`` in a written table, with one
+    opening row per account.
     """
-    steps = ScratchTables(valid.sparkSession, "settle")
+    spark = valid.sparkSession
+    steps = ScratchTables(spark, "settle")
     try:
-        spark = valid.sparkSession
-        hot = spark.createDataFrame([], "account long, lo long, span long, last_chunk long")
-        legs, n_legs = steps.cut_counted(transfer_legs(valid, accounts, hot, debits_only))
-        n_hot = 0
-        if n_legs > hot_legs:
-            # Only a log with more legs than the bound can hold a hot account.
-            hot, n_hot = steps.cut_counted(hot_accounts(valid, hot_legs, chunk_legs))
-            if n_hot:
-                legs = steps.cut(transfer_legs(valid, accounts, hot, debits_only))
-        # At most legs / hot_legs ids, so the fold can carry them.
-        chunked = frozenset(r["account"] for r in hot.select("account").collect()) if n_hot else frozenset()
-        emit = not debits_only
-        # Without credits a decision depends on its chunk's start balance alone.
-        moved_flags = F.col("changed") if emit else F.lit(False)
-        legs, changed = steps.cut_counted(fold_round(legs, emit, chunked), moved_flags)
-        rounds = 1
+        valid = steps.cut(valid.select("seq", "src", "dst", "amount"))
+        busy, n_busy = steps.cut_counted(busy_accounts(valid, chunk_legs))
+        legs = steps.cut(transfer_legs(valid, accounts, busy, debits_only))
+        rows, paths = legs, []
         while True:
-            moves, n_moves = (steps.cut_counted(_entry_moves(legs, hot)) if n_hot else (None, 0))
-            if changed == 0 and n_moves == 0:
-                return cut_lineage(legs), rounds
-            rounds += 1
-            legs, changed = steps.cut_counted(
-                _refold(legs, changed, moves if n_moves else None, n_moves, chunked, emit), moved_flags
+            # A changed transfer within one account has no credit leg that depends on it.
+            spreads = F.col("seq").isNotNull() & (F.col("other") != F.col("account"))
+            changes, n_changes = steps.cut_counted(
+                _folded(rows).withColumn("round", F.lit(len(paths) + 1)), spreads
+            )
+            paths.append(steps.newest)
+            log = spark.read.schema(f"{CHANGES}, round int").parquet(*paths)
+            decided = log.where("seq IS NOT NULL")
+            known = {"seq": "seq", "at": "round", "kind": F.lit(KNOWN), "accepted": "accepted"}
+            rows = legs.unionByName(_rows(decided, account="account", chunk="chunk", **known)).unionByName(
+                _rows(decided.where(spreads), account="other", chunk="other_chunk", **known)
             )
+            again = changes.where(spreads).select(F.col("other").alias("account"), F.col("other_chunk").alias("chunk"))
+            n_moved = 0
+            if n_busy:
+                starts, n_moved = steps.cut_counted(_chunk_starts(log), F.col("moved"))
+                rows = rows.unionByName(_openings(starts, "account", "balance", F.lit(1)))
+                again = again.unionByName(starts.where("moved").select("account", "chunk"))
+            if not n_changes and not n_moved:
+                break
+            rows = rows.join(again.distinct(), ["account", "chunk"], "left_semi")
+        settled = work_dir(spark, "settled-legs")
+        opening = _rows(accounts, account="account_id", seq=F.lit(OPENING_SEQ), kind=F.lit(OPENING), amount="balance")
+        opening = opening.select(
+            "account", "seq", "kind", "amount", F.lit(True).alias("flag"), F.col("amount").alias("balance_after")
+        )
+        _folded(rows, every_leg=True).unionByName(opening).write.parquet(settled)
+        return spark.read.parquet(settled), len(paths)
     finally:
         steps.close()
 
@@ -450,7 +317,7 @@ def account_totals(legs: DataFrame) -> DataFrame:
 
 
 def withdrawals(
-    transfers: DataFrame, accounts: DataFrame, hot_legs: int = HOT_LEGS, chunk_legs: int = CHUNK_LEGS
+    transfers: DataFrame, accounts: DataFrame, chunk_legs: int = CHUNK_LEGS
 ) -> DataFrame:
     """Each transfer as a withdrawal from ``src`` only, in ``seq`` order per account.
 
@@ -458,13 +325,13 @@ def withdrawals(
     accepted when ``0 < amount < balance`` and then lowers the balance. Returns ``seq, src,
     amount, accepted, balance_after``. Busy senders are folded in chunks like settlement.
     """
-    ids = broadcast_if_small(accounts.select(F.col("account_id").alias("src")))
+    ids = accounts.select(F.col("account_id").alias("src"))
     considered = (
         transfers.where(F.col("amount").isNotNull())
         .join(ids, "src", "left_semi")
         .select("seq", "src", F.col("src").alias("dst"), "amount")
     )
-    legs, _ = settle_legs(considered, accounts, hot_legs, chunk_legs, debits_only=True)
+    legs, _ = settle_legs(considered, accounts, chunk_legs, debits_only=True)
     return legs.where(F.col("kind") == DEBIT).select(
         "seq",
         F.col("account").alias("src"),

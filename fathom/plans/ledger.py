@@ -21,9 +21,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def settle(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Validated transfers, settled legs and the accounts."""
+    """Validated transfers (checked once and written), settled legs and the accounts."""
     transfers, accounts = _inputs(spark, data_dir)
-    checked = ledger.validate(transfers, accounts)
+    path = work_dir(spark, "checked-transfers")
+    ledger.validate(transfers, accounts).write.parquet(path)
+    checked = spark.read.parquet(path)
     valid = checked.where(F.col("reason").isNull()).select("seq", "src", "dst", "amount")
     legs, _ = ledger.settle_legs(valid, accounts)
     return checked, legs, accounts

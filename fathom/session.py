@@ -106,6 +106,11 @@ class ScratchTables:
     def _path(self, n: int) -> str:
         return f"{self.root}/step-{n:05d}"
 
+    @property
+    def newest(self) -> str:
+        """Path of the step table written last."""
+        return self._path(self._n)
+
     def cut(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next step table and return it read back."""
         self._n += 1

@@ -92,14 +92,29 @@ def test_hot_accounts_folded_in_chunks_equal_serial_replay(spark, seed, opening,
             src, dst = rng.randint(0, 7), rng.randint(0, 7)
         transfers.append((seq, src, dst, rng.randint(1, 40)))
     want_flags, want_bal = _serial(accounts, transfers)
-    flags, bal, _ = _settle(spark, accounts, transfers, hot_legs=30, chunk_legs=9)
+    flags, bal, _ = _settle(spark, accounts, transfers, chunk_legs=9)
     assert flags == want_flags
     assert bal == want_bal
 
 
-@pytest.mark.parametrize("hot_legs,chunk_legs", [(10**9, 1), (20, 6)])
-def test_withdrawals_equal_serial_guarded_debits(spark, hot_legs, chunk_legs):
-    rng = random.Random(hot_legs % 97)
+def test_large_balances_stay_exact_across_chunks(spark):
+    # Amounts above 2**53, where floats would round; account 0 is cut into chunks of a few legs.
+    rng, unit = random.Random(8), 2**53 + 1
+    accounts = [(0, 3 * unit), (1, 2 * unit), (2, unit), (3, 5)]
+    amounts = [unit, unit - 1, unit + 1, 2 * unit, 1, 2]
+    transfers = []
+    for seq in rng.sample(range(1000), 120):
+        src, dst = rng.choice([(0, rng.randint(1, 3)), (rng.randint(1, 3), 0)])
+        transfers.append((seq, src, dst, rng.choice(amounts)))
+    want_flags, want_bal = _serial(accounts, transfers)
+    flags, bal, _ = _settle(spark, accounts, transfers, chunk_legs=7)
+    assert flags == want_flags
+    assert bal == want_bal
+
+
+@pytest.mark.parametrize("chunk_legs", [10**9, 6])
+def test_withdrawals_equal_serial_guarded_debits(spark, chunk_legs):
+    rng = random.Random(chunk_legs % 97)
     accounts = [(0, 900), (1, 50), (2, 0)]
     transfers = [
         (seq, rng.choice([0, 0, 0, 1, 2, 7]), 5, rng.choice([rng.randint(1, 80), 0, -3, None]))
@@ -115,5 +130,5 @@ def test_withdrawals_equal_serial_guarded_debits(spark, hot_legs, chunk_legs):
             want[seq] = (ok, bal[src])
     acc = spark.createDataFrame(accounts, ACCOUNTS)
     tr = spark.createDataFrame(transfers, TRANSFERS)
-    got = {r["seq"]: (r["accepted"], r["balance_after"]) for r in ledger.withdrawals(tr, acc, hot_legs, chunk_legs).collect()}
+    got = {r["seq"]: (r["accepted"], r["balance_after"]) for r in ledger.withdrawals(tr, acc, chunk_legs).collect()}
     assert got == want
