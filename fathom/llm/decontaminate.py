@@ -5,7 +5,8 @@ placeholders, other words into their lower-case form. Windows of five template w
 and the windows of a document are looked up among those of the benchmark. An item counts as
 present when at least 80% of its windows occur close together with consistent slots: one value of
 the item must stand for one value in the document throughout. So a question with new numbers is
-found, while chance hits and short quotations are not.
+found, while chance hits and short quotations are not. Where phrases of an item resemble each other,
+the aligned ones are compared.
 
 The benchmark is taken in blocks of bounded size, each sent to all tasks; documents are never
 shuffled. Null and empty texts hold nothing, and items without words are found nowhere. A text of
@@ -106,21 +107,39 @@ class BenchmarkIndex:
         self.filter = np.zeros(1 << 22, bool)
         self.filter[self.codes >> np.uint64(42)] = True
 
-    def _agreeing(self, item: int, words: list[str], hits: list[tuple[int, int]]) -> int:
-        """Windows of an item whose slots fit the commonest values they have in the document."""
-        own, seen = self.words[item], defaultdict(Counter)
-        slots = {}
-        for at, place in set(hits):
-            pairs = []
-            for i in range(min(WINDOW, len(own))):
-                if template_word(own[at + i])[0] == "\0":
-                    pairs.append((own[at + i].strip(_EDGES), words[place + i].strip(_EDGES)))
-            slots[at, place] = pairs
-            for mine, other in pairs:
-                seen[mine][other] += 1
-        value = {mine: max(others, key=others.get) for mine, others in seen.items()}
-        if all(template_word(w)[0] == "\0" for w in own):
-            value = {mine: mine for mine in value}  # nothing but slots: only the item itself fits
+    def _agreeing(
+        self, item: int, words: list[str], hits: list[tuple[int, int]], offset: int
+    ) -> int:
+        """Windows of an item whose slots fit the values they have in the document.
+
+        Values come from the hits at ``offset``. Hits elsewhere, which parallel phrases of the item
+        cause too, only give values for windows without a hit there, the longest runs first.
+        """
+        own = self.words[item]
+        is_slot = [template_word(w)[0] == "\0" for w in own]
+        slots, runs = {}, defaultdict(set)
+        for at, place in sorted(set(hits)):
+            slots[at, place] = [
+                (own[at + i].strip(_EDGES), words[place + i].strip(_EDGES))
+                for i in range(min(WINDOW, len(own)))
+                if is_slot[at + i]
+            ]
+            runs[place - at].add(at)
+        value: dict[str, str] = {}
+        if all(is_slot):
+            value = {w.strip(_EDGES): w.strip(_EDGES) for w in own}  # only the item itself fits
+            runs.clear()
+        run = offset
+        while runs:
+            seen = defaultdict(Counter)
+            covered = runs.pop(run)
+            for at in sorted(covered):
+                for mine, other in slots[at, at + run]:
+                    seen[mine][other] += 1
+            for mine, others in seen.items():
+                value.setdefault(mine, max(others, key=others.get))
+            runs = {o: left for o, ats in runs.items() if (left := ats - covered)}
+            run = max(runs, key=lambda o: (len(runs[o]), -abs(o - offset)), default=offset)
         return len({at for (at, _), p in slots.items() if all(value[m] == o for m, o in p)})
 
     def find(self, text: str) -> list[dict]:
@@ -147,7 +166,7 @@ class BenchmarkIndex:
             for offset, _ in Counter(p - at for at, p in pairs).most_common():
                 near = [(at, p) for at, p in pairs if abs(p - at - offset) <= slack]
                 if len({at for at, _ in near}) >= max(least, best + 1):
-                    best = max(best, self._agreeing(item, words, near))
+                    best = max(best, self._agreeing(item, words, near, offset))
                 if best == self.windows[item]:
                     break
             if best >= least:

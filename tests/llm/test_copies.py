@@ -116,3 +116,14 @@ def test_benchmark_items_with_other_values(spark):
     assert found[1] == [1] and found[2] == [1] and found[7] == [4]
     assert not any(found[i] for i in (4, 5, 6, 8, 9))
     assert decontaminate.benchmark_hits(table, bench.limit(0)).count() == 9
+
+
+def test_items_of_parallel_phrases_are_found_anywhere():
+    people = zip(["Tom", "Ann", "Bob", "Eve", "Max", "Lea"], range(3, 9))
+    item = " ".join(f"{name} has {n} red apples." for name, n in people)
+    index = decontaminate.BenchmarkIndex([(1, item)])
+    for before in range(400):
+        text = "word " * before + item + " and more text follows"
+        assert index.find(text) == [{"item_id": 1, "share": 1.0}], before
+    words = item.split()
+    assert index.find(" ".join([*words[:15], "well", *words[15:]]))
