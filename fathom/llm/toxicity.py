@@ -3,7 +3,10 @@
 Only whole documents are labelled, yet a single sentence makes one toxic. So each document is a
 bag of sentences: every sentence gets a probability from its words, and a noisy-or combines them
 into the document's. Fitting the document labels through the noisy-or teaches the sentence
-scores, which then point at the offending sentences.
+scores, which then point at the offending sentences. Toxic labels that no word explains are put down
+to a constant share of documents, which is learned too but is no part of a score: a sentence without
+a telling word adds nothing. Faint hints add up within a passage only, and the worst passage gives
+the document's score, so a clean book does not become toxic by its length.
 
 A word counts by itself and by its beginnings, so forms of a word unseen in training still tell.
 Null and empty texts have no sentence and score 0. Texts are read whole.
@@ -14,7 +17,7 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -33,6 +36,8 @@ LEAST_GAIN = 10.0
 SHRINKAGE = 0.1
 #: Score from which a document, or a sentence, counts as toxic.
 THRESHOLD = 0.3
+#: Sentences in a row whose probabilities are combined.
+PASSAGE = 100
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _BREAK = re.compile(r"[.!?\n]+")
@@ -69,7 +74,7 @@ def _softplus(z: float) -> float:
 
 @dataclass
 class SentenceModel:
-    """Weights of word features and the log-odds of a sentence without any."""
+    """Weights of word features, and the log-odds they are added to in a sentence that has any."""
 
     weights: dict[str, float] = field(default_factory=dict)
     bias: float = -8.0
@@ -81,17 +86,22 @@ class SentenceModel:
         return SentenceModel, (self.weights, self.bias)
 
     def log_odds(self, sentence: str) -> float:
-        return self.bias + sum(map(self.words.__getitem__, sentence.lower().split()))
+        score = sum(map(self.words.__getitem__, sentence.lower().split()))
+        return self.bias + score if score else -math.inf
 
     def document(self, text: str) -> float:
-        """Noisy-or of the sentence probabilities."""
-        get, bias, clean = self.words.__getitem__, self.bias, _softplus(self.bias)
-        total = 0.0
-        for sentence in _BREAK.split(text.lower()):
-            if words := sentence.split():
-                score = sum(map(get, words))
-                total += _softplus(bias + score) if score else clean
-        return -math.expm1(-total)
+        """Noisy-or of the sentence probabilities in the worst passage."""
+        get, bias = self.words.__getitem__, self.bias
+        passage: deque[tuple[int, float]] = deque()
+        total = worst = 0.0
+        for number, sentence in enumerate(_BREAK.split(text.lower())):
+            if score := sum(map(get, sentence.split())):
+                passage.append((number, _softplus(bias + score)))
+                total += passage[-1][1]
+                while passage[0][0] <= number - PASSAGE:
+                    total -= passage.popleft()[1]
+                worst = max(worst, total)
+        return -math.expm1(-worst)
 
     def sentences(self, text: str, threshold: float) -> list[dict]:
         """Start, end and score of each sentence at or above ``threshold``."""
@@ -161,24 +171,26 @@ def fit_sentences(texts: list[str], labels: list[int], steps: int = 400) -> Sent
             else:
                 plain[i] += 1
     doc_of, rows, columns = (np.asarray(x, dtype=np.int64) for x in (doc_of, rows, columns))
-    theta = np.append(np.full(len(names), 0.5), -6.0)
+    # The last two are the log-odds of a sentence and of a label that no sentence explains.
+    theta = np.append(np.full(len(names), 0.5), [-6.0, -4.0])
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        weights, bias = theta[:-1], theta[-1]
+        weights, bias, leak = theta[:-2], theta[-2], theta[-1]
         z = bias + np.bincount(rows, weights[columns], len(doc_of))
         sigma, base = 1 / (1 + np.exp(-np.maximum(z, -500))), 1 / (1 + math.exp(-bias))
         total = np.bincount(doc_of, np.logaddexp(0, z), len(texts)) + plain * _softplus(bias)
+        total += _softplus(leak)
         pull = np.where(toxic == 1, 1 / np.expm1(np.clip(total, 1e-9, 500)), -1.0)
         by_sentence = pull[doc_of] * sigma
         gradient = np.append(
             np.bincount(columns, by_sentence[rows], len(names)) - SHRINKAGE * weights,
-            by_sentence.sum() + (pull * plain).sum() * base,
+            [by_sentence.sum() + (pull * plain).sum() * base, pull.sum() / (1 + math.exp(-leak))],
         )
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         rate = 0.1 * min(1.0, 2 * (1 - step / (steps + 1)))
         theta += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return SentenceModel(dict(zip(names, theta[:-1].tolist(), strict=True)), float(theta[-1]))
+    return SentenceModel(dict(zip(names, theta[:-2].tolist(), strict=True)), float(theta[-2]))
 
 
 def _fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,6 +93,23 @@ def test_toxic_sentences_are_learned_from_documents():
     assert [bad[s["start"] : s["end"]].strip() for s in found] == ["You vilely runs"]
 
 
+def test_long_clean_documents_are_not_toxic():
+    rng = random.Random(2)
+    clean = ["the", "river", "runs", "over", "old", "stones", "and", "under", "bridges"]
+    texts = [". ".join(" ".join(rng.choices(clean, k=6)) for _ in range(8)) for _ in range(600)]
+    labels = [int(i % 20 == 0) for i in range(600)]  # made up: no word explains the odd ones
+    for i in range(0, 600, 10):
+        texts[i + 1] += ". you vileness"
+        labels[i + 1] = 1
+    model = toxicity.fit_sentences(texts, labels)
+    assert model.document(". ".join(texts[2::10] * 100)) < 0.01
+    assert model.document(". ".join([*texts[2::10] * 100, "you vileness"])) >= 0.3
+
+    hints = toxicity.SentenceModel({"vile": 5.0}, -8.0)
+    assert hints.document(("a vile day. " + "the river runs. " * 150) * 200) < 0.1
+    assert hints.document("a vile day. " * 10) >= 0.3
+
+
 @pytest.mark.parametrize(
     ("job", "label", "least"),
     [(toxicity.toxicity_scores, "toxic", 0.95), (quality.quality_scores, "quality", 0.97)],
