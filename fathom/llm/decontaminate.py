@@ -1,8 +1,11 @@
 """Find documents that hold benchmark items, also with other numbers, names or units.
 
 Words become templates: numbers, units of measure and capitalised words turn into typed
-placeholders, other words into their lower-case form. Windows of five template words are hashed,
-and the windows of a document are looked up among those of the benchmark. An item counts as
+placeholders, other words into their lower-case form. Numbers are split from units, letters and
+operators attached to them. Windows of five template words are hashed, and the windows of a document
+are looked up among those of the benchmark. A second form of the windows keeps names, in lower case,
+so copies in another letter case are found; names that are both replaced and written in lower case
+are not recognised. An item counts as
 present when at least 80% of its windows occur close together with consistent slots: one value of
 the item must stand for one value in the document throughout. So a question with new numbers is
 found, while chance hits and short quotations are not. Where phrases of an item resemble each other,
@@ -38,6 +41,13 @@ BLOCK_CHARS = 16_000_000
 
 _EDGES = "\"'`.,;:!?()[]{}<>«»„“”‘’¿¡*_|"
 _NUMBER = re.compile(r"[+\-−$€£]?\d[\d.,:/]*(?:%|st|nd|rd|th)?", re.IGNORECASE)
+#: Parts of a word with digits: numbers with their sign, currency and ending, letters, operators.
+_PARTS = re.compile(
+    r"(?:(?<![\w)\]%])[+\-−])?[$€£]?\d+(?:[.,:/]\d+)*(?:%|(?:st|nd|rd|th)(?![^\W_]))?"
+    r"|[^\W\d_]+|[+\-−*/=<>^×÷·%$€£]",
+    re.IGNORECASE,
+)
+_DIGIT = re.compile(r"\d")
 _UNITS = frozenset(
     "mm cm m km in ft yd mi mile miles inch inches foot feet yard yards meter meters metre metres "
     "mg g kg lb lbs oz ton tons gram grams pound pounds ounce ounces ml l liter liters litre litres "
@@ -55,6 +65,19 @@ _NUMBER_SLOT, _UNIT_SLOT, _NAME_SLOT = "\0number", "\0unit", "\0name"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def split_word(word: str) -> list[str]:
+    """The word itself, or its parts if it holds a number among other things."""
+    bare = word.strip(_EDGES)
+    if not _DIGIT.search(bare) or _NUMBER.fullmatch(bare):
+        return [word]
+    return _PARTS.findall(bare)
+
+
+def split_text(text: str) -> list[str]:
+    """All words of ``text``, numbers apart from what is attached to them."""
+    return [part for word in text.split() for part in split_word(word)]
+
+
 def template_word(word: str) -> str:
     """The typed placeholder that stands for ``word``, or the word itself in lower case."""
     bare = word.strip(_EDGES) or word
@@ -69,10 +92,16 @@ def template_word(word: str) -> str:
 
 
 class _Codes(dict):
-    """64-bit codes of words by their template; the commonest are kept."""
+    """For each part of a word, 64-bit codes of its template and of the form that keeps names.
 
-    def __missing__(self, word: str) -> int:
-        code = xxhash.xxh64_intdigest(template_word(word).encode("utf-8", "surrogatepass"))
+    The codes are joined as bytes; those of the commonest words are kept.
+    """
+
+    def __missing__(self, word: str) -> bytes:
+        code = b""
+        for part in split_word(word):
+            for form in (template_word(part), template_word(part.casefold())):
+                code += xxhash.xxh64_digest(form.encode("utf-8", "surrogatepass"))
         if len(self) < 500_000:
             self[word] = code
         return code
@@ -81,29 +110,42 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def window_codes(words: list[str]) -> np.ndarray:
-    """Hashes of all windows of ``words`` as templates; of the whole sequence if it is shorter."""
-    codes = np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
-    size = min(WINDOW, len(codes))
-    total = np.full(len(codes) - size + 1 if size else 0, size, np.uint64)
+def window_codes(text: str) -> np.ndarray:
+    """Hashes of all windows of ``text``; of the whole text if it is shorter.
+
+    The first row has the windows as templates, the second those that keep names.
+    """
+    joined = b"".join(map(_CODES.__getitem__, text.split()))
+    codes = np.ascontiguousarray(np.frombuffer(joined, np.uint64).reshape(-1, 2).T)
+    size = min(WINDOW, codes.shape[1])
+    count = codes.shape[1] - size + 1 if size else 0
+    total = np.full((2, count), size, np.uint64)
     for i in range(size):
-        total = total * _STEP + codes[i : i + len(total)]
+        total = total * _STEP + codes[:, i : i + count]
     return total ^ (total >> np.uint64(29))
 
 
+def _both_forms(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of all windows, the second form only where it differs."""
+    named = np.flatnonzero(codes[0] != codes[1])
+    places = np.concatenate([np.arange(codes.shape[1]), named])
+    return np.concatenate([codes[0], codes[1, named]]), places
+
+
 class BenchmarkIndex:
     """Windows of a block of benchmark items, sorted by hash behind a small filter."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.ids = [i for i, _ in items]
-        self.words = [text.split() for _, text in items]
-        codes = [window_codes(w) for w in self.words]
-        self.windows = [len(c) for c in codes]
-        every = np.concatenate([*codes, np.zeros(0, np.uint64)])
+        self.words = [split_text(text) for _, text in items]
+        codes = [window_codes(text) for _, text in items]
+        self.windows = [c.shape[1] for c in codes]
+        forms = [_both_forms(c) for c in codes]
+        every = np.concatenate([*(c for c, _ in forms), np.zeros(0, np.uint64)])
         order = np.argsort(every, kind="stable")
         self.codes = every[order]
-        self.item = np.repeat(np.arange(len(items)), self.windows)[order]
-        self.at = np.concatenate([*map(np.arange, self.windows), np.zeros(0, np.int64)])[order]
+        self.item = np.repeat(np.arange(len(items)), [len(c) for c, _ in forms])[order]
+        self.at = np.concatenate([*(at for _, at in forms), np.zeros(0, np.int64)])[order]
         self.filter = np.zeros(1 << 22, bool)
         self.filter[self.codes >> np.uint64(42)] = True
 
@@ -115,19 +157,19 @@ class BenchmarkIndex:
         Values come from the hits at ``offset``. Hits elsewhere, which parallel phrases of the item
         cause too, only give values for windows without a hit there, the longest runs first.
         """
-        own = self.words[item]
-        is_slot = [template_word(w)[0] == "\0" for w in own]
+        is_slot = [template_word(w)[0] == "\0" for w in self.words[item]]
+        own = [w.strip(_EDGES).casefold() for w in self.words[item]]
         slots, runs = {}, defaultdict(set)
         for at, place in sorted(set(hits)):
             slots[at, place] = [
-                (own[at + i].strip(_EDGES), words[place + i].strip(_EDGES))
+                (own[at + i], words[place + i].strip(_EDGES).casefold())
                 for i in range(min(WINDOW, len(own)))
                 if is_slot[at + i]
             ]
             runs[place - at].add(at)
         value: dict[str, str] = {}
         if all(is_slot):
-            value = {w.strip(_EDGES): w.strip(_EDGES) for w in own}  # only the item itself fits
+            value = {w: w for w in own}  # only the item itself fits
             runs.clear()
         run = offset
         while runs:
@@ -144,22 +186,23 @@ class BenchmarkIndex:
 
     def find(self, text: str) -> list[dict]:
         """Items present in ``text``, each with its share of windows found."""
-        words = text.split()
-        codes = window_codes(words)
-        places = np.flatnonzero(self.filter[codes >> np.uint64(42)])
-        if not len(places):
+        codes, places = _both_forms(window_codes(text))
+        known = np.flatnonzero(self.filter[codes >> np.uint64(42)])
+        if not len(known):
             return []
-        first = np.searchsorted(self.codes, codes[places], "left")
-        last = np.searchsorted(self.codes, codes[places], "right")
+        codes, places = codes[known], places[known]
+        first = np.searchsorted(self.codes, codes, "left")
+        last = np.searchsorted(self.codes, codes, "right")
         hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for place, i, j in zip(places.tolist(), first.tolist(), last.tolist(), strict=True):
             for k in range(i, j):
                 hits[int(self.item[k])].append((int(self.at[k]), place))
-        found = []
+        found, words = [], []
         for item, pairs in hits.items():
             least = SHARE * self.windows[item]
             if len({at for at, _ in pairs}) < least:
                 continue
+            words = words or split_text(text)
             # An occurrence keeps the distance between places in the item and in the text.
             slack = self.windows[item] // 4 + 1
             best = 0

@@ -127,3 +127,15 @@ def test_items_of_parallel_phrases_are_found_anywhere():
         assert index.find(text) == [{"item_id": 1, "share": 1.0}], before
     words = item.split()
     assert index.find(" ".join([*words[:15], "well", *words[15:]]))
+
+
+def test_items_in_another_case_or_with_attached_units_are_found():
+    item = "If Tom cuts 12cm off a rope of 6m and solves 2x+3=7 what length does Tom tell Ann in Oslo"
+    index = decontaminate.BenchmarkIndex([(1, item)])
+    changed = item.replace("12cm", "15 cm").replace("6m", "8m").replace("2x+3=7", "5x + 4 = 19")
+    for text in (changed, item.lower(), item.upper(), item.title(), changed.lower()):
+        assert index.find(f"some words before, {text} and after") == [{"item_id": 1, "share": 1.0}]
+    assert decontaminate.BenchmarkIndex([(1, item.lower())]).find(item)
+    assert decontaminate.split_text("(-5kg), 3rd $4.50 x=-2 a-b 1,000 7%") == (
+        ["-5", "kg", "3rd", "$4.50", "x", "=", "-2", "a-b", "1,000", "7%"]
+    )
