@@ -1,4 +1,4 @@
-"""Account ledgers: validation, deposits, withdrawals and serial transfer settlement.
+"""Account ledgers: validation, deposits, withdrawals, serial settlement and statements.
 
 Accounts are ``(account_id, balance)`` with opening balances in minor units; transfers are
 ``(seq, src, dst, amount)`` with a unique ``seq``. Settlement must equal applying valid
@@ -6,49 +6,48 @@ transfers one at a time in ascending ``seq``: a transfer is accepted when its am
 strictly below the source's current balance (an account is never emptied), and a rejected
 transfer changes nothing.
 
-Serial settlement runs as rounds of a per-account fold. Each round decides every account's
-debits afresh in ``seq`` order, counting only the credits whose transfers the previous round
-accepted (the first round assumes all are accepted). If every flag before some transfer is
-right, that transfer's flag is right after the next round, so the first wrong flag moves
-forward every round; when no flag changes, the flags equal serial execution. There is no
-round limit: the loop always ends, and ends early on realistic logs.
-
-A transfer has a leg for the account that pays and one for the account that receives. Legs are
-written once. A round folds them per account in ``seq`` order, as a stream of Arrow batches, and
-writes only the decisions that it changed; the next round folds only accounts that those credit.
-An account with many legs is cut into chunks by ``seq``, folded side by side, and every chunk's
-start balance is carried over from the chunk before it.
+Settlement narrows balances down. A round folds every account's transfers in ``seq`` order and keeps
+the least and the greatest balance that it can have, whatever becomes of the transfers still open.
+An amount below the least balance is accepted for good, one that reaches the greatest is rejected
+for good, and what is decided no longer widens the bounds. Only open transfers, and those accepted in
+the round before, go to the next round, with the known part of their source's balance.
+
+Open transfers wait for each other in chains, which rounds alone would follow link by link. So once
+few enough are left, or a round hardly settles any, the first ``REPLAY_TRANSFERS`` of them are
+applied one after the other in one task. The number of rounds thus depends on how many transfers
+are in doubt, not on how many an account has.
+
+An account with very many transfers is cut into chunks by ``seq``, folded side by side. A chunk
+starts from what is known of those before it; sums per chunk are enough for that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fathom.session import ScratchTables, work_dir
 
-# Kinds of ledger row. KNOWN rows tell what an earlier round decided about a transfer.
-OPENING, CREDIT, DEBIT, SELF, KNOWN = 0, 1, 2, 3, 4
-# Opening rows sort before every transfer of their chunk.
-OPENING_SEQ = -(1 << 63)
-# An account's legs are cut into chunks of about this many.
+#: An account's transfers are cut into chunks of about this many.
 CHUNK_LEGS = 1 << 18
-
-# ``at`` orders rows of one seq: what rounds decided, in their order, and then the leg itself.
-LEG_AT = (1 << 31) - 1
-LEGS = (
-    "account long, chunk long, seq long, at int, kind int, amount long, other long, "
-    "other_chunk long, accepted boolean"
-)
-# A decision that a round changed or, with a null ``seq``, the state of a chunk after the round.
-CHANGES = (
-    "account long, chunk long, seq long, other long, other_chunk long, accepted boolean, "
-    "start long, close long, need long, net long"
+#: Transfers that one task applies one after the other.
+REPLAY_TRANSFERS = 1 << 18
+#: A round that leaves more than this share of the open transfers open is followed by a replay.
+SLOW_ROUND = 0.9
+
+#: Start rows of chunks come before all their transfers.
+FIRST_SEQ = -(1 << 63)
+START, CREDIT, DEBIT = 0, 1, 2
+
+#: Transfers under settlement. ``known`` is the decided part of the source's balance before the
+#: transfer, as of the last round; a null ``accepted`` is open, a null chunk an account of one.
+OPEN = (
+    "seq long, src long, dst long, amount long, src_chunk long, dst_chunk long, known long, "
+    "accepted boolean"
 )
-SETTLED = "account long, seq long, kind int, amount long, flag boolean, balance_after long"
 
 
 def distinct_transfers(transfers: DataFrame) -> DataFrame:
@@ -77,243 +76,250 @@ def validate(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     return t.withColumn("reason", reason).drop("_src_ok", "_dst_ok")
 
 
+def _chunk_spans(stats: DataFrame, chunk_legs: int) -> DataFrame:
+    """Accounts with more legs than one chunk takes: first seq and seqs per chunk."""
+    span = F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(chunk_legs) / F.col("n")).cast("long")
+    return stats.where(F.col("n") > chunk_legs).select("account", "lo", span.alias("span"))
+
+
 def busy_accounts(valid: DataFrame, chunk_legs: int = CHUNK_LEGS) -> DataFrame:
-    """Accounts with more legs than one chunk takes: first seq, seqs per chunk and last chunk."""
+    """The spans of chunks for accounts that send and receive very many transfers."""
     paid = valid.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("account"), "seq")
     stats = valid.select(F.col("src").alias("account"), "seq").unionByName(paid).groupBy("account")
     stats = stats.agg(F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
-    span = F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(chunk_legs) / F.col("n")).cast("long")
-    return stats.where(F.col("n") > chunk_legs).select(
-        "account", "lo", span.alias("span"), F.floor((F.col("hi") - F.col("lo")) / span).alias("last_chunk")
-    )
+    return _chunk_spans(stats, chunk_legs)
 
 
 def _with_chunk(df: DataFrame, busy: DataFrame, account: str) -> DataFrame:
-    """Add ``<account>_chunk``, the chunk of that account in which the transfer falls."""
+    """Add ``<account>_chunk``: the chunk in which a transfer falls, null where there is only one."""
     spans = busy.select(F.col("account").alias(account), "lo", "span")
-    chunk = F.coalesce(F.floor((F.col("seq") - F.col("lo")) / F.col("span")), F.lit(0))
+    chunk = F.floor((F.col("seq") - F.col("lo")) / F.col("span"))
     return df.join(spans, account, "left").withColumn(f"{account}_chunk", chunk).drop("lo", "span")
 
 
-def _columns(schema: str) -> list[str]:
-    return [c.split()[0] for c in schema.split(", ")]
-
-
-def _rows(df: DataFrame, **columns: Column | str) -> DataFrame:
-    """Ledger rows in the form of ``LEGS``; columns not named are null."""
-    types = dict(c.split() for c in LEGS.split(", "))
-    named = {k: F.col(v) if isinstance(v, str) else v for k, v in columns.items()}
-    return df.select(*[named.get(k, F.lit(None)).cast(t).alias(k) for k, t in types.items()])
-
-
-def transfer_legs(valid: DataFrame, accounts: DataFrame, busy: DataFrame, debits_only: bool = False) -> DataFrame:
-    """An opening row per chunk of every account, and the legs of every valid transfer.
-
-    Every chunk starts from the account's opening balance until rounds carry a better one over.
-    ``debits_only`` makes every transfer a plain withdrawal from ``src``.
-    """
-    chunked = _with_chunk(_with_chunk(valid, busy, "src"), busy, "dst")
-    leg = {"seq": "seq", "at": F.lit(LEG_AT), "amount": "amount"}
-    kind = F.when((F.col("src") == F.col("dst")) & ~F.lit(debits_only), SELF).otherwise(DEBIT)
-    debits = _rows(
-        chunked, **leg, account="src", chunk="src_chunk", kind=kind, other="dst", other_chunk="dst_chunk"
+def _legs(transfers: DataFrame) -> DataFrame:
+    """Each transfer as seen by its source and, where another account receives it, by that one."""
+    rest = ["seq", "amount", "dst", "dst_chunk", "known", "accepted"]
+    debits = transfers.select(
+        F.col("src").alias("account"), F.col("src_chunk").alias("chunk"), F.lit(DEBIT).alias("kind"), *rest
     )
-    credits = _rows(
-        chunked.where(F.col("src") != F.col("dst")),
-        **leg, account="dst", chunk="dst_chunk", kind=F.lit(CREDIT), other="src", other_chunk="src_chunk",
+    credits = transfers.where("src != dst").select(
+        F.col("dst").alias("account"), F.col("dst_chunk").alias("chunk"), F.lit(CREDIT).alias("kind"), *rest
     )
-    last = accounts.join(busy.select(F.col("account").alias("account_id"), "last_chunk"), "account_id", "left")
-    last = last.withColumn("last_chunk", F.coalesce("last_chunk", F.lit(0)))
-    chunks = last.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), "last_chunk")))
-    return _openings(chunks, "account_id", "balance", F.lit(0)).unionByName(debits).unionByName(credits)
-
-
-def _openings(chunks: DataFrame, account: str, balance: str, at: Column) -> DataFrame:
-    return _rows(
-        chunks, account=account, chunk="chunk", seq=F.lit(OPENING_SEQ), at=at, kind=F.lit(OPENING),
-        amount=balance, other_chunk="last_chunk",
+    return debits.unionByName(credits.where("dst IS NOT NULL"))
+
+
+def _chunk_starts(legs: DataFrame) -> DataFrame:
+    """For every chunk, what earlier chunks change: newly known, at the least and at the most."""
+    moves = (F.col("kind") == CREDIT) | F.col("dst").isNull() | (F.col("dst") != F.col("account"))
+    signed = F.when(F.col("kind") == CREDIT, F.col("amount")).otherwise(-F.col("amount"))
+    known = F.when(F.col("accepted"), signed).otherwise(0)
+    unsure = F.when(F.col("accepted").isNull(), signed).otherwise(0)
+    sums = legs.where(moves & F.col("chunk").isNotNull()).groupBy("account", "chunk")
+    sums = sums.agg(
+        F.sum(known).alias("known"),
+        F.sum(known + F.least(unsure, F.lit(0))).alias("least"),
+        F.sum(known + F.greatest(unsure, F.lit(0))).alias("most"),
+    )
+    before = Window.partitionBy("account").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return sums.select(
+        "account",
+        "chunk",
+        F.lit(START).alias("kind"),
+        F.lit(FIRST_SEQ).alias("seq"),
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("known", "least", "most")],
     )
 
 
-def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    types = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
-    columns = zip(*rows) if rows else [()] * len(_columns(schema))
-    arrays = [pa.array(v, types[c.split()[1]]) for v, c in zip(columns, schema.split(", "), strict=True)]
-    return pa.RecordBatch.from_arrays(arrays, _columns(schema))
-
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows in the form of ``OPEN``."""
+    fields = [c.split() for c in OPEN.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [()] * len(fields)
+    types = {"long": pa.int64(), "boolean": pa.bool_()}
+    arrays = [pa.array(v, types[t]) for v, (_, t) in zip(columns, fields, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, [name for name, _ in fields])
 
-def _values(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Rows of a batch as plain values, nulls as 0; much faster than Arrow's own lists."""
-    filled = (c.cast(pa.int64()).fill_null(0).to_numpy() for c in batch.columns)
-    return zip(*(c.tolist() for c in filled), strict=True)
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Rows of a batch as plain values; NumPy lists columns without nulls much faster."""
+    columns = (c.to_pylist() if c.null_count else c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns)
+    return zip(*columns, strict=True)
 
-def _fold(every_leg: bool) -> Callable:
-    """Fold sorted ledger rows: emit every leg as settled, or only what a round changed.
 
-    A chunk of a busy account also reports its closing balance, ``need`` (it accepts every debit
-    when it starts above this balance) and ``net`` (its balance change in that case).
-    """
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, start, balance, need, net, last_chunk = None, 0, 0, OPENING_SEQ, 0, 0
-        known, known_flag = None, True
-
-        def state() -> list[tuple]:
-            if every_leg or not last_chunk:
-                return []
-            return [(*group, None, None, None, None, start, balance, need, net)]
-
-        for batch in batches:
-            out = []
-            for account, chunk, seq, _, kind, amount, other, other_chunk, accepted in _values(batch):
-                if (account, chunk) != group:
-                    out += state()
-                    group, need, net, known = (account, chunk), OPENING_SEQ, 0, None
-                if kind == OPENING:
-                    start = balance = amount
-                    last_chunk = other_chunk
-                    continue
-                if kind == KNOWN:
-                    known, known_flag = seq, accepted == 1
+def _narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold sorted legs with bounds on the balance; returns the transfers that were open."""
+    group, known, least, most = None, 0, 0, 0
+    for batch in batches:
+        out = []
+        for row in _rows(batch):
+            account, chunk, kind, seq, amount, dst, dst_chunk, before, accepted, low, high = row
+            if (account, chunk) != group:
+                group, known, least, most = (account, chunk), 0, 0, 0
+            if kind == START:
+                known, least, most = before, low, high
+            elif kind == CREDIT:
+                most += amount
+                if accepted:
+                    known += amount
+                    least += amount
+            else:
+                low, high, flag = before + least, before + most, accepted
+                if accepted is None:
+                    if amount <= 0 or amount >= high:
+                        flag = False
+                    elif amount < low:
+                        flag = True
+                    out.append((seq, account, dst, amount, chunk, dst_chunk, before + known, flag))
+                if dst == account or flag is False:
                     continue
-                before = flag = known_flag if known == seq else True
-                if kind == CREDIT:
-                    if flag:
-                        balance += amount
-                        net += amount
+                if flag:
+                    low, high = max(low - amount, 1), high - amount
+                    if accepted:
+                        known -= amount
                 else:
-                    flag = 0 < amount < balance
-                    if amount > 0:
-                        need = max(need, amount - net)
-                        if kind == DEBIT:
-                            net -= amount
-                            balance -= amount if flag else 0
-                if every_leg:
-                    out.append((account, seq, kind, amount, flag, balance))
-                elif flag != before:
-                    out.append((account, chunk, seq, other, other_chunk, flag, None, None, None, None))
-            yield _batch(out, SETTLED if every_leg else CHANGES)
-        if group is not None and not every_leg:
-            yield _batch(state(), CHANGES)
-
-    return fold
-
-
-def _folded(rows: DataFrame, every_leg: bool = False) -> DataFrame:
-    return (
-        rows.repartition("account", "chunk")
-        .sortWithinPartitions("account", "chunk", "seq", "at")
-        .mapInArrow(_fold(every_leg), SETTLED if every_leg else CHANGES)
-    )
-
+                    # Accepted, it leaves at least 1; rejected, the balance was no more than it.
+                    low, high = min(low, 1) if low <= amount else low - amount, max(high - amount, amount)
+                least, most = low - before, high - before
+        yield _batch(out)
 
-_STARTS = "account long, chunk long, balance long, last_chunk long, moved boolean"
 
-
-def _carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The balance every chunk should start from, given the chunks of each account in order.
-
-    A chunk that starts above its ``need`` accepts every debit, so the next one starts at
-    ``start + net`` at once. Otherwise the next starts at the closing balance of the last fold,
-    which is exact once the chunk's own start has settled.
-    """
-    before, following = None, 0
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply transfers one after the other; returns those that were open, decided."""
+    change: dict[int, int] = {}
     for batch in batches:
         out = []
-        for account, chunk, start, close, need, net in _values(batch):
-            new = following if account == before else start
-            out.append((account, chunk, new, 1, new != start))
-            before, following = account, new + net if new > need else close
-        yield _batch(out, _STARTS)
-
-
-def _chunk_starts(log: DataFrame) -> DataFrame:
-    """Start balances of all chunks of busy accounts, and whether they moved since the last fold."""
-    state = F.max_by(F.struct("start", "close", "need", "net"), "round").alias("s")
-    newest = log.where("seq IS NULL").groupBy("account", "chunk").agg(state)
-    ordered = newest.select("account", "chunk", "s.*").repartition("account")
-    return ordered.sortWithinPartitions("account", "chunk").mapInArrow(_carry, _STARTS)
-
-
-def settle_legs(
-    valid: DataFrame, accounts: DataFrame, chunk_legs: int = CHUNK_LEGS, debits_only: bool = False
+        for row in _rows(batch):
+            seq, src, dst, amount, src_chunk, dst_chunk, known, accepted = row
+            flag = accepted
+            if accepted is None:
+                flag = 0 < amount < known + change.get(src, 0)
+                out.append((seq, src, dst, amount, src_chunk, dst_chunk, known, flag))
+            if flag:
+                change[src] = change.get(src, 0) - amount
+                change[dst] = change.get(dst, 0) + amount
+        yield _batch(out)
+
+
+def settle(
+    valid: DataFrame,
+    accounts: DataFrame,
+    chunk_legs: int = CHUNK_LEGS,
+    replay_transfers: int = REPLAY_TRANSFERS,
 ) -> tuple[DataFrame, int]:
-    """Fold rounds to the fixed point; returns the settled legs and the number of rounds.
+    """``valid`` transfers with ``accepted``, in a written table, and the number of rounds.
 
-    The legs are ``(account, seq, kind, amount, flag, balance_after)`` in a written table, with one
-    opening row per account.
+    A null ``dst`` makes a transfer a plain withdrawal. Every ``src`` must be an account.
     """
     spark = valid.sparkSession
     steps = ScratchTables(spark, "settle")
     try:
         valid = steps.cut(valid.select("seq", "src", "dst", "amount"))
-        busy, n_busy = steps.cut_counted(busy_accounts(valid, chunk_legs))
-        legs = steps.cut(transfer_legs(valid, accounts, busy, debits_only))
-        rows, paths = legs, []
+        busy = steps.cut(busy_accounts(valid, chunk_legs))
+        opening = accounts.select(F.col("account_id").alias("src"), F.col("balance").cast("long").alias("known"))
+        chunked = _with_chunk(_with_chunk(valid, busy, "src"), busy, "dst").join(opening, "src")
+        names = [c.split()[0] for c in OPEN.split(", ")]
+        left = chunked.withColumn("accepted", F.lit(None).cast("boolean")).select(*names)
+        tables, rounds, n_before = [], 0, None
         while True:
-            # A changed transfer within one account has no credit leg that depends on it.
-            spreads = F.col("seq").isNotNull() & (F.col("other") != F.col("account"))
-            changes, n_changes = steps.cut_counted(
-                _folded(rows).withColumn("round", F.lit(len(paths) + 1)), spreads
+            rounds += 1
+            legs = _legs(left)
+            legs = legs.unionByName(_chunk_starts(legs), allowMissingColumns=True).select(
+                "account", "chunk", "kind", "seq", "amount", "dst", "dst_chunk", "known", "accepted", "least", "most"
             )
-            paths.append(steps.newest)
-            log = spark.read.schema(f"{CHANGES}, round int").parquet(*paths)
-            decided = log.where("seq IS NOT NULL")
-            known = {"seq": "seq", "at": "round", "kind": F.lit(KNOWN), "accepted": "accepted"}
-            rows = legs.unionByName(_rows(decided, account="account", chunk="chunk", **known)).unionByName(
-                _rows(decided.where(spreads), account="other", chunk="other_chunk", **known)
+            legs = legs.repartition("account", "chunk").sortWithinPartitions("account", "chunk", "seq")
+            counts = Observation()
+            rejected = F.coalesce(~F.col("accepted"), F.lit(False))
+            folded = legs.mapInArrow(_narrow, OPEN).observe(
+                counts, F.count_if(F.col("accepted").isNull()).alias("open"), F.count_if(~rejected).alias("rows")
             )
-            again = changes.where(spreads).select(F.col("other").alias("account"), F.col("other_chunk").alias("chunk"))
-            n_moved = 0
-            if n_busy:
-                starts, n_moved = steps.cut_counted(_chunk_starts(log), F.col("moved"))
-                rows = rows.unionByName(_openings(starts, "account", "balance", F.lit(1)))
-                again = again.unionByName(starts.where("moved").select("account", "chunk"))
-            if not n_changes and not n_moved:
+            left = steps.cut(folded).where(~rejected)
+            tables.append(steps.newest)
+            n_open, n_rows = counts.get["open"], counts.get["rows"]
+            if not n_open:
                 break
-            rows = rows.join(again.distinct(), ["account", "chunk"], "left_semi")
-        settled = work_dir(spark, "settled-legs")
-        opening = _rows(accounts, account="account_id", seq=F.lit(OPENING_SEQ), kind=F.lit(OPENING), amount="balance")
-        opening = opening.select(
-            "account", "seq", "kind", "amount", F.lit(True).alias("flag"), F.col("amount").alias("balance_after")
-        )
-        _folded(rows, every_leg=True).unionByName(opening).write.parquet(settled)
-        return spark.read.parquet(settled), len(paths)
+            if n_rows > replay_transfers and (n_before is None or n_open < SLOW_ROUND * n_before):
+                n_before = n_open
+                continue
+            first = left
+            if n_rows > replay_transfers:
+                share = replay_transfers / n_rows
+                last = left.approxQuantile("seq", [share / 2], share / 4)[0]
+                first, rest = left.where(F.col("seq") <= last), left.where(F.col("seq") > last)
+            replayed = first.repartition(1).sortWithinPartitions("seq").mapInArrow(_replay, OPEN)
+            decided = steps.cut(replayed)
+            tables.append(steps.newest)
+            if first is left:
+                break
+            left = rest.unionByName(first.where("accepted")).unionByName(decided.where("accepted"))
+            n_before = None
+        settled = work_dir(spark, "settled-transfers")
+        log = spark.read.schema(OPEN).parquet(*tables).where("accepted IS NOT NULL")
+        log.select("seq", "src", "dst", "amount", "accepted").write.parquet(settled)
+        return spark.read.parquet(settled), rounds
     finally:
         steps.close()
 
 
-def decisions(legs: DataFrame) -> DataFrame:
-    """``(seq, accepted)`` of every settled transfer, from its debit or self leg."""
-    return legs.where(F.col("kind").isin(DEBIT, SELF)).select(
-        "seq", F.col("flag").alias("accepted")
-    )
-
-
-def outcomes(transfers: DataFrame, legs: DataFrame) -> DataFrame:
+def outcomes(transfers: DataFrame, settled: DataFrame) -> DataFrame:
     """Every distinct transfer with ``accepted``; transfers that were never valid are rejected."""
-    return transfers.join(decisions(legs), "seq", "left").select(
+    return transfers.join(settled.select("seq", "accepted"), "seq", "left").select(
         "seq", "src", "dst", "amount", F.coalesce("accepted", F.lit(False)).alias("accepted")
     )
 
 
-def account_totals(legs: DataFrame) -> DataFrame:
+def account_totals(accounts: DataFrame, settled: DataFrame) -> DataFrame:
     """Per account: opening and closing balance, accepted debits, money in and out."""
-    accepted = F.col("flag")
-    kind = F.col("kind")
-    return legs.groupBy(F.col("account").alias("account_id")).agg(
-        F.sum(F.when(kind == OPENING, F.col("amount"))).alias("opening_balance"),
-        F.coalesce(F.sum(F.when((kind == CREDIT) & accepted, F.col("amount"))), F.lit(0))
-        .cast("bigint")
-        .alias("total_in"),
-        F.coalesce(F.sum(F.when((kind == DEBIT) & accepted, F.col("amount"))), F.lit(0))
-        .cast("bigint")
-        .alias("total_out"),
-        F.count_if(kind.isin(DEBIT, SELF) & accepted).alias("n_debits"),
-    ).withColumn(
-        "closing_balance", F.col("opening_balance") + F.col("total_in") - F.col("total_out")
+    accepted = settled.where("accepted")
+    moved = F.when(F.col("src") != F.col("dst"), F.col("amount")).otherwise(0)
+    paid = accepted.groupBy(F.col("src").alias("account_id")).agg(
+        F.sum(moved).alias("total_out"), F.count("*").alias("n_debits")
+    )
+    received = accepted.groupBy(F.col("dst").alias("account_id")).agg(F.sum(moved).alias("total_in"))
+    totals = accounts.select("account_id", F.col("balance").alias("opening_balance"))
+    totals = totals.join(paid, "account_id", "left").join(received, "account_id", "left")
+    totals = totals.fillna(0, ["total_in", "total_out", "n_debits"])
+    closing = F.col("opening_balance") + F.col("total_in") - F.col("total_out")
+    return totals.withColumn("closing_balance", closing)
+
+
+def running_balances(changes: DataFrame, accounts: DataFrame, chunk_legs: int = CHUNK_LEGS) -> DataFrame:
+    """``changes`` (``account_id``, ``seq``, ``change``) with ``balance_after`` each of them.
+
+    Accounts with very many changes are summed up in chunks that carry their totals over.
+    """
+    stats = changes.groupBy(F.col("account_id").alias("account")).agg(
+        F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
     )
+    chunked = _with_chunk(changes, _chunk_spans(stats, chunk_legs), "account_id")
+    sums = chunked.where("account_id_chunk IS NOT NULL").groupBy("account_id", "account_id_chunk")
+    before = Window.partitionBy("account_id").orderBy("account_id_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.agg(F.sum("change").alias("total")).select(
+        "account_id", "account_id_chunk", F.sum("total").over(before).alias("carried")
+    )
+    opening = accounts.select("account_id", F.col("balance").alias("opening"))
+    rows = chunked.join(carried, ["account_id", "account_id_chunk"], "left").join(opening, "account_id")
+    so_far = Window.partitionBy("account_id", "account_id_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    balance = F.col("opening") + F.coalesce("carried", F.lit(0)) + F.sum("change").over(so_far)
+    return rows.withColumn("balance_after", balance).select(*changes.columns, "balance_after")
+
+
+def statements(settled: DataFrame, accounts: DataFrame, chunk_legs: int = CHUNK_LEGS) -> DataFrame:
+    """Each accepted transfer on the statement of both its accounts, with the balance it left.
+
+    A transfer within one account appears once, with no change.
+    """
+    accepted = settled.where("accepted")
+    own = F.col("src") == F.col("dst")
+    sent = accepted.select(
+        F.col("src").alias("account_id"),
+        "seq",
+        F.col("dst").alias("other_account"),
+        F.when(own, F.lit(0)).otherwise(-F.col("amount")).alias("change"),
+    )
+    received = accepted.where(~own).select(
+        F.col("dst").alias("account_id"), "seq", F.col("src").alias("other_account"), F.col("amount").alias("change")
+    )
+    return running_balances(sent.unionByName(received), accounts, chunk_legs)
 
 
 def withdrawals(
@@ -329,15 +335,13 @@ def withdrawals(
     considered = (
         transfers.where(F.col("amount").isNotNull())
         .join(ids, "src", "left_semi")
-        .select("seq", "src", F.col("src").alias("dst"), "amount")
+        .select("seq", "src", F.lit(None).cast("long").alias("dst"), "amount")
     )
-    legs, _ = settle_legs(considered, accounts, chunk_legs, debits_only=True)
-    return legs.where(F.col("kind") == DEBIT).select(
-        "seq",
-        F.col("account").alias("src"),
-        "amount",
-        F.col("flag").alias("accepted"),
-        "balance_after",
+    settled, _ = settle(considered, accounts, chunk_legs)
+    change = F.when(F.col("accepted"), -F.col("amount")).otherwise(0)
+    rows = settled.select(F.col("src").alias("account_id"), "seq", "amount", "accepted", change.alias("change"))
+    return running_balances(rows, accounts, chunk_legs).select(
+        "seq", F.col("account_id").alias("src"), "amount", "accepted", "balance_after"
     )
 
 

@@ -21,14 +21,14 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def settle(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Validated transfers (checked once and written), settled legs and the accounts."""
+    """Validated transfers (checked once and written), settled valid ones and the accounts."""
     transfers, accounts = _inputs(spark, data_dir)
     path = work_dir(spark, "checked-transfers")
     ledger.validate(transfers, accounts).write.parquet(path)
     checked = spark.read.parquet(path)
     valid = checked.where(F.col("reason").isNull()).select("seq", "src", "dst", "amount")
-    legs, _ = ledger.settle_legs(valid, accounts)
-    return checked, legs, accounts
+    settled, _ = ledger.settle(valid, accounts)
+    return checked, settled, accounts
 
 
 def transfer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +55,12 @@ def settle_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Raises when the audit finds that settlement created or destroyed money.
     """
     out = out_dir or work_dir(spark, "settle_transfers")
-    checked, legs, accounts = settle(spark, data_dir)
+    checked, settled, accounts = settle(spark, data_dir)
     checked.where(F.col("reason").isNotNull()).select("seq", "reason").write.mode(
         "overwrite"
     ).parquet(f"{out}/quarantine")
-    ledger.outcomes(checked, legs).write.mode("overwrite").parquet(f"{out}/outcomes")
-    ledger.account_totals(legs).select(
+    ledger.outcomes(checked, settled).write.mode("overwrite").parquet(f"{out}/outcomes")
+    ledger.account_totals(accounts, settled).select(
         "account_id", "opening_balance", "closing_balance", "n_debits"
     ).write.mode("overwrite").parquet(f"{out}/balances")
     outcomes = spark.read.parquet(f"{out}/outcomes")
@@ -74,20 +74,26 @@ def settle_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, legs, _ = settle(spark, data_dir)
-    return ledger.account_totals(legs).select(
+    _, settled, accounts = settle(spark, data_dir)
+    return ledger.account_totals(accounts, settled).select(
         "account_id", "opening_balance", "closing_balance", "n_debits"
     )
 
 
 def balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked, legs, accounts = settle(spark, data_dir)
-    return audit(accounts, ledger.account_totals(legs), ledger.outcomes(checked, legs))
+    checked, settled, accounts = settle(spark, data_dir)
+    return audit(accounts, ledger.account_totals(accounts, settled), ledger.outcomes(checked, settled))
 
 
 def account_flow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, legs, _ = settle(spark, data_dir)
-    return ledger.account_totals(legs).select("account_id", "total_in", "total_out")
+    _, settled, accounts = settle(spark, data_dir)
+    return ledger.account_totals(accounts, settled).select("account_id", "total_in", "total_out")
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted transfer on the statements of its accounts, with the balance it left."""
+    _, settled, accounts = settle(spark, data_dir)
+    return ledger.statements(settled, accounts)
 
 
 def apply_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +191,20 @@ FROM acc
 """
 )
 
+ACCOUNT_STATEMENTS_SQL = (
+    _SERIAL
+    + """,
+legs AS (
+  SELECT v.src AS account_id, v.seq, v.dst AS other_account, CASE WHEN v.src = v.dst THEN 0 ELSE -v.amount END AS change
+  FROM v JOIN decided d USING (seq) WHERE d.accepted
+  UNION ALL
+  SELECT v.dst, v.seq, v.src, v.amount FROM v JOIN decided d USING (seq) WHERE d.accepted AND v.src <> v.dst)
+SELECT account_id, seq, other_account, change::BIGINT AS change,
+       (acc.balance + sum(change) OVER (PARTITION BY account_id ORDER BY seq))::BIGINT AS balance_after
+FROM legs JOIN acc USING (account_id)
+"""
+)
+
 APPLY_WITHDRAWALS_SQL = f"""
 WITH RECURSIVE
 c AS (SELECT t.seq, t.src, t.amount, a.balance,

@@ -59,12 +59,12 @@ class BatchSettler:
             log = log.where(F.col("seq") > settled_to)
         checked = ledger.validate(fresh.unionByName(newest(log, "seq", TRANSFER)), self.accounts)
         valid = checked.where(F.col("reason").isNull()).select("seq", *TRANSFER)
-        legs, _ = ledger.settle_legs(valid, opening)
-        self.outcomes.write(ledger.outcomes(checked, legs), batch_id)
+        settled, _ = ledger.settle(valid, opening)
+        self.outcomes.write(ledger.outcomes(checked, settled), batch_id)
         invalid = ledger.validate(fresh, self.accounts).where(F.col("reason").isNotNull())
         self.quarantine.write(invalid, batch_id)
         closing = F.col("closing_balance").alias("balance")
-        self.balances.write(ledger.account_totals(legs).select("account_id", closing), batch_id)
+        self.balances.write(ledger.account_totals(opening, settled).select("account_id", closing), batch_id)
         self.balances.at(spark, batch_id).write.mode("overwrite").parquet(self.current)
         top = self.progress.before(spark, batch_id).agg(F.max("last_seq")).first()[0]
         top = max((s for s in (top, last) if s is not None), default=None)

@@ -1,4 +1,4 @@
-"""Serial settlement by fixed-point folds, checked against a serial Python ledger."""
+"""Settlement by narrowing bounds and replays, checked against a serial Python ledger."""
 
 from __future__ import annotations
 
@@ -18,9 +18,9 @@ def _settle(spark, accounts, transfers, **chunking):
     tr = spark.createDataFrame(transfers, TRANSFERS)
     checked = ledger.validate(tr, acc)
     valid = checked.where(F.col("reason").isNull()).select("seq", "src", "dst", "amount")
-    legs, rounds = ledger.settle_legs(valid, acc, **chunking)
-    flags = {r["seq"]: r["accepted"] for r in ledger.outcomes(checked, legs).collect()}
-    balances = {r["account_id"]: r["closing_balance"] for r in ledger.account_totals(legs).collect()}
+    settled, rounds = ledger.settle(valid, acc, **chunking)
+    flags = {r["seq"]: r["accepted"] for r in ledger.outcomes(checked, settled).collect()}
+    balances = {r["account_id"]: r["closing_balance"] for r in ledger.account_totals(acc, settled).collect()}
     return flags, balances, rounds
 
 
@@ -61,8 +61,8 @@ def test_withdrawals_strict_guard(spark):
     assert rows[-1]["balance_after"] == 1
 
 
-@pytest.mark.parametrize("seed,opening", [(1, 50), (2, 200), (3, 20)])
-def test_settlement_equals_serial_replay(spark, seed, opening):
+@pytest.mark.parametrize("seed,opening,replay", [(1, 50, 1 << 18), (2, 200, 20), (3, 20, 60), (4, 200, 0)])
+def test_settlement_equals_serial_replay(spark, seed, opening, replay):
     rng = random.Random(seed)
     accounts = [(a, opening if a else 5000) for a in range(12)]
     transfers = []
@@ -72,7 +72,7 @@ def test_settlement_equals_serial_replay(spark, seed, opening):
         amount = rng.choice([rng.randint(1, 60), rng.randint(1, 60), 0, -5, 10**9, None])
         transfers.append((seq, src, dst, amount))
     want_flags, want_bal = _serial(accounts, transfers)
-    flags, bal, _ = _settle(spark, accounts, transfers)
+    flags, bal, _ = _settle(spark, accounts, transfers, replay_transfers=replay)
     assert flags == want_flags
     assert bal == want_bal
     assert sum(bal.values()) == sum(b for _, b in accounts)
@@ -92,7 +92,7 @@ def test_hot_accounts_folded_in_chunks_equal_serial_replay(spark, seed, opening,
             src, dst = rng.randint(0, 7), rng.randint(0, 7)
         transfers.append((seq, src, dst, rng.randint(1, 40)))
     want_flags, want_bal = _serial(accounts, transfers)
-    flags, bal, _ = _settle(spark, accounts, transfers, chunk_legs=9)
+    flags, bal, _ = _settle(spark, accounts, transfers, chunk_legs=9, replay_transfers=50)
     assert flags == want_flags
     assert bal == want_bal
 
@@ -112,6 +112,38 @@ def test_large_balances_stay_exact_across_chunks(spark):
     assert bal == want_bal
 
 
+def test_rounds_do_not_grow_with_the_transfers_of_an_account(spark):
+    # Six nearly empty accounts, so that almost every transfer hangs on those before it.
+    rounds = []
+    for n in (200, 2000, 20_000):
+        rng = random.Random(9)
+        accounts = [(a, 30) for a in range(6)]
+        transfers = [(seq, rng.randrange(6), rng.randrange(6), rng.randint(1, 40)) for seq in range(n)]
+        flags, bal, count = _settle(spark, accounts, transfers)
+        assert (flags, bal) == _serial(accounts, transfers)
+        rounds.append(count)
+    assert rounds == [1, 1, 1]
+
+
+@pytest.mark.parametrize("chunk_legs", [10**9, 4])
+def test_statements_carry_the_balance_of_each_account(spark, chunk_legs):
+    rng = random.Random(10)
+    accounts = [(0, 500), (1, 20), (2, 0), (3, 7)]
+    transfers = [(seq, rng.choice([0, 0, 1, 2]), rng.randrange(3), rng.randint(1, 60)) for seq in rng.sample(range(900), 80)]
+    flags, _ = _serial(accounts, transfers)
+    balances, want = dict(accounts), {}
+    for seq, src, dst, amount in sorted(transfers):
+        if flags[seq]:
+            for account, other, change in ((src, dst, -amount), (dst, src, amount)):
+                change = 0 if src == dst else change
+                balances[account] += change
+                want[account, seq] = (other, change, balances[account])
+    settled = spark.createDataFrame([(*t, flags[t[0]]) for t in transfers], f"{TRANSFERS}, accepted boolean")
+    rows = ledger.statements(settled, spark.createDataFrame(accounts, ACCOUNTS), chunk_legs).collect()
+    assert len(rows) == len(want)
+    assert {(r.account_id, r.seq): (r.other_account, r.change, r.balance_after) for r in rows} == want
+
+
 @pytest.mark.parametrize("chunk_legs", [10**9, 6])
 def test_withdrawals_equal_serial_guarded_debits(spark, chunk_legs):
     rng = random.Random(chunk_legs % 97)
