@@ -2,8 +2,10 @@
 
 A matrix holds its distinct cells inside its declared shape; missing cells are 0. Products are
 computed block by block: a task adds up one block of the result, reading the blocks of both
-operands in the order of the shared index, so it never holds more than three blocks. Only stored
-cells are multiplied, so a missing cell adds nothing, even against an infinite one.
+operands in the order of the shared index, so it never holds more than three blocks. A long shared
+index is cut into bands that different tasks take, and a second step adds up what they found; so a
+product with few result blocks, such as that of a tall matrix with itself, still uses many tasks.
+Only stored cells are multiplied, so a missing cell adds nothing, even against an infinite one.
 Row form (one dense array per row) is used where a result row must be complete.
 """
 
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Rows and columns of a block. A task of a product holds three blocks of doubles, 6 MB.
 BLOCK = 512
+# Blocks of the shared index that a task takes for one block of the result.
+BAND_BLOCKS = 64
 
 
 def _inside(i: Column, j: Column, rows: Column, cols: Column) -> Column:
@@ -123,12 +127,12 @@ def _add_product(total: np.ndarray, left: tuple, right: tuple) -> None:
 
 
 def _add_up(keys: Sequence[str], block: int) -> Callable:
-    """Add up result blocks from operand blocks sorted by result block, shared index and side."""
+    """Add up result blocks from operand blocks sorted by result block, band, shared index and side."""
 
     def cells(place: tuple, total: np.ndarray) -> pa.RecordBatch:
         i, j = np.nonzero(total)
         out = {k: pa.array([v] * len(i), pa.string()) for k, v in zip(keys, place)}
-        out |= {"i": pa.array(i + place[-2] * block), "j": pa.array(j + place[-1] * block)}
+        out |= {"i": pa.array(i + place[-3] * block), "j": pa.array(j + place[-2] * block)}
         return pa.RecordBatch.from_pydict(out | {"v": pa.array(total[i, j])})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,22 +156,38 @@ def _add_up(keys: Sequence[str], block: int) -> Callable:
     return run
 
 
-def _multiply(left: DataFrame, right: DataFrame, keys: Sequence[str], block: int) -> DataFrame:
-    """Non-zero cells ``(*keys, i, j, v)`` of the products of operands in the form of ``_spread``."""
-    place = [*keys, "bi", "bj"]
+def _multiply(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], longest: int, block: int, band_blocks: int
+) -> DataFrame:
+    """Non-zero cells ``(*keys, i, j, v)`` of the products of operands in the form of ``_spread``.
+
+    ``longest`` is the greatest length of a shared index.
+    """
+    place = [*keys, "bi", "bj", "band"]
     blocks = _spread(left.where("v IS NOT NULL"), keys, "bi", "bj", 0, block).unionByName(
         _spread(right.where("v IS NOT NULL"), keys, "bj", "bi", 1, block)
     )
     schema = ", ".join(f"{k} string" for k in keys) + ", i long, j long, v double"
-    return (
-        blocks.select(*place, "bk", "side", "o", "k", "v")
+    parts = (
+        blocks.withColumn("band", F.floor(F.col("bk") / band_blocks))
+        .select(*place, "bk", "side", "o", "k", "v")
         .repartition(*place)
         .sortWithinPartitions(*place, "bk", "side")
         .mapInArrow(_add_up(keys, block), schema)
     )
+    if longest <= block * band_blocks:
+        return parts
+    return parts.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v")).where("v != 0")
+
+
+def _longest(shapes: DataFrame, length: str) -> int:
+    """Greatest declared length; reads the small table of shapes only."""
+    return shapes.agg(F.max(length)).first()[0] or 0
 
 
-def product_cells(cells: DataFrame, pair_table: DataFrame, block: int = BLOCK) -> DataFrame:
+def product_cells(
+    cells: DataFrame, pair_table: DataFrame, block: int = BLOCK, band_blocks: int = BAND_BLOCKS
+) -> DataFrame:
     """Cell-form products ``C = A B`` for every pair; zero results are left out."""
     keys = ["left_id", "right_id"]
     left = cells.withColumnRenamed("matrix_id", "left_id").join(pair_table, "left_id")
@@ -176,15 +196,19 @@ def product_cells(cells: DataFrame, pair_table: DataFrame, block: int = BLOCK) -
         left.select(*keys, F.col("i").alias("o"), F.col("j").alias("k"), "v", F.col("r_cols").alias("across")),
         right.select(*keys, F.col("j").alias("o"), F.col("i").alias("k"), "v", F.col("l_rows").alias("across")),
         keys,
+        _longest(pair_table, "l_cols"),
         block,
+        band_blocks,
     )
 
 
-def gram_cells(cells: DataFrame, shapes: DataFrame, block: int = BLOCK) -> DataFrame:
+def gram_cells(
+    cells: DataFrame, shapes: DataFrame, block: int = BLOCK, band_blocks: int = BAND_BLOCKS
+) -> DataFrame:
     """Cell-form ``G = transpose(A) A`` per matrix; zero results are left out."""
     sized = cells.join(shapes.select("matrix_id", F.col("n_cols").alias("across")), "matrix_id")
     operand = sized.select("matrix_id", F.col("j").alias("o"), F.col("i").alias("k"), "v", "across")
-    return _multiply(operand, operand, ["matrix_id"], block)
+    return _multiply(operand, operand, ["matrix_id"], _longest(shapes, "n_rows"), block, band_blocks)
 
 
 def dense_rows(cells: DataFrame, dims: DataFrame, keys: Sequence[str] = ("matrix_id",)) -> DataFrame:

@@ -92,20 +92,46 @@ def test_validation_counts(spark):
     assert got == {"a": (True, 3, 1, 2, 1), "z": (False, 1, 0, 1, 0), "e": (True, 0, 0, 0, 0)}
 
 
-@pytest.mark.parametrize("block", [3, 4, 64])
-def test_products_do_not_depend_on_the_block_size(spark, block):
+@pytest.mark.parametrize("block, band", [(3, 64), (4, 1), (2, 2), (64, 64)])
+def test_products_do_not_depend_on_blocks_and_bands(spark, block, band):
     rng = np.random.default_rng(block)
     a = rng.integers(0, 100, (10, 7)) * (rng.random((10, 7)) < 0.7)
     b = rng.integers(0, 100, (7, 5))
     cells = _cells(spark, {"a": a, "b": b})
     shapes = _shapes(spark, [("a", 10, 7, "b", "multiply"), ("b", 7, 5, None, None), ("b2", 7, 5, "b", "multiply")])
     ok, _ = matrix.multiply_pairs(shapes)
-    got = _dense(matrix.product_cells(cells, ok, block).collect(), None, (10, 5))
+    got = _dense(matrix.product_cells(cells, ok, block, band).collect(), None, (10, 5))
     assert (got == a @ b).all()
-    gram = matrix.gram_cells(cells.where("matrix_id = 'a'"), shapes, block).collect()
+    gram = matrix.gram_cells(cells.where("matrix_id = 'a'"), shapes, block, band).collect()
     assert (_dense(gram, None, (7, 7)) == a.T @ a).all()
 
 
+def test_a_tall_matrix_times_itself_is_shared_out(spark):
+    # One block of the result, which the rows of the matrix reach through many bands.
+    rng = np.random.default_rng(12)
+    tall = rng.integers(0, 10, (400, 3))
+    cells = _cells(spark, {"a": tall})
+    shapes = _shapes(spark, [("a", 400, 3, None, None)])
+    seen = spark.sparkContext.accumulator(0)
+    add_up = matrix._add_up
+
+    def counted(keys, block):
+        run = add_up(keys, block)
+
+        def bands(batches):
+            for part in run(batches):
+                seen.add(1)
+                yield part
+
+        return bands
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(matrix, "_add_up", counted)
+        gram = matrix.gram_cells(cells, shapes, 10, 4).collect()
+    assert (_dense(gram, None, (3, 3)) == tall.T @ tall).all() and len(gram) == 9
+    assert seen.value == 10
+
+
 @pytest.mark.parametrize("block", [2, 3, 512])
 def test_infinite_and_nan_cells_meet_stored_cells_only(spark, block):
     inf, nan = float("inf"), float("nan")
