@@ -17,14 +17,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from fathom.sources.tables import read_table
@@ -35,6 +35,9 @@ _WORD_END = re.compile(f"[^{MARK}](?={MARK})")
 #: Characters of a text that go to the model at a time, and up to the end of a word.
 PART_LENGTH = 1 << 18
 
+#: Texts whose pieces a worker holds before it hands them on.
+TEXTS_AT_A_TIME = 128
+
 #: Ids of the pieces of a text and the bytes of the text, from and up to, that each stands for.
 PIECES = pa.struct([(name, pa.list_(pa.int32())) for name in ("ids", "starts", "ends")])
 
@@ -202,9 +205,8 @@ def _encoder(model: bytes) -> PieceEncoder:
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32)
-    values = np.concatenate(rows) if rows else np.empty(0)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
+    offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(rows), pa.int32()))
 
 
 def read_model(path: str) -> bytes:
@@ -212,29 +214,36 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode(text: Column, model: bytes, whole: bool = True) -> Column:
-    """The ``PIECES`` of whole texts; ``whole`` adds the model's begin and end ids around them.
+def _on_pieces(
+    text: Column, model: bytes, result: str, finish: Callable[[pa.StructArray, PieceEncoder], pa.Array]
+) -> Column:
+    """What ``finish`` makes of the pieces of whole texts, a few texts at a time."""
 
-    ``model`` is the content of a model file; it travels with the tasks.
-    """
-
-    @F.arrow_udf("ids array<int>, starts array<int>, ends array<int>")
-    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(result)
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
         before, after = [encoder.model.bos_id()], [encoder.model.eos_id()]
         for texts in batches:
-            rows = []
-            for text in texts.to_pylist():
-                ids, starts, ends = encoder.encode(text or "")
-                if whole:
-                    size = len((text or "").encode())
+            for at in range(0, len(texts), TEXTS_AT_A_TIME):
+                rows = []
+                for text in texts.slice(at, TEXTS_AT_A_TIME):
+                    text = text.as_py() or ""
+                    ids, starts, ends = encoder.encode(text)
                     ids = np.concatenate([before, ids, after])
-                    starts, ends = (np.concatenate([[0], edge, [size]]) for edge in (starts, ends))
-                rows.append((ids, starts, ends))
-            columns = zip(*rows, strict=True) if rows else ([], [], [])
-            yield pa.StructArray.from_arrays([_lists([*c]) for c in columns], fields=[*PIECES])
+                    starts, ends = (np.concatenate([[0], edge, [len(text.encode())]]) for edge in (starts, ends))
+                    rows.append([column.astype(np.int32) for column in (ids, starts, ends)])
+                columns = [_lists([*column]) for column in zip(*rows, strict=True)]
+                yield finish(pa.StructArray.from_arrays(columns, fields=[*PIECES]), encoder)
+
+    return evaluate(text)
 
-    return pieces(text)
+
+def encode(text: Column, model: bytes) -> Column:
+    """The ``PIECES`` of whole texts, between the model's begin and end ids.
+
+    ``model`` is the content of a model file; it travels with the tasks.
+    """
+    return _on_pieces(text, model, "ids array<int>, starts array<int>, ends array<int>", lambda pieces, _: pieces)
 
 
 def decode(ids: Column, model: bytes) -> Column:
@@ -244,15 +253,20 @@ def decode(ids: Column, model: bytes) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _encoder(model).model
         for lists in batches:
-            yield pa.array([decoder.decode(row) for row in lists.to_pylist()], pa.string())
+            # One list of numbers at a time; as Python numbers they take ten times the memory.
+            yield pa.array((decoder.decode(row.values.to_numpy().tolist()) for row in lists), pa.string())
 
     return text(ids)
 
 
-@F.arrow_udf(BinaryType())
-def packed(ids: pa.Array) -> pa.Array:
-    """Arrays of ids as little-endian 32-bit numbers."""
-    return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
+def _digests(pieces: pa.StructArray, encoder: PieceEncoder) -> pa.Array:
+    rows = []
+    for ids in pieces.field("ids"):
+        ids = ids.values.to_numpy()
+        text = encoder.model.decode(ids.tolist())
+        rows.append((len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(text.encode()).hexdigest()))
+    fields = [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
+    return pa.array(rows, pa.struct(fields))
 
 
 def piece_digests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -262,10 +276,7 @@ def piece_digests(spark: SparkSession, data_dir: str, model_path: str | None = N
     """
     model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, data_dir, "documents")
-    ids = docs.select("doc_id", encode(F.col("text"), model)["ids"].alias("ids"))
-    return ids.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+    digests = _on_pieces(
+        F.col("text"), model, "n_tokens long, ids_sha256 string, decoded_sha256 string", _digests
     )
+    return docs.select("doc_id", digests.alias("d")).select("doc_id", "d.*")

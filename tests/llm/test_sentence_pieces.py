@@ -68,10 +68,9 @@ def test_documents_round_trip(spark, model):
     rows = [*enumerate(TEXTS), (50, None), (50, None)]
     table = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, ids int")
     pieces = table.select("text", sp.encode(F.col("text"), model).alias("pieces"))
-    for row in pieces.select("text", "pieces.*", sp.packed("pieces.ids").alias("packed"), sp.decode(F.col("pieces.ids"), model).alias("back")).collect():
+    for row in pieces.select("text", "pieces.*", sp.decode(F.col("pieces.ids"), model).alias("back")).collect():
         expected = library.encode(row.text or "", add_bos=True, add_eos=True)
         assert row.ids == expected and row.back == library.decode(expected)
-        assert bytes(row.packed) == np.array(expected, "<u4").tobytes()
         assert row.ends[-1] == len((row.text or "").encode())
     assert table.limit(0).select(sp.encode(F.col("text"), model)).count() == 0
 
