@@ -8,12 +8,14 @@ id, in blocks of a few megabytes. A difference cover picks six of every 31 posit
 two equal strings of ``SPAN`` bytes have a picked position at the same distance from their starts.
 First, the short strings at the picked positions are compared over all blocks. A suffix around
 which none of them occurs in another document ties with no other to the full depth, and is left
-out of the sort. The remaining suffixes are then sorted one bucket at a time, each bucket a range
-of the suffixes' 64-bit names, and ties in a bucket show which block holds a string first. Blocks
-get the answers as one bit for each string they asked about.
+out of the sort. The remaining suffixes are then sorted one bucket at a time, and ties in a bucket
+show which document holds a string first. Blocks get the answers as one bit for each string they
+asked about.
 
-A block asks for a repeated string once, so thousands of copies add a line each to a bucket, not
-pairs. Memory is bounded by a block, or a longer single document, and by a bucket.
+Strings are told apart by 96 bits of two hashes, which also decide their order. A block asks for a
+repeated string once, so thousands of copies add a line each to a bucket, not pairs. Memory is
+bounded by a slice of a block and by a bucket. A document longer than a block is worked on in
+slices too; only its bytes themselves are held whole.
 
 Null texts count as empty. Documents without an id come before all others. Documents with equal
 ids never repeat each other.
@@ -40,240 +42,309 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 SAMPLE = SPAN - PERIOD + 1
 
-BLOCK_BYTES = 4_000_000
-#: Input bytes whose suffixes share a bucket, and the rounds in which buckets are sorted.
-BUCKET_BYTES = 4_000_000
-ROUNDS = 2
+#: Bytes of a block, and of a slice of a longer document.
+BLOCK_BYTES = 2_000_000
+#: Input bytes whose strings share a bucket.
+BUCKET_BYTES = 2_000_000
+#: Parts of the order of strings that are sorted one after the other, as a power of two.
+TURN_BITS = 2
+TURNS = 1 << TURN_BITS
+_TURN_SHIFT = np.uint64(64 - TURN_BITS)
 
 _LETTERS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-_SLICE = 1 << 15
-
-
-def string_names(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit name for the string of ``length`` bytes at every position that has one."""
-    count = max(0, len(data) - length + 1)
-    names = np.empty(count, np.uint64)
-    for start in range(0, count, _SLICE):
-        size = min(_SLICE, count - start)
-        power, width, done = _LETTERS[data[start : start + size + length - 1]], 1, 0
-        total = np.zeros(size, np.uint64)
-        while True:
-            # ``power`` names strings of ``width`` bytes; the length is a sum of such widths.
-            if length & width:
-                total = total * np.uint64(pow(_BASE, width, 1 << 64)) + power[done : done + size]
-                done += width
-            if width * 2 > length:
-                break
-            power = power[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + power[width:]
-            width *= 2
-        total ^= total >> np.uint64(32)
-        total *= np.uint64(0xD6E8FEB86659FD93)
-        names[start : start + size] = total ^ (total >> np.uint64(29))
-    return names
-
-
-class Block:
-    """Documents end to end, with the strings of one length that are asked about."""
-
-    def __init__(self, data: bytes, ends: np.ndarray, ranks: np.ndarray) -> None:
-        self.data = np.frombuffer(data, np.uint8)
-        self.ends = ends
-        sizes = np.diff(ends, prepend=0)
-        self.room = np.repeat(ends, sizes) - np.arange(len(self.data))
-        self.document = np.repeat(ranks.astype(np.int32), sizes)
-
-    def sort(self, places: np.ndarray, length: int) -> None:
-        """Sort the strings at ``places`` (ascending) by name; equal ones stay in their order."""
-        names = string_names(self.data, length)[places]
-        bits = np.uint64(len(names).bit_length())
-        packed = (names >> bits << bits) | np.arange(len(names), dtype=np.uint64)
-        packed.sort()
-        order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        if np.any(names[order[1:]] < names[order[:-1]]):
-            order = np.argsort(names, kind="stable")
-        names = names[order]
+_AT_A_TIME = 1 << 15
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(29))
+
+
+def string_names(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes, of 64 and 32 bits, of the string of ``length`` bytes at every position with one."""
+    size = max(0, len(data) - length + 1)
+    power, width, done = _LETTERS[data], 1, 0
+    total = np.zeros(size, np.uint64)
+    while True:
+        # ``power`` hashes strings of ``width`` bytes; the length is a sum of such widths.
+        if length & width:
+            total = total * np.uint64(pow(_BASE, width, 1 << 64)) + power[done : done + size]
+            done += width
+        if width * 2 > length:
+            break
+        power = power[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + power[width:]
+        width *= 2
+    # The longest strings hashed on the way cover this one from both ends.
+    check = _mixed(power[:size]) + _mixed(power[length - width :][:size] + np.uint64(1))
+    return _mixed(total), (_mixed(check) >> np.uint64(32)).astype(np.uint32)
+
+
+def equal_groups(names: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by name in which equal strings are neighbours, and where each of them starts."""
+    order = np.argsort(names)
+    for _ in range(2):
+        same = names[order[1:]] == names[order[:-1]]
+        alike = same & (checks[order[1:]] == checks[order[:-1]])
+        if alike.sum() == same.sum():
+            break
+        # Different strings share a name.
+        order = np.lexsort((checks, names))
+    return order, np.flatnonzero(np.append(True, ~alike)[: len(order)])
+
+
+class Strings:
+    """The strings of one length at some places, with equal ones together, by name."""
+
+    def __init__(self, places: np.ndarray, names: np.ndarray, checks: np.ndarray, documents: np.ndarray):
+        order, starts = equal_groups(names, checks)
         self.places = places[order]
-        self.starts = np.flatnonzero(np.append(True, names[1:] != names[:-1])[: len(names)])
-        self.sizes = np.diff(np.append(self.starts, len(names)))
-        self.names = names[self.starts]
+        self.sizes = np.diff(np.append(starts, len(order)))
+        self.names, self.checks = names[order[starts]], checks[order[starts]]
+        self.documents = documents[self.places]
+        self.first, self.last = (
+            edge.reduceat(self.documents, starts) if len(starts) else starts for edge in (np.minimum, np.maximum)
+        )
+
 
-    def sort_samples(self) -> None:
+class Slice:
+    """The strings that start in up to ``BLOCK_BYTES`` bytes of a block, and some bytes more."""
+
+    def __init__(self, row: dict, start: int) -> None:
+        data, ends, ids = row["data"], row["ends"], row["ids"]
+        stop = min(start + BLOCK_BYTES, len(data))
+        self.start, self.own = start, stop - start
+        self.data = data[start : stop + SPAN - 1]
+        ends = np.clip(ends - start, 0, len(self.data)).astype(np.int32)
+        sizes = np.diff(ends, prepend=np.int32(0))
+        new = [k > 0 and a != b for k, (a, b) in enumerate(zip(ids, ids[:1] + ids))]
+        self.documents = np.repeat(np.cumsum(new, dtype=np.int32), sizes)
+        self.room = np.repeat(ends, sizes)
+        self.room -= np.arange(len(self.data), dtype=np.int32)
+
+    def strings(self, wanted: np.ndarray, length: int, turns: range) -> Iterator[Strings]:
+        """The strings at the ``wanted`` places, one part of their order after the other."""
+        wanted = wanted & (self.room >= length)
+        found = []
+        for start in range(0, len(wanted), _AT_A_TIME):
+            at = np.flatnonzero(wanted[start : start + _AT_A_TIME])
+            if len(at):
+                names, checks = string_names(self.data[start : start + _AT_A_TIME + length - 1], length)
+                if len(turns) < TURNS:
+                    at = at[np.isin(names[at] >> _TURN_SHIFT, turns)]
+                found.append(((at + start).astype(np.int32), names[at], checks[at]))
+        if not found:
+            found = [(np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.uint32))]
+        places, names, checks = (np.concatenate(column) for column in zip(*found, strict=True))
+        del found
+        turn = (names >> _TURN_SHIFT).astype(np.uint8)
+        for number in turns:
+            now = turn == number
+            yield Strings(places[now], names[now], checks[now], self.documents)
+
+    def samples(self, turns: range = range(TURNS)) -> Iterator[Strings]:
         picked = np.zeros(PERIOD, bool)
         picked[list(COVER)] = True
-        at = np.flatnonzero(np.resize(picked, len(self.data)) & (self.room >= SAMPLE))
-        self.sort(at, SAMPLE)
+        return self.strings(np.resize(picked, len(self.data)), SAMPLE, turns)
+
+    def suffixes(self, near: np.ndarray, turns: range = range(TURNS)) -> Iterator[Strings]:
+        wanted = np.zeros(len(self.data), bool)
+        wanted[: self.own] = near[self.start : self.start + self.own]
+        return self.strings(wanted, SPAN, turns)
 
-    def sort_suffixes(self, shared: np.ndarray) -> None:
-        """Sort the suffixes near samples found in another document, here or (``shared``) elsewhere."""
-        first = self.document[self.places[self.starts]]
-        last = self.document[self.places[self.starts + self.sizes - 1]]
-        near = self.places[np.repeat(shared | (first != last), self.sizes)]
-        change = np.zeros(len(self.data) + PERIOD, np.int32)  # places moved by a period less one
-        change[near] += 1
-        change[near + PERIOD] -= 1
-        close = np.cumsum(change)[PERIOD - 1 : len(self.data) + PERIOD - 1] > 0
-        self.sort(np.flatnonzero(close & (self.room >= SPAN)), SPAN)
 
-    def repeated(self, earlier: np.ndarray) -> np.ndarray:
-        """Which bytes to remove; ``earlier`` tells the sorted strings that earlier blocks hold."""
-        first = np.repeat(self.document[self.places[self.starts]], self.sizes)
-        again = np.repeat(earlier, self.sizes) | (first != self.document[self.places])
-        change = np.zeros(len(self.data) + 1, np.int32)
-        change[self.places[again]] += 1
-        change[self.places[again] + SPAN] -= 1
-        return np.cumsum(change)[:-1] > 0
+def _covered(places: list[np.ndarray], before: int, after: int, size: int) -> np.ndarray:
+    """Which of ``size`` places lie up to ``before`` ahead of one of ``places`` or less than ``after`` behind."""
+    change = np.zeros(before + size + after, np.int32)
+    for some in places:
+        change[some] += 1
+        change[some + before + after] -= 1
+    np.cumsum(change, out=change)
+    return change[before : before + size] > 0
 
 
-_BLOCK = "ids array<bigint>, ends array<bigint>, data binary"
+_BLOCK = "ids array<bigint>, ends array<bigint>, data binary, back int"
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lay sorted documents end to end; equal ids never part."""
-    ids, texts, size = [], [], 0
-
-    def block() -> pa.RecordBatch:
-        ends = np.cumsum([len(t) for t in texts])
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array([ids], pa.list_(pa.int64())),
-                pa.array([ends], pa.list_(pa.int64())),
-                pa.array([b"".join(texts)], pa.binary()),
-            ],
-            ["ids", "ends", "data"],
-        )
+    """Lay sorted documents end to end, in blocks.
+
+    A block beyond the usual size holds one id only. Where the texts of an id fill several blocks,
+    these hold nothing else, and ``back`` counts those before.
+    """
+    ids, texts, back = [], [], 0
+
+    def block(count: int) -> pa.RecordBatch:
+        ends = np.cumsum([len(t) for t in texts[:count]])
+        values = ids[:count], ends, b"".join(texts[:count]), back
+        types = pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.int32()
+        columns = [pa.array([v], t) for v, t in zip(values, types, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["ids", "ends", "data", "back"])
 
+    size = 0
     for batch in batches:
-        for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            if size and size + len(text) > BLOCK_BYTES and i != ids[-1]:
-                yield block()
-                ids, texts, size = [], [], 0
+        for i, text in zip(*batch.columns, strict=True):
+            i, text = i.as_py(), text.as_py()
+            if size and size + len(text) > BLOCK_BYTES:
+                others = len(ids) if i != ids[-1] else ids.index(i)
+                done = others or len(ids)
+                yield block(done)
+                back = 0 if others else back + 1
+                ids, texts = ids[done:], texts[done:]
+                size = sum(map(len, texts))
             ids.append(i)
             texts.append(text)
             size += len(text)
     if ids:
-        yield block()
+        yield block(len(ids))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
-    """Rows of a block table, each with its block sorted as far as the answers it has allow."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, range]]:
+    """Rows of a block table, with the starts of their slices."""
     for batch in batches:
-        columns = batch.schema.names
         for i in range(batch.num_rows):
-            row = {c: batch.column(c)[i] for c in columns}
-            ids = row["ids"].as_py()
-            ranks = np.cumsum([k > 0 and a != b for k, (a, b) in enumerate(zip(ids, ids[:1] + ids))])
-            ends = row["ends"].values.to_numpy()
-            block = Block(row["data"].as_buffer(), ends, ranks)
-            block.sort_samples()
-            if "shared" in columns:
-                block.sort_suffixes(_read_answers(row["shared"], len(block.names)))
-            yield row, block
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            row |= {name: row[name].as_py() for name in ("ids", "block", "back")}
+            row["batch"] = batch.slice(i, 1)
+            row["data"] = np.frombuffer(row["data"].as_buffer() or b"", np.uint8)
+            row["ends"] = row["ends"].values.to_numpy()
+            yield row, range(0, len(row["data"]), BLOCK_BYTES)
 
 
-def _read_answers(answers: pa.Scalar, count: int) -> np.ndarray:
-    """One boolean for each name a block asked about, in their order."""
-    parts = sorted(answers.as_py() or [], key=lambda a: a["bucket"])
-    bits = [np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=a["n"]) for a in parts]
-    return np.concatenate([*bits, np.zeros(0, np.uint8)])[:count].astype(bool)
+def _near(row: dict) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(row["near"].as_buffer(), np.uint8), count=len(row["data"])).astype(bool)
 
 
-def _ask(buckets: int, low: int, high: int) -> Callable:
-    """Send each block's sorted names to buckets ``low`` to ``high``, one row for each."""
+def _ask(buckets: int, turn: int, samples: bool) -> Callable:
+    """Send the names of each slice's strings to their buckets, one row for each bucket."""
+    shift = np.uint64(64 - (buckets.bit_length() - 1))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block in _blocks(batches):
-            shift = np.uint64(64 - (buckets.bit_length() - 1))
-            edges = np.arange(low, high, dtype=np.uint64) << shift if buckets > 1 else [np.uint64(0)]
-            cuts = np.searchsorted(block.names, np.array(edges, np.uint64)).tolist()
-            top = np.searchsorted(block.names, np.uint64(high) << shift) if high < buckets else None
-            cuts.append(len(block.names) if top is None else int(top))
-            rows = [(low + i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "bucket": pa.array([b for b, _, _ in rows], pa.int64()),
-                    "block": pa.array([row["block"].as_py()] * len(rows), pa.int64()),
-                    "names": pa.array([block.names[a:b].tobytes() for _, a, b in rows], pa.binary()),
+        for row, starts in _slices(batches):
+            turns = range(turn, turn + 1)
+            for start in starts:
+                piece = Slice(row, start)
+                (found,) = piece.samples(turns) if samples else piece.suffixes(_near(row), turns)
+                bucket = found.names >> shift
+                cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+                spans = list(zip(cuts, [*cuts[1:], len(bucket)], strict=True))
+                columns = {
+                    "bucket": pa.array(bucket[cuts].astype(np.int64)),
+                    "owner": pa.array([row["block"] - row["back"]] * len(cuts), pa.int64()),
+                    "block": pa.array([row["block"]] * len(cuts), pa.int64()),
+                    "start": pa.array([start] * len(cuts), pa.int64()),
+                    "names": pa.array([found.names[a:b].tobytes() for a, b in spans], pa.binary()),
+                    "checks": pa.array([found.checks[a:b].tobytes() for a, b in spans], pa.binary()),
                 }
-            )
+                yield pa.RecordBatch.from_pydict(columns)
 
     return ask
 
 
+_ASKED = "bucket long, owner long, block long, start long, names binary, checks binary"
+_ANSWER = "block long, start long, bucket long, n int, bits binary"
+
+
 def _answer(only_earlier: bool) -> Callable:
-    """Tell each block which of its names other blocks hold, or blocks before it."""
-
-    def one_bucket(bucket: int, asking: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        names = [np.frombuffer(n, np.uint64) for _, n in asking]
-        every = np.sort(np.concatenate(names))
-        ties = every[1:][every[1:] == every[:-1]]
-        ties = ties[np.append(True, ties[1:] != ties[:-1])[: len(ties)]]
-        seen = np.full(len(ties) + 1, not only_earlier)
-        bits = []
-        for own in names:
-            at = np.searchsorted(ties, own)
-            tied = at < len(ties)
-            tied[tied] = ties[at[tied]] == own[tied]
-            at[~tied] = 0
-            bits.append(np.packbits(tied & seen[at]).tobytes())
-            seen[at[tied]] = True
-        return pa.RecordBatch.from_pydict(
-            {
-                "block": pa.array([b for b, _ in asking], pa.int64()),
-                "bucket": pa.array([bucket] * len(asking), pa.int64()),
-                "n": pa.array([len(n) for n in names], pa.int32()),
-                "bits": pa.array(bits, pa.binary()),
-            }
-        )
+    """Tell each slice which of its strings other documents' blocks hold, or those before its own."""
+
+    def one_bucket(rows: list[dict]) -> pa.RecordBatch:
+        names = np.concatenate([np.frombuffer(r["names"], np.uint64) for r in rows])
+        checks = np.concatenate([np.frombuffer(r["checks"], np.uint32) for r in rows])
+        counts = [len(r["names"]) // 8 for r in rows]
+        owners = np.repeat(np.array([r["owner"] for r in rows]), counts)
+        order, starts = equal_groups(names, checks)
+        sizes = np.diff(np.append(starts, len(order)))
+        held = np.empty(len(order), bool)
+        sorted_owners = owners[order]
+        first = np.minimum.reduceat(sorted_owners, starts)
+        if only_earlier:
+            held[order] = np.repeat(first, sizes) != sorted_owners
+        else:
+            held[order] = np.repeat(first != np.maximum.reduceat(sorted_owners, starts), sizes)
+        bits = [np.packbits(part).tobytes() for part in np.split(held, np.cumsum(counts)[:-1])]
+        columns = {name: pa.array([r[name] for r in rows], pa.int64()) for name in ("block", "start", "bucket")}
+        return pa.RecordBatch.from_pydict(columns | {"n": pa.array(counts, pa.int32()), "bits": pa.array(bits)})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, asking = None, []
+        asking: list[dict] = []
         for batch in batches:
             for i in range(batch.num_rows):
-                bucket = batch.column(0)[i].as_py()
-                if bucket != now and asking:
-                    yield one_bucket(now, asking)
+                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                if asking and row["bucket"] != asking[0]["bucket"]:
+                    yield one_bucket(asking)
                     asking = []
-                now = bucket
-                asking.append((batch.column(1)[i].as_py(), batch.column(2)[i].as_py()))
+                asking.append(row)
         if asking:
-            yield one_bucket(now, asking)
+            yield one_bucket(asking)
 
     return answer
 
 
-def _answers(
-    blocks: DataFrame, tables: ScratchTables, buckets: int, name: str, only_earlier: bool
-) -> DataFrame:
-    """``blocks`` with the answers to the names they ask about, as array column ``name``."""
-    rounds, parts = min(ROUNDS, buckets), []
-    for i in range(rounds):
-        low, high = buckets * i // rounds, buckets * (i + 1) // rounds
-        asked = blocks.mapInArrow(_ask(buckets, low, high), "bucket long, block long, names binary")
-        answered = (
-            asked.repartition(max(1, min(high - low, 4096)), "bucket")
-            .sortWithinPartitions("bucket", "block")
-            .mapInArrow(_answer(only_earlier), "block long, bucket long, n int, bits binary")
-        )
-        parts.append(tables.cut(answered))
+def _answers(blocks: DataFrame, tables: ScratchTables, buckets: int, samples: bool) -> DataFrame:
+    """``blocks`` with the answers to the names they ask about."""
+    parts = []
+    for turn in range(TURNS):
+        asked = blocks.mapInArrow(_ask(buckets, turn, samples), _ASKED)
+        sorted_names = asked.repartition("bucket").sortWithinPartitions("bucket")
+        parts.append(tables.cut(sorted_names.mapInArrow(_answer(not samples), _ANSWER)))
     answers = reduce(DataFrame.union, parts).groupBy("block")
-    answers = answers.agg(F.collect_list(F.struct("bucket", "n", "bits")).alias(name))
+    answers = answers.agg(F.collect_list(F.struct("start", "bucket", "n", "bits")).alias("answers"))
     return blocks.join(answers, "block", "left")
 
 
+def _read_answers(row: dict) -> Callable[[int, Strings], np.ndarray]:
+    """What buckets said about the strings of the slice that starts at a place."""
+    found: dict[int, list[dict]] = {}
+    for part in sorted(row["answers"].as_py() or [], key=lambda a: a["bucket"]):
+        found.setdefault(part["start"], []).append(part)
+
+    def read(start: int, strings: Strings) -> np.ndarray:
+        bits, count = [np.zeros(0, np.uint8)], 0
+        while count < len(strings.names):
+            part = found[start].pop(0)
+            bits.append(np.unpackbits(np.frombuffer(part["bits"], np.uint8), count=part["n"]))
+            count += part["n"]
+        return np.concatenate(bits).astype(bool)
+
+    return read
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark the places near a sample that is found in another document."""
+    for row, starts in _slices(batches):
+        read, near = _read_answers(row), np.zeros(len(row["data"]), bool)
+        for start in starts:
+            piece, shared = Slice(row, start), []
+            for strings in piece.samples():
+                again = read(start, strings) | (strings.first != strings.last)
+                shared.append(strings.places[np.repeat(again, strings.sizes)])
+            near[start : start + piece.own] = _covered(shared, PERIOD - 1, 1, len(piece.data))[: piece.own]
+        marks = pa.array([np.packbits(near).tobytes()], pa.binary())
+        yield row["batch"].drop_columns(["answers"]).append_column("near", marks)
+
+
 _RESULT = (
     "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 )
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row, block in _blocks(batches):
-        gone = block.repeated(_read_answers(row["earlier"], len(block.names)))
+    for row, starts in _slices(batches):
+        read, gone = _read_answers(row), np.zeros(len(row["data"]), bool)
+        near = _near(row)
+        for start in starts:
+            piece, repeated = Slice(row, start), []
+            for strings in piece.suffixes(near):
+                again = np.repeat(read(start, strings), strings.sizes)
+                again |= np.repeat(strings.first, strings.sizes) != strings.documents
+                repeated.append(strings.places[again])
+            gone[start : start + len(piece.data)] |= _covered(repeated, 0, SPAN, len(piece.data))
         out = {c.split()[0]: [] for c in _RESULT.split(", ")}
         start = 0
-        for doc, end in zip(row["ids"].as_py(), block.ends.tolist(), strict=True):
+        for doc, end in zip(row["ids"], row["ends"].tolist(), strict=True):
             cut = gone[start:end]
-            kept = block.data[start:end][~cut].tobytes()
+            kept = row["data"][start:end][~cut].tobytes()
             out["doc_id"].append(doc)
             out["n_bytes"].append(end - start)
             out["n_removed"].append(int(cut.sum()))
@@ -281,12 +352,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
             out["kept"].append(kept)
             start = end
-        yield pa.RecordBatch.from_pydict(
-            {
-                k: pa.array(v, {"doc_id": pa.int64(), "kept": pa.binary()}.get(k))
-                for k, v in out.items()
-            }
-        )
+        types = {"doc_id": pa.int64(), "kept": pa.binary()}
+        yield pa.RecordBatch.from_pydict({k: pa.array(v, types.get(k)) for k, v in out.items()})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -304,12 +371,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Numbers rise with the partitions, and so with the ids.
     blocks = tables.cut(packed.withColumn("block", F.monotonically_increasing_id()))
     size = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    buckets = 1 << max(0, math.ceil(math.log2(max(1, size) / BUCKET_BYTES)))
-    blocks = tables.cut(_answers(blocks, tables, buckets, "shared", only_earlier=False))
+    buckets = 1 << max(TURN_BITS, math.ceil(math.log2(max(1, size) / BUCKET_BYTES)))
+    asked = _answers(blocks, tables, buckets, samples=True).select(*blocks.columns, "answers")
+    blocks = tables.cut(asked.mapInArrow(_mark, f"{_BLOCK}, block long, near binary"))
     tables.keep_newest()
-    return _answers(blocks, tables, buckets, "earlier", only_earlier=True).mapInArrow(
-        _remove, _RESULT
-    )
+    return _answers(blocks, tables, buckets, samples=False).mapInArrow(_remove, _RESULT)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,17 +71,29 @@ def test_difference_cover():
     assert {(a - b) % repeats.PERIOD for a in cover for b in cover} == set(range(repeats.PERIOD))
 
 
-def test_repeats_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "BLOCK_BYTES", 3000)
+def test_strings_that_share_a_name_are_kept_apart():
+    names = np.array([7, 7, 3, 7, 7, 3], np.uint64)
+    checks = np.array([2, 1, 5, 2, 1, 5], np.uint32)
+    order, starts = repeats.equal_groups(names, checks)
+    groups = [sorted(g.tolist()) for g in np.split(order, starts[1:])]
+    assert groups == [[2, 5], [1, 4], [0, 3]]
+
+
+@pytest.mark.parametrize("block_bytes", [700, 3000])
+def test_repeats_equal_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(repeats, "BUCKET_BYTES", 3000)
     rng = random.Random(2)
     passages = ["".join(rng.choices("abcdeé \n", k=rng.randint(30, 160))) for _ in range(12)]
     docs = [(i, "".join(rng.choices(passages + ["x", "y" * 60, ""], k=rng.randint(0, 6)))) for i in range(120)]
     docs += [(200, None), (201, docs[5][1]), (202, "z" * 20_000), (203, "z" * 70)]
+    # A text longer than a block, and an id with more rows than a block holds.
+    docs += [(204, "".join(map(str, range(3000)))), (205, "".join(map(str, range(1500, 2500))))]
+    docs += [(206, docs[k][1] + "end" * 100) for k in range(20)] + [(None, docs[3][1])] * 2
     rng.shuffle(docs)
     first: dict[bytes, int] = {}
-    expected = {}
-    for i, text in sorted(docs, key=lambda d: d[0]):
+    expected = []
+    for i, text in sorted((-1 if i is None else i, text) for i, text in docs if text is not None) + [(200, "")]:
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for k in range(len(data) - 49):
@@ -89,10 +101,11 @@ def test_repeats_equal_brute_force(spark, monkeypatch):
                 gone[k : k + 50] = True
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         spans = sum(1 for _ in re.finditer("1+", "".join("01"[int(g)] for g in gone)))
-        expected[i] = (len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
+        expected.append((i, len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
     table = spark.createDataFrame(docs, "doc_id long, text string")
     rows = repeats.remove_repeats(table).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == expected
+    found = [(-1 if r[0] is None else r[0], *r[1:5]) for r in rows]
+    assert sorted(found) == sorted(expected)
     assert repeats.remove_repeats(table.limit(0)).count() == 0
 
 
