@@ -129,7 +129,18 @@ def isotonic(counts: np.ndarray, positives: np.ndarray) -> np.ndarray:
         while len(pools) > 1 and pools[-2][1] * pools[-1][0] >= pools[-1][1] * pools[-2][0]:
             n2, k2, w2 = pools.pop()
             pools[-1] = [pools[-1][0] + n2, pools[-1][1] + k2, pools[-1][2] + w2]
-    return np.concatenate([np.full(w, (k + 0.5) / (n + 1)) for n, k, w in pools])
+    return np.concatenate([np.full(w, k / n) for n, k, w in pools])
+
+
+def calibration(edges: np.ndarray, full: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fitted values and the chances they stand for, from the ``shares`` of the ``full`` bins.
+
+    A slight slope keeps the order of documents on the same step.
+    """
+    middle = ((edges[:-1] + edges[1:]) / 2)[full]
+    at = np.array([edges[0], *middle, edges[-1]])
+    slope = (at - edges[0]) / (edges[-1] - edges[0])
+    return at, 0.999 * np.array([shares[0], *shares, shares[-1]]) + 0.001 * slope
 
 
 def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -189,8 +200,7 @@ def train_quality(rows: DataFrame) -> QualityModel:
 
     counts, positives = _sum_in_tasks(rows, tallies).reshape(2, BINS)
     full = counts > 0
-    model.edges = ((edges[:-1] + edges[1:]) / 2)[full]
-    model.chances = isotonic(counts[full], positives[full])
+    model.edges, model.chances = calibration(edges, full, isotonic(counts[full], positives[full]))
     return model
 
 

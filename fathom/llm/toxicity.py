@@ -4,9 +4,12 @@ Only whole documents are labelled, yet a single sentence makes one toxic. So eac
 bag of sentences: every sentence gets a probability from its words, and a noisy-or combines them
 into the document's. Fitting the document labels through the noisy-or teaches the sentence
 scores, which then point at the offending sentences. Toxic labels that no word explains are put down
-to a constant share of documents, which is learned too but is no part of a score: a sentence without
-a telling word adds nothing. Faint hints add up within a passage only, and the worst passage gives
-the document's score, so a clean book does not become toxic by its length.
+to a constant share of documents, which is learned too but is no part of a score. A sentence counts
+by what its words add to a plain sentence's chance, so plain ones add nothing, however many there are.
+Long clean documents are learned from as well, which leaves little weight to hints that they hold too.
+
+Documents without a telling word differ by their length alone, by less than ``LENGTH_SHARE``: more
+text has more room for what no known word tells.
 
 A word counts by itself and by its beginnings, so forms of a word unseen in training still tell.
 Null and empty texts have no sentence and score 0. Texts are read whole.
@@ -17,7 +20,7 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,13 +34,15 @@ from fathom.sources.tables import read_table
 
 #: Labelled documents to learn from, chosen by a hash of their id; the fit runs in one task.
 TRAINING_DOCS = 8_000
+#: Characters of all texts learned from; a text that would exceed them is left out as a whole.
+TRAINING_CHARS = 64_000_000
 #: Likelihood-ratio statistic from which a feature is used, and the ridge penalty on its weight.
 LEAST_GAIN = 10.0
 SHRINKAGE = 0.1
 #: Score from which a document, or a sentence, counts as toxic.
 THRESHOLD = 0.3
-#: Sentences in a row whose probabilities are combined.
-PASSAGE = 100
+#: What the length of a document can add to its score.
+LENGTH_SHARE = 0.001
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _BREAK = re.compile(r"[.!?\n]+")
@@ -87,21 +92,17 @@ class SentenceModel:
 
     def log_odds(self, sentence: str) -> float:
         score = sum(map(self.words.__getitem__, sentence.lower().split()))
-        return self.bias + score if score else -math.inf
+        return self.bias + score if score > 0 else -math.inf
 
     def document(self, text: str) -> float:
-        """Noisy-or of the sentence probabilities in the worst passage."""
-        get, bias = self.words.__getitem__, self.bias
-        passage: deque[tuple[int, float]] = deque()
-        total = worst = 0.0
-        for number, sentence in enumerate(_BREAK.split(text.lower())):
-            if score := sum(map(get, sentence.split())):
-                passage.append((number, _softplus(bias + score)))
-                total += passage[-1][1]
-                while passage[0][0] <= number - PASSAGE:
-                    total -= passage.popleft()[1]
-                worst = max(worst, total)
-        return -math.expm1(-worst)
+        """Noisy-or of the probabilities that the words of each sentence add."""
+        get, plain = self.words.__getitem__, _softplus(self.bias)
+        total, number = 0.0, 0
+        for number, sentence in enumerate(_BREAK.split(text.lower()), 1):
+            if (score := sum(map(get, sentence.split()))) > 0:
+                total += _softplus(self.bias + score) - plain
+        length = number / (number + 100) if text else 0.0
+        return -math.expm1(-total) * (1 - LENGTH_SHARE) + LENGTH_SHARE * length
 
     def sentences(self, text: str, threshold: float) -> list[dict]:
         """Start, end and score of each sentence at or above ``threshold``."""
@@ -147,9 +148,10 @@ def _telling_features(docs: list[set[str]], toxic: np.ndarray, most: int = 20_00
 def fit_sentences(texts: list[str], labels: list[int], steps: int = 400) -> SentenceModel:
     """Fit sentence scores to document labels through the noisy-or, by gradient ascent.
 
-    Copies of a text count once, else words of a much copied one would seem telling.
+    Copies of a text count once, else words of a much copied one would seem telling; they are toxic
+    if one of them is. The order of the texts makes no difference.
     """
-    once = dict(zip(texts, labels, strict=True))
+    once = dict(sorted(zip(texts, labels, strict=True)))
     texts, toxic = list(once), np.asarray(list(once.values()), dtype=float)
     if not len(toxic) or not 0 < toxic.sum() < len(toxic):
         return SentenceModel()
@@ -157,19 +159,13 @@ def fit_sentences(texts: list[str], labels: list[int], steps: int = 400) -> Sent
     names = _telling_features(docs, toxic)
     number = {f: i for i, f in enumerate(names)}
     telling = {w: [number[f] for f in word_features(w) if f in number] for w in set().union(*docs)}
-    doc_of, plain = [], np.zeros(len(texts))
-    rows, columns = [], []
+    doc_of, rows, columns = [], [], []
     for i, text in enumerate(texts):
         for sentence in _BREAK.split(text.lower()):
-            if not (words := sentence.split()):
-                continue
-            active = [f for w in words for f in telling[w]]
-            if active:
+            if active := [f for w in sentence.split() for f in telling[w]]:
                 rows += [len(doc_of)] * len(active)
                 columns += active
                 doc_of.append(i)
-            else:
-                plain[i] += 1
     doc_of, rows, columns = (np.asarray(x, dtype=np.int64) for x in (doc_of, rows, columns))
     # The last two are the log-odds of a sentence and of a label that no sentence explains.
     theta = np.append(np.full(len(names), 0.5), [-6.0, -4.0])
@@ -178,26 +174,30 @@ def fit_sentences(texts: list[str], labels: list[int], steps: int = 400) -> Sent
         weights, bias, leak = theta[:-2], theta[-2], theta[-1]
         z = bias + np.bincount(rows, weights[columns], len(doc_of))
         sigma, base = 1 / (1 + np.exp(-np.maximum(z, -500))), 1 / (1 + math.exp(-bias))
-        total = np.bincount(doc_of, np.logaddexp(0, z), len(texts)) + plain * _softplus(bias)
-        total += _softplus(leak)
+        total = np.bincount(doc_of, np.logaddexp(0, z) - _softplus(bias), len(texts)) + _softplus(leak)
         pull = np.where(toxic == 1, 1 / np.expm1(np.clip(total, 1e-9, 500)), -1.0)
         by_sentence = pull[doc_of] * sigma
         gradient = np.append(
             np.bincount(columns, by_sentence[rows], len(names)) - SHRINKAGE * weights,
-            [by_sentence.sum() + (pull * plain).sum() * base, pull.sum() / (1 + math.exp(-leak))],
+            [by_sentence.sum() - pull[doc_of].sum() * base, pull.sum() / (1 + math.exp(-leak))],
         )
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         rate = 0.1 * min(1.0, 2 * (1 - step / (steps + 1)))
         theta += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        np.maximum(theta[:-2], 0, out=theta[:-2])
     return SentenceModel(dict(zip(names, theta[:-2].tolist(), strict=True)), float(theta[-2]))
 
 
 def _fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts, labels = [], []
+    texts, labels, room = [], [], TRAINING_CHARS
     for batch in batches:
-        texts += [t or "" for t in batch.column(0).to_pylist()]
-        labels += batch.column(1).to_pylist()
+        for text, label in zip(*batch.columns, strict=True):
+            text = text.as_py() or ""
+            if len(text) <= room:
+                texts.append(text)
+                labels.append(label.as_py())
+                room -= len(text)
     model = fit_sentences(texts, labels)
     names = ["", *model.weights]
     yield pa.RecordBatch.from_pydict(
@@ -212,7 +212,7 @@ def train_toxicity(
 
     Rows without an id or label are left out. Every fourth id, by its CRC-32, is never learned
     from, which leaves labelled documents to measure the model on. Of the others, at most
-    ``training_docs`` are used, so the fit is bounded however many there are.
+    ``training_docs`` with ``TRAINING_CHARS`` in all are used, so the fit is bounded.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -225,8 +225,9 @@ def train_toxicity(
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("text", "toxic")
         .repartition(1)
+        .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+        .select("text", "toxic")
         .mapInArrow(_fit_in_task, "feature string, weight double")
         .collect()
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -105,9 +107,37 @@ def test_long_clean_documents_are_not_toxic():
     assert model.document(". ".join(texts[2::10] * 100)) < 0.01
     assert model.document(". ".join([*texts[2::10] * 100, "you vileness"])) >= 0.3
 
+
+
+def test_sentences_count_alike_wherever_they_stand():
     hints = toxicity.SentenceModel({"vile": 5.0}, -8.0)
-    assert hints.document(("a vile day. " + "the river runs. " * 150) * 200) < 0.1
-    assert hints.document("a vile day. " * 10) >= 0.3
+    close, apart = "a vile day. " * 20, ("a vile day. " + "the river runs. " * 150) * 20
+    assert hints.document(close) == pytest.approx(hints.document(apart), abs=0.002)
+    plain = 1.0
+    for _ in range(20):
+        plain *= (1 + math.exp(-8.0)) / (1 + math.exp(-3.0))
+    assert hints.document(close) == pytest.approx(1 - plain, abs=0.002)
+
+
+def test_faint_hints_of_long_clean_documents_are_unlearned():
+    rng = random.Random(6)
+    plain = ["the river runs", "old stones lie here", "under the bridges"]
+    texts = [". ".join(rng.choices(plain, k=8) + [f"page {i}"]) for i in range(400)]
+    labels = [int(i % 8 == 0) for i in range(400)]
+    for i in range(0, 400, 8):
+        texts[i] += ". a harsh day, you vileness"  # made up
+    texts += [". ".join(rng.choices([*plain, "a harsh day"], k=900)) for _ in range(20)]
+    model = toxicity.fit_sentences(texts, labels + [0] * 20)
+    assert model.document(". ".join(rng.choices([*plain, "a harsh day"], k=900))) < 0.1
+    assert model.document("the river runs. you vileness") >= 0.3
+
+
+def test_the_fit_does_not_depend_on_the_order_of_rows():
+    texts = [f"{i} you vile thing" if i % 3 else f"{i} fine day" for i in range(60)] * 2
+    labels = [int(i % 3 > 0) for i in range(60)] + [0] * 60
+    rows = [*zip(texts, labels)]
+    models = [toxicity.fit_sentences(*map(list, zip(*order))) for order in (rows, rows[::-1])]
+    assert models[0] == models[1] and models[0].document("vile") >= 0.3
 
 
 @pytest.mark.parametrize(
@@ -132,8 +162,15 @@ def test_scores_of_odd_rows_and_without_labels(spark, odd_docs):
     assert quality.score_quality(stats, flat).where("score between 0.5 and 1").count() == 6
 
 
-def test_isotonic_steps_rise():
-    import numpy as np
-
-    steps = quality.isotonic(np.array([10, 10, 10, 10]), np.array([1, 5, 3, 9]))
-    assert (np.diff(steps) >= 0).all() and steps[1] == steps[2]
+def test_calibration_equals_plain_isotonic_shares_and_never_falls():
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        counts = rng.choice([1, 1, 2, 30, 1000], 12)
+        positives = rng.binomial(counts, np.linspace(0, 1, 12))
+        steps = quality.isotonic(counts, positives)
+        share = lambda a, b: positives[a : b + 1].sum() / counts[a : b + 1].sum()
+        plain = [max(min(share(a, b) for b in range(i, 12)) for a in range(i + 1)) for i in range(12)]
+        assert steps == pytest.approx(plain)
+        at, chances = quality.calibration(np.linspace(-0.5, 1.5, 13), np.full(12, True), steps)
+        assert (np.diff(at) > 0).all() and (np.diff(chances) > 0).all()
+        assert 0 <= chances[0] and chances[-1] <= 1
