@@ -8,8 +8,9 @@ hypergeometric distribution, as if all blocks had been shuffled. So every shard
 blocks, near the overall proportions. Each shard draws its blocks from a random order of the
 source's blocks, from where the shard before it stopped, and shuffles them locally.
 
-All random choices are hashes of the seed and the rows, so reruns agree. Null texts and texts
-without words have size 0 and are never drawn; sources may be null, which is a source too.
+All random choices are hashes of the seed and the documents, so reruns agree, also when the files
+are split in another way. Null texts and texts without words have size 0 and are never drawn;
+sources may be null, which is a source too.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ MOST_REPEATS = 3
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
 #: Ranges of the random order that are ranked apart, so that no source is ordered in one task.
-RANGES_BITS = 14
+RANGES_BITS = 12
+#: Levels of the splitting tree after which its nodes are spread over the tasks again.
+SPREAD_LEVELS = 6
 
 
 def word_count(text: Column) -> Column:
@@ -160,9 +163,11 @@ def _deal(seed: int, level: int) -> Callable[[Column, Column], Column]:
 def split_quotas(quotas: DataFrame, depth: int, seed: int) -> DataFrame:
     """Deal blocks to 2 ** ``depth`` shards: shard, key and the number of blocks, where any.
 
-    ``quotas`` has the columns key and blocks. Shards differ by one block at most.
+    ``quotas`` has the columns key and blocks. Shards differ by one block at most. ``start`` counts
+    the source's blocks in the shards before, ``width`` is the mean over all shards, rounded up.
     """
-    source = F.struct("key", "blocks")
+    width = F.ceil(F.col("blocks") / (1 << depth)).alias("width")
+    source = F.struct("key", "blocks", F.lit(0).cast("long").alias("start"), width)
     nodes = quotas.groupBy().agg(F.sort_array(F.collect_list(source)).alias("sources"))
     nodes = nodes.select(F.lit(0).cast("long").alias("shard"), "sources")
     for level in range(depth):
@@ -178,7 +183,12 @@ def split_quotas(quotas: DataFrame, depth: int, seed: int) -> DataFrame:
         def child(side: int) -> Column:
             def part(s: Column, i: Column) -> Column:
                 left = F.get("left", i)
-                return F.struct(s.key.alias("key"), (s.blocks - left if side else left).alias("blocks"))
+                return F.struct(
+                    s.key.alias("key"),
+                    (s.blocks - left if side else left).alias("blocks"),
+                    (s.start + left if side else s.start).alias("start"),
+                    s.width.alias("width"),
+                )
 
             return F.struct(
                 (F.col("shard") * 2 + side).alias("shard"),
@@ -186,6 +196,8 @@ def split_quotas(quotas: DataFrame, depth: int, seed: int) -> DataFrame:
             )
 
         nodes = dealt.select(F.inline(F.array(child(0), child(1))))
+        if level % SPREAD_LEVELS == SPREAD_LEVELS - 1:
+            nodes = nodes.repartition("shard")
     return nodes.select("shard", F.inline("sources")).where("blocks > 0")
 
 
@@ -194,13 +206,14 @@ def mix(
 ) -> DataFrame:
     """Draw the mixture: one row for each block taken.
 
-    ``sized`` has a unique ``row`` (long) for each document, source and size; ``targets`` is as
-    ``source_targets`` returns it. Returns row, shard, position in the shard, first_word (from 1)
-    and words. The last block of a source is cut where its target is reached.
+    ``sized`` has a unique ``row`` (long) for each document, source, size and ``mark``, a hash of the
+    document that decides where it comes in the random order; ``targets`` is as ``source_targets``
+    returns it. Returns row, shard, position in the shard, first_word (from 1) and words. The last
+    block of a source is cut where its target is reached.
     """
     tables = ScratchTables(sized.sparkSession, "mixture")
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("key")
-    order = F.xxhash64(F.lit(seed), "row", "block")
+    order = F.xxhash64(F.lit(seed), "mark", "block")
     goal = F.round("target").cast("long")
     sources = targets.where("source_size > 0").select(
         key,
@@ -210,10 +223,11 @@ def mix(
     last = F.floor((F.col("size") - 1) / block_words)
     blocks = (
         sized.where("size > 0")
-        .select("row", "size", key, F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+        .select("row", "mark", "size", key, F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
         .withColumn("order", order)
         .select(
             "row",
+            "mark",
             "key",
             "order",
             (F.col("block") * block_words + 1).alias("first_word"),
@@ -230,7 +244,7 @@ def mix(
         F.coalesce(F.sum("w").over(before), F.lit(0)).alias("words_before"),
         F.sum("n").over(Window.partitionBy("key")).alias("in_source"),
     ).join(sources, "key")
-    inside = Window.partitionBy("key", "range").orderBy("order", "row", "first_word")
+    inside = Window.partitionBy("key", "range").orderBy("order", "mark", "row", "first_word")
     ranked = blocks.join(ranges, ["key", "range"]).select(
         "*",
         (F.col("blocks_before") + F.row_number().over(inside) - 1).alias("rank"),
@@ -254,17 +268,12 @@ def mix(
     quotas = tables.cut(draws.groupBy("key").agg(F.count("*").alias("blocks")))
     total = quotas.agg(F.sum("blocks")).first()[0] or 0
     depth = max(0, math.ceil(math.log2(max(1, total) / SHARD_BLOCKS)))
-    upto = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum("blocks").over(upto)
-    width = F.ceil(F.sum("blocks").over(Window.partitionBy("key")) / (1 << depth))
-    shares = split_quotas(quotas, depth, seed).select(
-        "shard", "key", (end - F.col("blocks")).alias("start"), end.alias("end"), width.alias("width")
-    )
-    shares = tables.cut(shares)
+    end = (F.col("start") + F.col("blocks")).alias("end")
+    shares = tables.cut(split_quotas(quotas, depth, seed).select("shard", "key", "start", end, "width"))
     # Shards and draws meet in slots as wide as a mean share of the source.
     first, final = (F.floor(c / F.col("width")) for c in (F.col("start"), F.col("end") - 1))
     slots = shares.withColumn("slot", F.explode(F.sequence(first, final)))
-    widths = shares.groupBy("key").agg(F.first("width").alias("width"))
+    widths = quotas.select("key", F.ceil(F.col("blocks") / (1 << depth)).alias("width"))
     dealt = (
         draws.join(widths, "key")
         .withColumn("slot", F.floor(F.col("number") / F.col("width")))
@@ -279,26 +288,32 @@ def mix(
     return dealt.select("row", "shard", position, "first_word", "words")
 
 
+def document_mark() -> Column:
+    """A hash that tells documents apart: rows that share it are copies in all that a mixture reads."""
+    return F.xxhash64("doc_id", "source", "text").alias("mark")
+
+
 def mixture_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixture of ``docs`` itself: a row for each block, with its text.
 
-    ``docs`` has the columns text and source. Its other columns come along; ``shard`` and
-    ``position`` say where a block goes, ``first_word`` where it starts in its document. White
-    space inside a block stays as it is.
+    ``docs`` has the columns doc_id, text and source. Its other columns come along, but for
+    ``n_chars``; ``shard`` and ``position`` say where a block goes, ``first_word`` where it starts in
+    its document, and columns of ``docs`` with these three names are replaced. White space inside a
+    block stays as it is.
     """
     tables = ScratchTables(docs.sparkSession, "mixture-texts")
     numbered = tables.cut(docs.withColumn("__row", F.monotonically_increasing_id()))
     sized = tables.cut(
-        numbered.select(F.col("__row").alias("row"), "source", word_count(F.col("text")).alias("size"))
+        numbered.select(F.col("__row").alias("row"), document_mark(), "source", word_count(F.col("text")).alias("size"))
     )
     drawn = mix(sized, source_targets(sized), seed)
     place = F.struct("shard", "position", "first_word", "words")
-    places = drawn.groupBy("row").agg(F.collect_list(place).alias("__places"))
+    places = drawn.groupBy(F.col("row").alias("__row")).agg(F.collect_list(place).alias("__places"))
     space, other = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
     words = F.split(F.regexp_replace("text", f"^{space}+", ""), f"(?<={space})(?={other})")
     block = F.slice("__words", F.col("__place.first_word").cast("int"), F.col("__place.words").cast("int"))
     return (
-        numbered.join(places, F.col("__row") == F.col("row"))
+        numbered.join(places, "__row")
         .withColumn("__words", words)
         .withColumn("__place", F.explode("__places"))
         .select(
@@ -318,6 +333,7 @@ def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = tables.cut(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
+            document_mark(),
             "doc_id",
             "source",
             word_count(F.col("text")).alias("size"),

@@ -42,7 +42,7 @@ def test_mixture_meets_targets(spark, monkeypatch):
     docs = [(i, words(50 + 37 * i % 400), "big") for i in range(40)]
     docs += [(50, words(2500), "a"), (50, words(2500), "a"), (51, words(30), None), (52, "", "void"), (53, None, "c"), (None, words(9), "c")]
     table = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, source string, shard int")
-    sized = table.select(F.monotonically_increasing_id().alias("row"), "source", mixture.word_count(F.col("text")).alias("size"))
+    sized = table.select(F.monotonically_increasing_id().alias("row"), mixture.document_mark(), "source", mixture.word_count(F.col("text")).alias("size"))
     sizes = defaultdict(int)
     for r in sized.collect():
         sizes[r.source] += r["size"]
@@ -70,6 +70,22 @@ def test_mixture_meets_targets(spark, monkeypatch):
     assert mixture.mixture_texts(table.limit(0)).count() == 0
 
 
+def test_mixture_is_the_same_however_files_are_split(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "SHARD_BLOCKS", 8)
+    monkeypatch.setattr(mixture, "SPREAD_LEVELS", 1)
+    docs = [(i, " ".join(f"w{k}" for k in range(1 + 311 * i % 3000)), f"s{i % 4}") for i in range(80)]
+    schema = "doc_id long, text string, source string, `row` int, position string"
+    table = spark.createDataFrame([(*d, 1, "p") for d in [*docs, *docs[:3]]], schema)
+    runs = [mixture.mixture_texts(t) for t in (table.coalesce(1), table.repartition(5))]
+    assert runs[0].columns == ["doc_id", "source", "row", "shard", "position", "first_word", "text"]
+    first, second = (sorted(map(tuple, run.collect())) for run in runs)
+    assert first == second and len({r[3] for r in first}) > 4
+    taken = defaultdict(int)
+    for doc_id, *_, text in first:
+        taken[doc_id] += len(text.split())
+    assert all(taken[i] <= 3 * len(text.split()) * (1 + (i < 3)) for i, text, _ in docs)
+
+
 def test_chat_round_trip(spark):
     # The turns are made up for the test.
     rows = [
