@@ -6,15 +6,16 @@ operators attached to them. Windows of five template words are hashed, and the w
 are looked up among those of the benchmark. A second form of the windows keeps names, in lower case,
 so copies in another letter case are found; names that are both replaced and written in lower case
 are not recognised. An item counts as
-present when at least 80% of its windows occur close together with consistent slots: one value of
-the item must stand for one value in the document throughout. So a question with new numbers is
-found, while chance hits and short quotations are not. Where phrases of an item resemble each other,
-the aligned ones are compared.
+present when at least 80% of its windows occur close together with consistent slots: each value of
+the item stands for one value in the document throughout, and no two for the same. So a question with
+new numbers is found, while chance hits and short quotations are not. As rows of numbers or names are
+alike everywhere, 80% of the windows that hold a word must be there too, and items without any are
+compared by their values. Where phrases of an item resemble each other, the aligned ones are compared.
 
 The benchmark is taken in blocks of bounded size, each sent to all tasks; documents are never
-shuffled. Null and empty texts hold nothing, and items without words are found nowhere. A text of
-fewer than five words is one window, so such an item is found only where it is the whole text.
-Repeated items are all reported.
+shuffled. Null and empty texts hold nothing, and items without words are found nowhere. An item of
+fewer than five words says too little as a template, so it is found where its very words occur, in
+any letter case. Repeated items are all reported.
 """
 
 from __future__ import annotations
@@ -110,6 +111,10 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
+def _plain(word: str) -> str:
+    return word.strip(_EDGES).casefold()
+
+
 def window_codes(text: str) -> np.ndarray:
     """Hashes of all windows of ``text``; of the whole text if it is shorter.
 
@@ -136,8 +141,25 @@ class BenchmarkIndex:
     """Windows of a block of benchmark items, sorted by hash behind a small filter."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
+        #: Ids of the items of fewer words than a window, by their number of words and the words.
+        self.short: dict[int, dict[tuple[str, ...], list[int]]] = {}
+        long = []
+        for i, text in items:
+            words = split_text(text)
+            if 0 < len(words) < WINDOW:
+                ids = self.short.setdefault(len(words), {})
+                ids.setdefault(tuple(map(_plain, words)), []).append(i)
+            else:
+                long.append((i, text))
+        items = long
         self.ids = [i for i, _ in items]
         self.words = [split_text(text) for _, text in items]
+        self.is_slot = [[template_word(w)[0] == "\0" for w in words] for words in self.words]
+        #: Windows of each item that hold more than slots.
+        self.telling = [
+            {at for at in range(len(slots) - WINDOW + 1) if not all(slots[at : at + WINDOW])}
+            for slots in self.is_slot
+        ]
         codes = [window_codes(text) for _, text in items]
         self.windows = [c.shape[1] for c in codes]
         forms = [_both_forms(c) for c in codes]
@@ -149,71 +171,105 @@ class BenchmarkIndex:
         self.filter = np.zeros(1 << 22, bool)
         self.filter[self.codes >> np.uint64(42)] = True
 
-    def _agreeing(
-        self, item: int, words: list[str], hits: list[tuple[int, int]], offset: int
-    ) -> int:
+    def _slots(self, item: int, words: list[str], hits: np.ndarray) -> dict[int, dict[int, list]]:
+        """Pairs of the item's and the document's values in each hit, by offset and place in the item."""
+        is_slot, own = self.is_slot[item], [*map(_plain, self.words[item])]
+        found: dict[int, dict[int, list]] = defaultdict(dict)
+        for offset, at in hits.tolist():
+            pairs = [
+                (own[i], _plain(words[offset + i])) for i in range(at, at + WINDOW) if is_slot[i]
+            ]
+            # Of an item that is all slots, only the very words tell anything.
+            if self.telling[item] or all(mine == other for mine, other in pairs):
+                found[offset][at] = pairs
+        return found
+
+    @staticmethod
+    def _agreeing(near: dict[int, dict[int, list]], offset: int) -> set[int]:
         """Windows of an item whose slots fit the values they have in the document.
 
         Values come from the hits at ``offset``. Hits elsewhere, which parallel phrases of the item
         cause too, only give values for windows without a hit there, the longest runs first.
         """
-        is_slot = [template_word(w)[0] == "\0" for w in self.words[item]]
-        own = [w.strip(_EDGES).casefold() for w in self.words[item]]
-        slots, runs = {}, defaultdict(set)
-        for at, place in sorted(set(hits)):
-            slots[at, place] = [
-                (own[at + i], words[place + i].strip(_EDGES).casefold())
-                for i in range(min(WINDOW, len(own)))
-                if is_slot[at + i]
-            ]
-            runs[place - at].add(at)
-        value: dict[str, str] = {}
-        if all(is_slot):
-            value = {w: w for w in own}  # only the item itself fits
-            runs.clear()
-        run = offset
+        value: dict[str, str | None] = {}
+        owner: dict[str, str] = {}
+        runs, run = {o: set(hits) for o, hits in near.items()}, offset
         while runs:
             seen = defaultdict(Counter)
             covered = runs.pop(run)
             for at in sorted(covered):
-                for mine, other in slots[at, at + run]:
+                for mine, other in near[run][at]:
                     seen[mine][other] += 1
             for mine, others in seen.items():
-                value.setdefault(mine, max(others, key=others.get))
+                if mine not in value:
+                    free = (o for o, _ in others.most_common() if owner.setdefault(o, mine) == mine)
+                    value[mine] = next(free, None)
             runs = {o: left for o, ats in runs.items() if (left := ats - covered)}
             run = max(runs, key=lambda o: (len(runs[o]), -abs(o - offset)), default=offset)
-        return len({at for (at, _), p in slots.items() if all(value[m] == o for m, o in p)})
+        hits = (hit for diagonal in near.values() for hit in diagonal.items())
+        return {at for at, pairs in hits if all(value[m] == o for m, o in pairs)}
+
+    def _windows_present(self, item: int, words: list[str], hits: np.ndarray) -> int:
+        """Most windows of an item that agree in one place of a document; 0 if too few do.
+
+        An occurrence keeps the distance between places in the item and in the text, give or take a
+        quarter of the item. So a band of such offsets moves over the hits, sorted by theirs.
+        """
+        slots = self._slots(item, words, hits)
+        offsets, slack = sorted(slots), self.windows[item] // 4 + 1
+        telling, inside = self.telling[item], Counter()
+        bands, low, high = [], 0, 0
+        for offset in offsets:
+            while high < len(offsets) and offsets[high] <= offset + slack:
+                inside.update(slots[offsets[high]].keys())
+                high += 1
+            while offsets[low] < offset - slack:
+                for at in slots[offsets[low]]:
+                    inside[at] -= 1
+                    if not inside[at]:
+                        del inside[at]
+                low += 1
+            if len(telling & inside.keys()) >= SHARE * len(telling):
+                bands.append((len(slots[offset]), len(inside), offset, low, high))
+        best, least = 0, SHARE * self.windows[item]
+        for _, most, offset, low, high in sorted(bands, key=lambda b: -b[0]):
+            if most >= max(least, best + 1):
+                near = {o: slots[o] for o in offsets[low:high]}
+                present = self._agreeing(near, offset)
+                if len(present & telling) >= SHARE * len(telling):
+                    best = max(best, len(present))
+            if best == self.windows[item]:
+                break
+        return best if best >= least else 0
+
+    def _short_items(self, text: str) -> list[dict]:
+        words = [*map(_plain, split_text(text))] if self.short else []
+        ids = set()
+        for size, known in self.short.items():
+            for window in zip(*(words[i:] for i in range(size)), strict=False):
+                if window in known:
+                    ids.add(window)
+        return [{"item_id": i, "share": 1.0} for w in ids for i in self.short[len(w)][w]]
 
     def find(self, text: str) -> list[dict]:
         """Items present in ``text``, each with its share of windows found."""
+        found = self._short_items(text)
         codes, places = _both_forms(window_codes(text))
         known = np.flatnonzero(self.filter[codes >> np.uint64(42)])
-        if not len(known):
-            return []
         codes, places = codes[known], places[known]
         first = np.searchsorted(self.codes, codes, "left")
-        last = np.searchsorted(self.codes, codes, "right")
-        hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for place, i, j in zip(places.tolist(), first.tolist(), last.tolist(), strict=True):
-            for k in range(i, j):
-                hits[int(self.item[k])].append((int(self.at[k]), place))
-        found, words = [], []
-        for item, pairs in hits.items():
-            least = SHARE * self.windows[item]
-            if len({at for at, _ in pairs}) < least:
-                continue
-            words = words or split_text(text)
-            # An occurrence keeps the distance between places in the item and in the text.
-            slack = self.windows[item] // 4 + 1
-            best = 0
-            for offset, _ in Counter(p - at for at, p in pairs).most_common():
-                near = [(at, p) for at, p in pairs if abs(p - at - offset) <= slack]
-                if len({at for at, _ in near}) >= max(least, best + 1):
-                    best = max(best, self._agreeing(item, words, near, offset))
-                if best == self.windows[item]:
-                    break
-            if best >= least:
-                found.append({"item_id": self.ids[item], "share": best / self.windows[item]})
+        counts = np.searchsorted(self.codes, codes, "right") - first
+        # Numbers of all equal entries of the index, one run for each window of the text.
+        entry = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        hits = np.stack([self.item[entry], np.repeat(places, counts) - self.at[entry], self.at[entry]], 1)
+        hits = np.unique(hits, axis=0)
+        items, starts = np.unique(hits[:, 0], return_index=True)
+        words: list[str] = []
+        for item, own in zip(items.tolist(), np.split(hits[:, 1:], starts[1:]), strict=len(items) > 0):
+            if len(np.unique(own[:, 1])) >= SHARE * self.windows[item]:
+                words = words or split_text(text)
+                if count := self._windows_present(item, words, own):
+                    found.append({"item_id": self.ids[item], "share": count / self.windows[item]})
         return sorted(found, key=lambda x: (x["item_id"] is None, x["item_id"]))
 
 

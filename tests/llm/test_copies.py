@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -126,8 +127,8 @@ def test_benchmark_items_with_other_values(spark):
     table = spark.createDataFrame([*docs.items()], "doc_id long, text string")
     hits = decontaminate.benchmark_hits(table, bench)
     found = {r.doc_id: [h.item_id for h in r.benchmark_items] for r in hits.collect()}
-    assert found[1] == [1] and found[2] == [1] and found[7] == [4]
-    assert not any(found[i] for i in (4, 5, 6, 8, 9))
+    assert found[1] == [1] and found[2] == [1] and found[7] == found[8] == [4]
+    assert not any(found[i] for i in (4, 5, 6, 9))
     assert decontaminate.benchmark_hits(table, bench.limit(0)).count() == 9
 
 
@@ -152,3 +153,49 @@ def test_items_in_another_case_or_with_attached_units_are_found():
     assert decontaminate.split_text("(-5kg), 3rd $4.50 x=-2 a-b 1,000 7%") == (
         ["-5", "kg", "3rd", "$4.50", "x", "=", "-2", "a-b", "1,000", "7%"]
     )
+
+
+def plain_share(item: str, text: str) -> float:
+    """Windows of an item present at the best place of a text that keeps its word order throughout."""
+    slot = re.compile(r"[A-Z]\w*|\d+")
+    own, words = item.split(), text.split()
+    best = 0
+    for offset in range(len(words) - len(own) + 1):
+        here = words[offset : offset + len(own)]
+        kinds = [[slot.fullmatch(w) and ("n" if w.isdigit() else "N") or w for w in ws] for ws in (own, here)]
+        pairs = [(a, b) for a, b, k in zip(own, here, kinds[0]) if k in ("n", "N")]
+        one_to_one = len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len({*pairs})
+        best = max(best, one_to_one and kinds[0] == kinds[1])
+    return float(best)
+
+
+def test_whole_items_equal_brute_force():
+    rng = random.Random(4)
+    words = ["apples", "red", "walks", "Zora", "Yuri", "Xena", "3", "4", "5", "buys"]
+    items = [(i, " ".join(rng.choices(words, k=12))) for i in range(8)]
+    items = [(i, t) for i, t in items if any(w.islower() for w in t.split())]
+    swap = {"Zora": "Yuri", "Yuri": "Quin", "3": "5", "5": "88", "4": "3"}
+    index = decontaminate.BenchmarkIndex(items)
+    for _ in range(300):
+        _, item = rng.choice(items)
+        new = [swap.get(w, w) if rng.random() < 0.9 else w for w in item.split()]
+        text = " ".join(rng.choices(words, k=rng.randint(0, 9)) + new + rng.choices(words, k=5))
+        whole = {h["item_id"] for h in index.find(text) if h["share"] == 1}
+        assert whole >= {i for i, t in items if plain_share(t, text)}, text
+
+
+def test_different_values_must_stand_for_different_values():
+    people = zip(["Tom", "Ann", "Bob", "Eve"], range(3, 7))
+    item = " ".join(f"{name} has {n} red apples and" for name, n in people)
+    index = decontaminate.BenchmarkIndex([(1, item)])
+    assert index.find(item.replace("Tom", "Kim").replace("3", "8"))
+    assert not index.find("Jim has 9 red apples and " * 4)
+
+
+def test_long_texts_of_numbers_take_time_in_proportion():
+    item = " ".join(str(7 * i % 90) for i in range(40))
+    index = decontaminate.BenchmarkIndex([(1, item), (2, f"add {item}")])
+    text = " ".join(str(i * i % 97) for i in range(4000))
+    started = time.process_time()
+    assert index.find(text) == [] and time.process_time() - started < 30
+    assert [h["item_id"] for h in index.find(f"{text} add {item}")] == [1, 2]
