@@ -9,14 +9,16 @@ block. One hot series therefore spreads over many tasks, each holding at most
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fathom.session import cut_lineage
+from fathom.session import ScratchTables, cut_lineage
 
 # Up to this many steps run as stacked built-in window expressions (JVM side, one shuffle
 # and one sort); more steps run in vectorised NumPy inside each block.
@@ -125,46 +127,48 @@ def smooth(
     return out
 
 
+def _scan_ranges(names: list[str]) -> Callable:
+    """Compare neighbours in sorted (order, time) rows; columns of the result are called ``names``."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+            order = rows.column(0).to_numpy()
+            rows = rows.filter(np.append(True, order[1:] != order[:-1])).combine_chunks()
+            times = rows.column(1)
+            late = pc.less_equal(times.slice(1), times.slice(0, len(times) - 1))
+            at = np.flatnonzero(pc.fill_null(late, False).to_numpy())
+            found = [rows.column(0).take(at + 1), times.take(at + 1), times.take(at), pa.repeat(False, len(at))]
+            yield from pa.table(found, names).to_batches()
+            first = first or rows.slice(0, 1).to_batches()[0]
+            last = rows.slice(len(times) - 1).to_batches()[0]
+        if first is not None:
+            yield pa.RecordBatch.from_arrays([*first.columns, last.column(1), pa.array([True])], names)
+
+    return scan
+
+
 def lagged_violations(
-    df: DataFrame, order_col: str, time_col: str, block_size: int = 1 << 20, fan_out: int = 1024
+    df: DataFrame, order_col: str, time_col: str, ranges: int | None = None
 ) -> DataFrame:
     """Rows whose ``time_col`` is not strictly above the previous row's in ``order_col`` order.
 
-    Rows sharing ``order_col`` are copies and count once. The global order is cut into blocks of
-    ``block_size`` values of ``order_col``; ``lag`` runs inside each block. The first row of a
-    block takes the last row of the nearest earlier non-empty block from a block summary,
-    which is itself scanned in groups of ``fan_out`` blocks, with a last summary of one row
-    per group. No task ever holds more than a block, a group of block tails, or the group
-    tails (``max(order_col) / (block_size * fan_out)`` rows).
+    Rows sharing ``order_col`` are copies and count once; those without one are left out. Spark
+    samples the order to cut it into ranges of about equal numbers of rows, however sparse the
+    values are. Each task scans its range in one pass, and leaves one row with the range's first
+    row and last time; only these rows are compared across ranges.
     """
-    block = F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint")
-    # One shuffle: partitioned by block, copies of a row meet in the same task.
-    rows = (
-        df.select(order_col, time_col)
-        .withColumn("_block", block)
-        .repartition("_block")
-        .dropDuplicates(["_block", order_col])
-    )
-    w = Window.partitionBy("_block").orderBy(order_col)
-    rows = rows.withColumn("_prev", F.lag(time_col).over(w))
-    tails = rows.groupBy("_block").agg(F.max_by(time_col, order_col).alias("_tail")).withColumn(
-        "_group", F.floor(F.col("_block") / F.lit(fan_out)).cast("bigint")
-    )
-    tails = tails.withColumn(
-        "_prev_in_group", F.lag("_tail").over(Window.partitionBy("_group").orderBy("_block"))
-    )
-    groups = tails.groupBy("_group").agg(F.max_by("_tail", "_block").alias("_group_tail"))
-    group_carry = groups.select(
-        "_group", F.lag("_group_tail").over(Window.orderBy("_group")).alias("_group_carry")
-    )
-    carry = tails.join(group_carry, "_group", "left").select(
-        "_block", F.coalesce("_prev_in_group", "_group_carry").alias("_carry")
-    )
-    prev_name = f"prev_{time_col}"
-    joined = rows.join(carry, "_block", "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return (
-        joined.withColumn(prev_name, prev)
-        .where(F.col(prev_name).isNotNull() & (F.col(time_col) <= F.col(prev_name)))
-        .select(order_col, time_col, prev_name)
+    moment, prev = df.schema[time_col].dataType.simpleString(), f"prev_{time_col}"
+    rows = df.select(F.col(order_col).cast("long"), time_col).where(F.col(order_col).isNotNull())
+    by = [order_col] if ranges is None else [ranges, order_col]
+    scanned = rows.repartitionByRange(*by).sortWithinPartitions(order_col).mapInArrow(
+        _scan_ranges([order_col, time_col, prev, "is_range"]),
+        f"`{order_col}` long, `{time_col}` {moment}, `{prev}` {moment}, is_range boolean",
     )
+    scanned = ScratchTables(df.sparkSession, "late-rows").cut(scanned)
+    last = F.lag(prev).over(Window.orderBy(order_col))
+    firsts = scanned.where("is_range").withColumn(prev, last).where(F.col(time_col) <= F.col(prev))
+    return scanned.where("NOT is_range").unionByName(firsts).drop("is_range")

@@ -79,13 +79,13 @@ def test_series_stats_flags_gaps_nulls_and_short_series(spark):
     assert got == {1: (3, 1, 0, True), 2: (3, 0, 0, False), 3: (3, 0, 1, False), 4: (2, 0, 0, False)}
 
 
-@pytest.mark.parametrize("block_size,fan_out", [(10, 1024), (10, 2), (7, 3), (1 << 20, 1024)])
-def test_lagged_violations_cross_blocks(spark, block_size, fan_out):
+@pytest.mark.parametrize("ranges", [None, 1, 2, 9, 150])
+def test_lagged_violations_cross_ranges(spark, ranges):
     rng = random.Random(5)
-    seqs = [s for s in range(0, 300, 3) if not 60 <= s < 130]
+    seqs = [s for s in range(0, 300, 3) if not 60 <= s < 130] + [10**15 + s * 10**12 for s in range(40)]
     times = [rng.randint(0, 50) for _ in seqs]
     rows = [(s, t) for s, t in zip(seqs, times)] + [(seqs[4], times[4])]
     df = spark.createDataFrame(rows, "seq long, t long")
-    got = sorted(tuple(r) for r in series.lagged_violations(df, "seq", "t", block_size, fan_out).collect())
+    got = sorted(tuple(r) for r in series.lagged_violations(df, "seq", "t", ranges).collect())
     want = [(seqs[i], times[i], times[i - 1]) for i in range(1, len(seqs)) if times[i] <= times[i - 1]]
     assert got == want
