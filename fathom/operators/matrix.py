@@ -18,10 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathom.session import fits
+
 # Rows and columns of a block. A task of a product holds three blocks of doubles, 6 MB.
 BLOCK = 512
 # Blocks of the shared index that a task takes for one block of the result.
 BAND_BLOCKS = 64
+#: Most cells of right operands that are sent to all tasks, some 80 MB.
+BROADCAST_CELLS = 1_000_000
 
 
 def _inside(i: Column, j: Column, rows: Column, cols: Column) -> Column:
@@ -270,12 +274,32 @@ def flat_to_cells(flat_rows: DataFrame, keep_zeros: bool = False) -> DataFrame:
     return cells if keep_zeros else cells.where(F.col("v") != 0)
 
 
-def product_rows(cells: DataFrame, pair_table: DataFrame, block: int = BLOCK) -> DataFrame:
+def broadcast_product_cells(
+    cells: DataFrame, pair_table: DataFrame, block: int = BLOCK, most_cells: int = BROADCAST_CELLS
+) -> DataFrame:
+    """``product_cells`` with the right operands sent to all tasks, so that the left ones stay in place.
+
+    Only stored cells meet, and each task adds up its own products first. Right operands of more
+    than ``most_cells`` cells in all go through the shuffled block product instead.
+    """
+    keys = ["left_id", "right_id"]
+    right = cells.where("v IS NOT NULL").withColumnRenamed("matrix_id", "right_id").join(pair_table, "right_id")
+    right = right.select(*keys, F.col("i").alias("k"), "j", F.col("v").alias("w"))
+    if not fits(right, most_cells):
+        return product_cells(cells, pair_table, block)
+    left = cells.where("v IS NOT NULL").select(F.col("matrix_id").alias("left_id"), "i", F.col("j").alias("k"), "v")
+    products = left.join(F.broadcast(right), ["left_id", "k"])
+    return products.groupBy(*keys, "i", "j").agg(F.sum(F.col("v") * F.col("w")).alias("v")).where("v != 0")
+
+
+def product_rows(
+    cells: DataFrame, pair_table: DataFrame, block: int = BLOCK, most_cells: int = BROADCAST_CELLS
+) -> DataFrame:
     """Row-form products: every row of every ``A B`` as a full array of ``B.n_cols`` values."""
     dims = pair_table.select(
         "left_id", "right_id", F.col("l_rows").alias("n_rows"), F.col("r_cols").alias("n_cols")
     )
-    return dense_rows(product_cells(cells, pair_table, block), dims, ("left_id", "right_id"))
+    return dense_rows(broadcast_product_cells(cells, pair_table, block, most_cells), dims, ("left_id", "right_id"))
 
 
 def apply_updates(cells: DataFrame, pair_table: DataFrame, mode: str) -> DataFrame:

@@ -55,9 +55,11 @@ def test_products_match_numpy(spark, m, n, p, density):
     want = a @ b
     got = _dense(matrix.product_cells(cells, ok).where("left_id = 'a'").collect(), None, (m, p))
     assert (got == want).all()
-    rows = {r["i"]: r["values"] for r in matrix.product_rows(cells, ok).where("left_id = 'a'").collect()}
-    assert sorted(rows) == list(range(m))
-    assert (np.array([rows[i] for i in range(m)]) == want).all()
+    for most_cells in (1_000, 10):  # right operands sent to all tasks, or shuffled
+        product = matrix.product_rows(cells, ok, most_cells=most_cells).where("left_id = 'a'")
+        rows = {r["i"]: r["values"] for r in product.collect()}
+        assert sorted(rows) == list(range(m))
+        assert (np.array([rows[i] for i in range(m)]) == want).all()
     gram = _dense(matrix.gram_cells(cells.where("matrix_id = 'a'"), shapes).collect(), None, (n, n))
     assert (gram == a.T @ a).all()
 
