@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # The catalog is broadcast to the request join only within both bounds.
 BROADCAST_ROWS_MAX = 1_000_000
 BROADCAST_BYTES_MAX = 64 << 20
+#: Requests for one file that a task answers from a larger catalog.
+HOT_REQUESTS = 1_000_000
 
 
 def _parts_below(root: str) -> Column:
@@ -71,33 +73,55 @@ def catalog(checked: DataFrame, root: str = "/static") -> DataFrame:
     )
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
-    """``request_id, method, path, valid`` from raw lines split at every single space."""
+def parse_requests(requests: DataFrame, *others: str) -> DataFrame:
+    """``request_id, method, path, valid`` from raw lines split at every single space.
+
+    Columns named in ``others`` come along.
+    """
     tokens = F.split(F.col("line"), " ", -1)
     method = F.get(tokens, 0)
     path = F.get(tokens, 1)
     valid = F.coalesce((method == F.lit("GET")) & path.startswith("/"), F.lit(False))
     return requests.select(
-        "request_id", method.alias("method"), path.alias("path"), valid.alias("valid")
+        "request_id", method.alias("method"), path.alias("path"), valid.alias("valid"), *others
     )
 
 
-def _bounded_catalog(cat: DataFrame) -> DataFrame:
-    """Broadcast ``(_key, _body)`` only when its rows and content bytes are both bounded."""
-    stats = cat.agg(
-        F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("_body")), F.lit(0)).alias("b")
-    ).collect()[0]
-    small = stats["n"] <= BROADCAST_ROWS_MAX and stats["b"] <= BROADCAST_BYTES_MAX
-    return F.broadcast(cat) if small else cat
+def _is_small(files: DataFrame) -> bool:
+    """True when both the rows and the content bytes of ``(_key, _body)`` are bounded."""
+    size = F.coalesce(F.sum(F.octet_length("_body")), F.lit(0))
+    n, size = files.agg(F.count("*"), size).first()
+    return n <= BROADCAST_ROWS_MAX and size <= BROADCAST_BYTES_MAX
+
 
+def _join_spread(requests: DataFrame, files: DataFrame, share: int) -> DataFrame:
+    """Left join on ``_key`` in which no task gets all requests for a hot file.
 
-def resolve(parsed: DataFrame, cat: DataFrame, bounded: bool = True) -> DataFrame:
-    """``request_id, status, body`` for parsed requests against a catalog."""
+    Files asked for more than ``share`` times are copied, and each copy answers its share.
+    """
+    hot = requests.where(F.col("_key").isNotNull()).groupBy("_key").count().where(F.col("count") > share)
+    # No more rows than one in ``share`` requests, so this is small next to the log.
+    hot = F.broadcast(hot.select("_key", F.ceil(F.col("count") / share).cast("int").alias("_copies")))
+    copies = F.coalesce("_copies", F.lit(1))
+    # Requests without a path match nothing, and go anywhere.
+    number = F.xxhash64("request_id")
+    number = F.when(F.col("_key").isNull(), number).otherwise(F.pmod(number, copies))
+    asked = requests.join(hot, "_key", "left").withColumn("_copy", number)
+    served = files.join(hot, "_key", "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    served = served.select("_key", F.col("_copy").cast("long"), "_body")
+    return asked.drop("_copies").join(served, ["_key", "_copy"], "left").drop("_copy")
+
+
+def resolve(parsed: DataFrame, cat: DataFrame, share: int = HOT_REQUESTS) -> DataFrame:
+    """``request_id, status, body`` for parsed requests against a catalog.
+
+    A small catalog is sent to all tasks. Otherwise both sides are shuffled by path, with at most
+    about ``share`` requests for one file in a task.
+    """
     files = cat.select(F.col("path").alias("_key"), F.col("content").alias("_body"))
-    if bounded:
-        files = _bounded_catalog(files)
     key = F.when(F.col("valid"), F.rtrim(F.col("path"), F.lit("/")))
-    joined = parsed.withColumn("_key", key).join(files, "_key", "left")
+    asked = parsed.withColumn("_key", key)
+    joined = asked.join(F.broadcast(files), "_key", "left") if _is_small(files) else _join_spread(asked, files, share)
     status = (
         F.when(~F.col("valid"), F.lit(400))
         .when(F.col("_body").isNotNull(), F.lit(200))
@@ -110,5 +134,25 @@ def resolve(parsed: DataFrame, cat: DataFrame, bounded: bool = True) -> DataFram
     )
 
 
+def traffic(requests: DataFrame, cat: DataFrame) -> DataFrame:
+    """Requests per path in the catalog or asked for: found, n_requests, chars_served, last_requested_at.
+
+    ``requests`` has each ``request_id`` once, with ``line`` and ``received_at``; malformed requests
+    count nowhere. The log is added up by path before it meets the catalog.
+    """
+    valid = parse_requests(requests, "received_at").where("valid")
+    asked = valid.groupBy(F.rtrim(F.col("path"), F.lit("/")).alias("path")).agg(
+        F.count("*").alias("n"), F.max("received_at").alias("last_requested_at")
+    )
+    n = F.coalesce("n", F.lit(0))
+    return asked.join(cat.select("path", "size"), "path", "full").select(
+        "path",
+        F.col("size").isNotNull().alias("found"),
+        n.alias("n_requests"),
+        (n * F.coalesce("size", F.lit(0))).alias("chars_served"),
+        "last_requested_at",
+    )
+
+
 def status_counts(responses: DataFrame) -> DataFrame:
     return responses.groupBy("status").agg(F.count("*").alias("n"))

@@ -54,6 +54,11 @@ def request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.status_counts(resolve_requests(spark, data_dir))
 
 
+def file_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each stored file was served, files nobody asked for, and missing paths asked for."""
+    return files.traffic(_requests(spark, data_dir), file_catalog(spark, data_dir))
+
+
 _CHECKED = """
 WITH p AS (SELECT path, count(*) AS n, any_value(content) AS content FROM static_files GROUP BY path),
 ok AS (SELECT path, string_split(path[9:], '/') AS parts FROM p
@@ -93,3 +98,13 @@ FROM r LEFT JOIN c ON r.valid AND c.path = regexp_replace(r.path, '/+$', '')
 """
 
 REQUEST_STATUS_COUNTS_SQL = f"SELECT status, count(*)::BIGINT AS n FROM ({RESOLVE_REQUESTS_SQL}) GROUP BY status"
+
+FILE_TRAFFIC_REPORT_SQL = f"""
+WITH p AS ({PARSE_REQUEST_LOG_SQL}), c AS ({BUILD_FILE_CATALOG_SQL}),
+asked AS (SELECT regexp_replace(path, '/+$', '') AS path, count(*) AS n, max(received_at) AS last_requested_at
+          FROM p JOIN (SELECT DISTINCT request_id, received_at FROM request_lines) USING (request_id)
+          WHERE valid GROUP BY 1)
+SELECT coalesce(c.path, a.path) AS path, c.path IS NOT NULL AS found, coalesce(a.n, 0)::BIGINT AS n_requests,
+       (coalesce(a.n, 0) * coalesce(c.size, 0))::BIGINT AS chars_served, a.last_requested_at
+FROM c FULL JOIN asked a ON a.path = c.path
+"""

@@ -20,13 +20,6 @@ from fathom.streaming import sets as set_stream
 from fathom.streaming.common import newest, run_available, use_rocksdb_state
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def _replayed(
     spark: SparkSession, data_dir: str, out: str, max_files: int | None
 ) -> set_stream.BatchReplayer:
@@ -54,37 +47,38 @@ def stream_set_outcome_counts(
     return _replayed(spark, data_dir, out, max_files).counts.last(spark)
 
 
-def _answers(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+def _answered(spark: SparkSession, data_dir: str, out: str, max_files: int | None) -> request_stream.BatchAnswerer:
+    """Answer what the request log holds now; returns the tables below ``out``."""
+    use_rocksdb_state(spark)
     catalog = file_ops.catalog(file_ops.check_paths(read_table(spark, data_dir, "static_files")))
-    return request_stream.responses(stream_table(spark, data_dir, "request_lines", max_files), catalog)
+    tables = request_stream.BatchAnswerer(catalog, out)
+    requests = request_stream.distinct_requests(stream_table(spark, data_dir, "request_lines", max_files))
+    run_available(requests.writeStream.foreachBatch(tables), f"{out}/_checkpoints/responses")
+    return tables
 
 
 def stream_resolve_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Answer the request log as a stream; each distinct request answered once, in a table."""
-    use_rocksdb_state(spark)
     out = out_dir or work_dir(spark, "stream_resolve_requests")
-    run_available(
-        _answers(spark, data_dir, max_files).writeStream.format("parquet").outputMode("append"),
-        f"{out}/_checkpoints/responses",
-        f"{out}/responses",
-    )
-    return spark.read.parquet(f"{out}/responses")
+    return _answered(spark, data_dir, out, max_files).responses.read(spark).drop("batch_id")
 
 
 def stream_request_status_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Running number of distinct requests per status, kept in a table."""
-    use_rocksdb_state(spark)
     out = out_dir or work_dir(spark, "stream_request_status_counts")
-    counts = request_stream.running_status_counts(_answers(spark, data_dir, max_files))
-    run_available(
-        counts.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{out}/counts")),
-        f"{out}/_checkpoints/counts",
-    )
-    return spark.read.parquet(f"{out}/counts")
+    return _answered(spark, data_dir, out, max_files).counts.last(spark)
+
+
+def _settled(spark: SparkSession, data_dir: str, out: str, max_files: int | None) -> ledger_stream.BatchSettler:
+    """Settle what the transfer log holds now; returns the tables below ``out``."""
+    settler = ledger_stream.BatchSettler(read_table(spark, data_dir, "accounts"), out)
+    transfers = stream_table(spark, data_dir, "transfers", max_files)
+    run_available(transfers.writeStream.foreachBatch(settler), f"{out}/_checkpoints/settle")
+    return settler
 
 
 def stream_settle_transfers(
@@ -92,19 +86,15 @@ def stream_settle_transfers(
 ) -> DataFrame:
     """Settle the transfer log as a stream, carrying balances between micro-batches."""
     out = out_dir or work_dir(spark, "stream_settle_transfers")
-    settler = ledger_stream.BatchSettler(read_table(spark, data_dir, "accounts"), out)
-    transfers = stream_table(spark, data_dir, "transfers", max_files)
-    run_available(transfers.writeStream.foreachBatch(settler), f"{out}/_checkpoints/settle")
-    return settler.settled_outcomes(spark)
+    return _settled(spark, data_dir, out, max_files).settled_outcomes(spark)
 
 
 def stream_transfer_balances(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Settle the transfer log as a stream and return the table of current balances."""
+    """Settle the transfer log as a stream and return the balance of every account."""
     out = out_dir or work_dir(spark, "stream_transfer_balances")
-    stream_settle_transfers(spark, data_dir, out, max_files)
-    return spark.read.parquet(f"{out}/current_balances")
+    return _settled(spark, data_dir, out, max_files).current_balances(spark)
 
 
 def stream_late_set_ops(

@@ -77,7 +77,38 @@ def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
-def newest(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per ``key``, the row that the latest micro-batch wrote."""
+def newest(rows: DataFrame, keys: str | list[str], columns: list[str]) -> DataFrame:
+    """Per ``keys``, the row that the latest micro-batch wrote."""
+    keys = [keys] if isinstance(keys, str) else keys
     latest = F.max_by(F.struct(*columns), "batch_id").alias("_row")
-    return rows.groupBy(key).agg(latest).select(key, "_row.*")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "_row.*")
+
+
+class StateTable:
+    """The latest state of every key after each micro-batch.
+
+    A micro-batch writes only the states it changes. Every ``WHOLE_EVERY`` of them all states are
+    written together, so that reading never goes further back than that. What is read and written
+    follows from the number of the micro-batch alone, so one that is tried again repeats itself.
+    """
+
+    WHOLE_EVERY = 16
+
+    def __init__(self, out: str, name: str, keys: list[str], schema: str) -> None:
+        self.keys = keys
+        self.changes = BatchTable(out, name, schema)
+        self.whole = BatchTable(out, f"{name}_whole", schema)
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        self.changes.write(changes, batch_id)
+        if batch_id % self.WHOLE_EVERY == self.WHOLE_EVERY - 1:
+            self.whole.write(self.after(changes.sparkSession, batch_id), batch_id)
+
+    def after(self, spark: SparkSession, batch_id: int, touched: DataFrame | None = None) -> DataFrame:
+        """States after micro-batch ``batch_id``, of the keys in ``touched`` only where given."""
+        base = batch_id // self.WHOLE_EVERY * self.WHOLE_EVERY - 1
+        rows = self.changes.before(spark, batch_id + 1).where(F.col("batch_id") > base)
+        rows = rows.unionByName(self.whole.at(spark, base).withColumn("batch_id", F.lit(base).cast("long")))
+        if touched is not None:
+            rows = rows.join(touched, self.keys, "left_semi")
+        return newest(rows, self.keys, [c for c in self.changes.columns if c not in self.keys])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.operators import sets
-from fathom.streaming.common import BatchTable, newest
+from fathom.streaming.common import BatchTable, StateTable, newest
 
 KEYS = list(sets.KEYS)
 
@@ -21,15 +21,15 @@ class BatchReplayer:
     """``foreachBatch`` function replaying one micro-batch of raw set calls.
 
     Each batch adds to the tables ``results`` (``replaced`` is the result that a row corrects),
-    ``quarantine``, ``states`` (per key: its latest add or remove, and its latest seq) and
-    ``counts`` (running outcomes per op) below ``out``.
+    ``quarantine``, ``states`` (per key that it touched: its latest add or remove, and its latest
+    seq) and ``counts`` (running outcomes per op) below ``out``.
     """
 
     def __init__(self, out: str) -> None:
         call = "seq long, set_name string, key long, op string"
         self.results = BatchTable(out, "results", f"{call}, result boolean, replaced boolean")
         self.quarantine = BatchTable(out, "quarantine", f"{call}, issued_at timestamp, reason string")
-        self.states = BatchTable(out, "states", "set_name string, key long, op string, seq long")
+        self.states = StateTable(out, "states", KEYS, "set_name string, key long, op string, seq long")
         self.counts = BatchTable(out, "counts", "op string, n_true long, n_false long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -39,9 +39,8 @@ class BatchReplayer:
         self.quarantine.write(invalid.join(known, "seq", "left_anti"), batch_id)
 
         calls = valid.select("seq", *KEYS, "op").persist()
-        states = self.states.at(spark, batch_id - 1)
         first = calls.groupBy(*KEYS).agg(F.min("seq").alias("first_seq"))
-        touched = states.join(first, KEYS)
+        touched = self.states.after(spark, batch_id - 1, first).join(first, KEYS)
         late = touched.where(F.col("first_seq") <= F.col("seq")).select(*KEYS)
         carried = touched.where((F.col("first_seq") > F.col("seq")) & F.col("op").isNotNull())
         logged = newest(
@@ -56,8 +55,7 @@ class BatchReplayer:
         results = sets.replay(history).join(known_calls.select("seq", "replaced"), "seq")
         self.results.write(results.where(~F.col("result").eqNullSafe(F.col("replaced"))), batch_id)
 
-        untouched = states.join(first, KEYS, "left_anti")
-        self.states.write(untouched.unionByName(sets.latest_states(history)), batch_id)
+        self.states.write(sets.latest_states(history), batch_id)
         change = self.results.at(spark, batch_id).groupBy("op").agg(
             (F.count_if("result") - F.count_if("replaced")).alias("n_true"),
             (F.count_if(~F.col("result")) - F.count_if(~F.col("replaced"))).alias("n_false"),

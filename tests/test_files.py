@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from fathom.operators import files
 
 FILES = "path string, content string"
@@ -48,3 +52,26 @@ def test_catalog_reasons_in_order(spark):
     cat = {r["path"]: (r["parts"], r["depth"], r["size"]) for r in files.catalog(checked).collect()}
     assert cat["/static/x/y/z"] == (["x", "y", "z"], 3, 1)
     assert cat["/static/ok"] == (["ok"], 1, 2)
+
+
+def test_requests_for_a_hot_file_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(files, "BROADCAST_ROWS_MAX", 0)
+    rows = [("/static/hot", "H"), ("/static/cold", "C")]
+    cat = files.catalog(files.check_paths(spark.createDataFrame(rows, FILES)))
+    lines = [(i, f"GET /static/{'hot' if i % 10 else 'cold'}") for i in range(4000)]
+    lines += [(i, None) for i in range(4000, 5000)] + [(i, "GET /static/gone") for i in range(5000, 6000)]
+    parsed = files.parse_requests(spark.createDataFrame(lines, REQUESTS))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        answers = files.resolve(parsed, cat, share=50).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    expected = {i: "H" if i % 10 else "C" for i in range(4000)}
+    assert {r.request_id: r.body for r in answers} == expected | dict.fromkeys(range(4000, 6000))
+    assert len(answers) == 6000
+    for body, status in (("H", 200), (None, 400), (None, 404)):
+        tasks = Counter(r.task for r in answers if (r.body, r.status) == (body, status))
+        assert max(tasks.values()) < 0.5 * tasks.total()

@@ -19,6 +19,7 @@ from fathom.plans import ledger as ledger_jobs
 from fathom.plans import ordering as ordering_jobs
 from fathom.plans import sets as set_jobs
 from fathom.plans import streams
+from fathom.streaming.common import StateTable
 
 
 def _split(src_dir, name, order, dst_dir, parts, arrival="sorted"):
@@ -81,7 +82,7 @@ def test_transfer_stream_equals_batch(spark, small_dir, scratch, arrival):
     got = streams.stream_settle_transfers(spark, data, out_dir=out, max_files=1)
     want = ledger_jobs.settle_transfers(spark, small_dir, out_dir=f"{scratch}/batch")
     assert _rows(got) == _rows(want)
-    current = spark.read.parquet(f"{out}/current_balances")
+    current = streams.stream_transfer_balances(spark, data, out_dir=out, max_files=1)
     closing = spark.read.parquet(f"{scratch}/batch/balances").select("account_id", "closing_balance")
     assert _rows(current) == _rows(closing)
     invalid = spark.read.parquet(f"{scratch}/batch/quarantine")
@@ -100,3 +101,18 @@ def test_request_stream_equals_batch(spark, small_dir, scratch):
     assert _rows(got) == _rows(file_jobs.resolve_requests(spark, small_dir))
     counts = streams.stream_request_status_counts(spark, data, out_dir=f"{scratch}/counts", max_files=1)
     assert _rows(counts) == _rows(file_jobs.request_status_counts(spark, small_dir))
+
+
+def test_states_are_written_as_changes_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr(StateTable, "WHOLE_EVERY", 3)
+    table, expected = StateTable(scratch, "states", ["k"], "k long, v long"), {}
+    for batch_id in range(8):
+        changes = {k: 100 * batch_id + k for k in (batch_id, batch_id // 2, 50)}
+        expected |= changes
+        for _ in range(2):  # a micro-batch may be tried again
+            table.write(spark.createDataFrame([*changes.items()], "k long, v long"), batch_id)
+        assert table.changes.at(spark, batch_id).count() == len(changes)
+        assert dict(map(tuple, table.after(spark, batch_id).collect())) == expected
+        some = spark.createDataFrame([(50,), (99,)], "k long")
+        assert _rows(table.after(spark, batch_id, some)) == [(50, expected[50])]
+    assert table.after(spark, -1).count() == 0
