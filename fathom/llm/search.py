@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fathom.session import ScratchTables
 from fathom.sources.tables import read_table
 
 #: Query components sent to the tasks at a time, and scores held at a time in a task.
@@ -88,22 +89,23 @@ def top_k(
     """The ``k`` highest-scoring vectors of each query: query_id, rank, vec_id, score.
 
     Both inputs have ``id_col`` (long) and ``weights`` (array of long). Equal scores rank by the
-    smaller id. Queries with no other vector have no row.
+    smaller id. Queries with no other vector have no row. Queries that share an id count as one, with
+    the least of their vectors, and no vector with that id is its match; other vectors that share an
+    id each count for themselves.
+
+    Queries are sent to all tasks in blocks, each released once its results are written.
     """
-    spark = vectors.sparkSession
+    spark, tables = vectors.sparkSession, ScratchTables(vectors.sparkSession, "search")
     queries = queries.where(F.col("weights").isNotNull() & F.col(id_col).isNotNull())
+    queries = queries.groupBy(F.col(id_col).cast("long").alias("id")).agg(F.min("weights").alias("weights"))
     size = queries.agg(F.sum(F.size("weights"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_COMPONENTS))
     rows = vectors.where(F.col("weights").isNotNull() & F.col(id_col).isNotNull())
     rows = rows.select(F.col(id_col).cast("long"), "weights")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = []
     for block in range(blocks):
-        table = (
-            queries.where(F.pmod(F.xxhash64(id_col), F.lit(blocks)) == block)
-            .select(F.col(id_col).cast("long"), "weights")
-            .toArrow()
-            .combine_chunks()
-        )
+        table = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         if not table.num_rows:
             continue
         ids = table.column(0).to_numpy()
@@ -132,12 +134,13 @@ def top_k(
                         }
                     )
 
-        found.append(rows.mapInArrow(search, "query_id long, vec_id long, score long"))
+        ranked = rows.mapInArrow(search, "query_id long, vec_id long, score long")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        found.append(tables.cut(ranked.select("query_id", "rank", "vec_id", "score")))
+        shared.destroy()
     if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return reduce(DataFrame.unionByName, found)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

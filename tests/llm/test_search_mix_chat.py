@@ -29,6 +29,16 @@ def test_search_equals_brute_force(spark):
     assert search.top_k(table, table.limit(0)).count() == 0
 
 
+def test_search_with_repeated_ids_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_COMPONENTS", 2)
+    rows = [(0, [3, 1]), (0, [3, 1]), (0, [2, 9]), (1, [1, 0]), (1, [1, 0]), (1, [5, 0]), (20, [1, 1]), (7, [0, 1])]
+    table = spark.createDataFrame(rows, "vec_id long, weights array<long>")
+    found = search.top_k(table, table.where("vec_id % 20 = 0"), 3).collect()
+    assert sorted(map(tuple, found)) == [
+        (0, 1, 20, 11), (0, 2, 1, 10), (0, 3, 7, 9), (20, 1, 0, 11), (20, 2, 1, 5), (20, 3, 0, 4),
+    ]
+
+
 def test_hypergeometric_shares(spark):
     number = mixture.hypergeometric(F.lit(7), F.lit(20), F.lit(9), (F.col("id") + 0.5) / 10_000)
     found = Counter(r.k for r in spark.range(10_000).select(number.alias("k")).collect())
