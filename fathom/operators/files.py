@@ -17,6 +17,8 @@ BROADCAST_ROWS_MAX = 1_000_000
 BROADCAST_BYTES_MAX = 64 << 20
 #: Requests for one file that a task answers from a larger catalog.
 HOT_REQUESTS = 1_000_000
+#: Bytes of one file's content that a task puts into answers, likewise.
+HOT_BYTES = 64 << 20
 
 
 def _parts_below(root: str) -> Column:
@@ -94,14 +96,20 @@ def _is_small(files: DataFrame) -> bool:
     return n <= BROADCAST_ROWS_MAX and size <= BROADCAST_BYTES_MAX
 
 
-def _join_spread(requests: DataFrame, files: DataFrame, share: int) -> DataFrame:
+def _join_spread(requests: DataFrame, files: DataFrame, share: int, share_bytes: int) -> DataFrame:
     """Left join on ``_key`` in which no task gets all requests for a hot file.
 
-    Files asked for more than ``share`` times are copied, and each copy answers its share.
+    Files asked for more than ``share`` times, or whose answers hold more than ``share_bytes``
+    together, are copied, and each copy answers its share.
     """
-    hot = requests.where(F.col("_key").isNotNull()).groupBy("_key").count().where(F.col("count") > share)
-    # No more rows than one in ``share`` requests, so this is small next to the log.
-    hot = F.broadcast(hot.select("_key", F.ceil(F.col("count") / share).cast("int").alias("_copies")))
+    n = F.col("count")
+    asked_for = requests.where(F.col("_key").isNotNull()).groupBy("_key").count()
+    sizes = files.select("_key", F.octet_length("_body").alias("_size"))
+    answered = n * F.coalesce("_size", F.lit(0)) / share_bytes
+    shares = F.least(n, F.ceil(F.greatest(n / share, answered))).cast("int")
+    hot = asked_for.join(sizes, "_key", "left").select("_key", shares.alias("_copies"))
+    # Every row stands for a whole share of requests or bytes, so this is small next to the answers.
+    hot = F.broadcast(hot.where(F.col("_copies") > 1))
     copies = F.coalesce("_copies", F.lit(1))
     # Requests without a path match nothing, and go anywhere.
     number = F.xxhash64("request_id")
@@ -112,16 +120,21 @@ def _join_spread(requests: DataFrame, files: DataFrame, share: int) -> DataFrame
     return asked.drop("_copies").join(served, ["_key", "_copy"], "left").drop("_copy")
 
 
-def resolve(parsed: DataFrame, cat: DataFrame, share: int = HOT_REQUESTS) -> DataFrame:
+def resolve(
+    parsed: DataFrame, cat: DataFrame, share: int = HOT_REQUESTS, share_bytes: int = HOT_BYTES
+) -> DataFrame:
     """``request_id, status, body`` for parsed requests against a catalog.
 
     A small catalog is sent to all tasks. Otherwise both sides are shuffled by path, with at most
-    about ``share`` requests for one file in a task.
+    about ``share`` requests for one file, and ``share_bytes`` of answers from it, in a task.
     """
     files = cat.select(F.col("path").alias("_key"), F.col("content").alias("_body"))
     key = F.when(F.col("valid"), F.rtrim(F.col("path"), F.lit("/")))
     asked = parsed.withColumn("_key", key)
-    joined = asked.join(F.broadcast(files), "_key", "left") if _is_small(files) else _join_spread(asked, files, share)
+    if _is_small(files):
+        joined = asked.join(F.broadcast(files), "_key", "left")
+    else:
+        joined = _join_spread(asked, files, share, share_bytes)
     status = (
         F.when(~F.col("valid"), F.lit(400))
         .when(F.col("_body").isNotNull(), F.lit(200))

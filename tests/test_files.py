@@ -75,3 +75,22 @@ def test_requests_for_a_hot_file_are_spread_over_tasks(spark, monkeypatch):
     for body, status in (("H", 200), (None, 400), (None, 404)):
         tasks = Counter(r.task for r in answers if (r.body, r.status) == (body, status))
         assert max(tasks.values()) < 0.5 * tasks.total()
+
+
+def test_long_answers_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(files, "BROADCAST_ROWS_MAX", 0)
+    rows = [("/static/long", "L" * 10_000), ("/static/short", "S")]
+    cat = files.catalog(files.check_paths(spark.createDataFrame(rows, FILES)))
+    lines = [(i, f"GET /static/{'short' if i % 4 else 'long'}") for i in range(1600)]
+    parsed = files.parse_requests(spark.createDataFrame(lines, REQUESTS))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        answers = files.resolve(parsed, cat, share_bytes=200_000).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sorted((r.request_id, r.body) for r in answers) == [(i, "S" if i % 4 else "L" * 10_000) for i in range(1600)]
+    tasks = Counter(r.task for r in answers if len(r.body) > 1)
+    assert max(tasks.values()) < 0.5 * tasks.total()

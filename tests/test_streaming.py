@@ -12,6 +12,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fathom.operators import sets as set_ops
 from fathom.plans import files as file_jobs
@@ -19,7 +20,7 @@ from fathom.plans import ledger as ledger_jobs
 from fathom.plans import ordering as ordering_jobs
 from fathom.plans import sets as set_jobs
 from fathom.plans import streams
-from fathom.streaming.common import StateTable
+from fathom.streaming.common import BatchTable, StateTable
 
 
 def _split(src_dir, name, order, dst_dir, parts, arrival="sorted"):
@@ -116,3 +117,19 @@ def test_states_are_written_as_changes_only(spark, scratch, monkeypatch):
         some = spark.createDataFrame([(50,), (99,)], "k long")
         assert _rows(table.after(spark, batch_id, some)) == [(50, expected[50])]
     assert table.after(spark, -1).count() == 0
+
+
+def test_long_rows_after_short_ones_do_not_swell_a_row_group(spark, scratch):
+    digits = F.transform(F.sequence(F.lit(1), F.lit(160)), lambda k: F.sha2(F.concat_ws(":", "id", k), 256))
+    body = F.when(F.col("id") >= 12_000, F.array_join(digits, "")).otherwise("")
+    spark.conf.set("parquet.block.size", 1 << 20)
+    try:
+        BatchTable(scratch, "answers", "id long, body string").write(
+            spark.range(0, 13_000, 1, 1).withColumn("body", body), 0
+        )
+    finally:
+        spark.conf.unset("parquet.block.size")
+    (name,) = (f for f in os.listdir(f"{scratch}/answers/batch_id=0") if f.endswith(".parquet"))
+    found = pq.ParquetFile(f"{scratch}/answers/batch_id=0/{name}").metadata
+    assert found.num_rows == 13_000
+    assert max(found.row_group(k).total_byte_size for k in range(found.num_row_groups)) < 3 << 20
