@@ -26,7 +26,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,36 +56,53 @@ _BASE = 0x9E3779B97F4A7C15
 _AT_A_TIME = 1 << 15
 
 
+def _powers(base: int) -> np.ndarray:
+    factors = np.full(_AT_A_TIME + SPAN, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+_POWERS, _INVERSES = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(29))
 
 
-def string_names(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes, of 64 and 32 bits, of the string of ``length`` bytes at every position with one."""
-    size = max(0, len(data) - length + 1)
-    power, width, done = _LETTERS[data], 1, 0
-    total = np.zeros(size, np.uint64)
-    while True:
-        # ``power`` hashes strings of ``width`` bytes; the length is a sum of such widths.
-        if length & width:
-            total = total * np.uint64(pow(_BASE, width, 1 << 64)) + power[done : done + size]
-            done += width
-        if width * 2 > length:
-            break
-        power = power[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + power[width:]
-        width *= 2
-    # The longest strings hashed on the way cover this one from both ends.
-    check = _mixed(power[:size]) + _mixed(power[length - width :][:size] + np.uint64(1))
-    return _mixed(total), (_mixed(check) >> np.uint64(32)).astype(np.uint32)
+class Names:
+    """Hashes of the strings that start in a stretch of bytes, each worked out only where asked for.
+
+    The hash of a string is a difference of two running sums, so its length costs nothing.
+    """
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_LETTERS[data] * _INVERSES[: len(data)], out=self.sums[1:])
+
+    def _hash(self, places: np.ndarray, length: int) -> np.ndarray:
+        ends = places + length
+        return (self.sums[ends] - self.sums[places]) * _POWERS[ends - 1]
+
+    def names(self, places: np.ndarray, length: int) -> np.ndarray:
+        """64 bits for the string of ``length`` bytes at each of ``places``."""
+        return _mixed(self._hash(places, length))
+
+    def checks(self, places: np.ndarray, length: int) -> np.ndarray:
+        """32 bits more, from two shorter strings that cover this one from both ends."""
+        width = 1 << (length.bit_length() - 1)
+        ends = self._hash(places, width), self._hash(places + (length - width), width)
+        check = _mixed(ends[0]) + _mixed(ends[1] + np.uint64(1))
+        return (_mixed(check) >> np.uint64(32)).astype(np.uint32)
 
 
 def equal_groups(names: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order by name in which equal strings are neighbours, and where each of them starts."""
     order = np.argsort(names)
     for _ in range(2):
-        same = names[order[1:]] == names[order[:-1]]
-        alike = same & (checks[order[1:]] == checks[order[:-1]])
+        name, check = names[order], checks[order]
+        same = name[1:] == name[:-1]
+        alike = same & (check[1:] == check[:-1])
         if alike.sum() == same.sum():
             break
         # Different strings share a name.
@@ -96,56 +113,83 @@ def equal_groups(names: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.
 class Strings:
     """The strings of one length at some places, with equal ones together, by name."""
 
-    def __init__(self, places: np.ndarray, names: np.ndarray, checks: np.ndarray, documents: np.ndarray):
-        order, starts = equal_groups(names, checks)
-        self.places = places[order]
-        self.sizes = np.diff(np.append(starts, len(order)))
-        self.names, self.checks = names[order[starts]], checks[order[starts]]
-        self.documents = documents[self.places]
-        self.first, self.last = (
-            edge.reduceat(self.documents, starts) if len(starts) else starts for edge in (np.minimum, np.maximum)
-        )
+    def __init__(self, places: np.ndarray, names: np.ndarray, checks: np.ndarray, source: Slice):
+        self._order, self._starts = equal_groups(names, checks)
+        firsts = self._order[self._starts]
+        self.names, self.checks = names[firsts], checks[firsts]
+        self._places, self._source = places, source
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        return self._places[self._order]
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.diff(np.append(self._starts, len(self._order)))
+
+    @cached_property
+    def documents(self) -> np.ndarray:
+        return self._source.documents[self.places]
+
+    @property
+    def first(self) -> np.ndarray:
+        """The first document with each string."""
+        return np.minimum.reduceat(self.documents, self._starts) if len(self._starts) else self._starts
+
+    @property
+    def last(self) -> np.ndarray:
+        return np.maximum.reduceat(self.documents, self._starts) if len(self._starts) else self._starts
 
 
 class Slice:
     """The strings that start in up to ``BLOCK_BYTES`` bytes of a block, and some bytes more."""
 
     def __init__(self, row: dict, start: int) -> None:
-        data, ends, ids = row["data"], row["ends"], row["ids"]
+        data, self._ids = row["data"], row["ids"]
         stop = min(start + BLOCK_BYTES, len(data))
         self.start, self.own = start, stop - start
         self.data = data[start : stop + SPAN - 1]
-        ends = np.clip(ends - start, 0, len(self.data)).astype(np.int32)
-        sizes = np.diff(ends, prepend=np.int32(0))
+        self._ends = np.clip(row["ends"] - start, 0, len(self.data))
+
+    @cached_property
+    def documents(self) -> np.ndarray:
+        """A number for the document of every byte; documents with equal ids share one."""
+        ids = self._ids
         new = [k > 0 and a != b for k, (a, b) in enumerate(zip(ids, ids[:1] + ids))]
-        self.documents = np.repeat(np.cumsum(new, dtype=np.int32), sizes)
-        self.room = np.repeat(ends, sizes)
-        self.room -= np.arange(len(self.data), dtype=np.int32)
+        return np.repeat(np.cumsum(new, dtype=np.int32), np.diff(self._ends, prepend=0))
 
     def strings(self, wanted: np.ndarray, length: int, turns: range) -> Iterator[Strings]:
-        """The strings at the ``wanted`` places, one part of their order after the other."""
-        wanted = wanted & (self.room >= length)
+        """The strings at the ``wanted`` places, one part of their order after the other.
+
+        Places too close to the end of their document are taken out of ``wanted``.
+        """
+        for short in range(1, length):
+            wanted[self._ends[np.searchsorted(self._ends, short) :] - short] = False
         found = []
         for start in range(0, len(wanted), _AT_A_TIME):
             at = np.flatnonzero(wanted[start : start + _AT_A_TIME])
             if len(at):
-                names, checks = string_names(self.data[start : start + _AT_A_TIME + length - 1], length)
+                hashes = Names(self.data[start : start + _AT_A_TIME + length - 1])
+                names = hashes.names(at, length)
                 if len(turns) < TURNS:
-                    at = at[np.isin(names[at] >> _TURN_SHIFT, turns)]
-                found.append(((at + start).astype(np.int32), names[at], checks[at]))
+                    turn = names >> _TURN_SHIFT
+                    now = (turn >= turns.start) & (turn < turns.stop)
+                    at, names = at[now], names[now]
+                found.append(((at + start).astype(np.int32), names, hashes.checks(at, length)))
         if not found:
             found = [(np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.uint32))]
         places, names, checks = (np.concatenate(column) for column in zip(*found, strict=True))
         del found
         turn = (names >> _TURN_SHIFT).astype(np.uint8)
         for number in turns:
-            now = turn == number
-            yield Strings(places[now], names[now], checks[now], self.documents)
+            now = turn == number if len(turns) > 1 else slice(None)
+            yield Strings(places[now], names[now], checks[now], self)
 
     def samples(self, turns: range = range(TURNS)) -> Iterator[Strings]:
         picked = np.zeros(PERIOD, bool)
         picked[list(COVER)] = True
-        return self.strings(np.resize(picked, len(self.data)), SAMPLE, turns)
+        wanted = np.tile(picked, len(self.data) // PERIOD + 1)[: len(self.data)]
+        return self.strings(wanted, SAMPLE, turns)
 
     def suffixes(self, near: np.ndarray, turns: range = range(TURNS)) -> Iterator[Strings]:
         wanted = np.zeros(len(self.data), bool)

@@ -80,6 +80,19 @@ def test_strings_that_share_a_name_are_kept_apart():
     assert groups == [[2, 5], [1, 4], [0, 3]]
 
 
+def test_strings_are_hashed_only_where_asked_for(monkeypatch):
+    data = np.random.default_rng(4).integers(0, 256, 50_000).astype(np.uint8)
+    data[40_000:40_100] = data[100:200]
+    hashed, mixed = [], repeats._mixed
+    monkeypatch.setattr(repeats, "_mixed", lambda values: hashed.append(len(values)) or mixed(values))
+    piece = repeats.Slice({"data": data, "ends": np.array([30_000, 50_000]), "ids": [1, 2]}, 0)
+    near = np.zeros(len(data), bool)
+    near[[100, 101, 5000, 29_990, 40_000, 40_001]] = True
+    groups = [np.split(s.places, np.cumsum(s.sizes)[:-1]) for s in piece.suffixes(near) if len(s.places)]
+    assert sorted(sorted(g.tolist()) for some in groups for g in some) == [[100, 40_000], [101, 40_001], [5000]]
+    assert sum(hashed) < 100
+
+
 @pytest.mark.parametrize("block_bytes", [700, 3000])
 def test_repeats_equal_brute_force(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
