account_statements: read settled transfers once

Symptom: account_statements read 48.8 million rows to write 4.4 million, and shuffled 865 MB for 38 MB of input.
Evidence: the statements step scanned the settled transfers six times and shuffled their rows four times; each settlement round read its table twice, once for each end of a transfer, and the first round also joined the accounts twice.
Fix: both ends of a transfer come from one pass, checked transfers are not copied before settlement, and statements use the chunks that settlement found, so one join and one shuffle by account and chunk are left.
Effect: at 1 GB of input CPU 1877 -> 2120 s, shuffle 7.86 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 4.32 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 466 -> 672 MB; at 6 GB of input CPU 10707 -> 9254 s, shuffle 66.25 -> 49.88 GB, spill 0.79 -> 0.19 GB, read 44.40 -> 24.63 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 1712 -> 873 MB; with hot keys, at 1 GB of input CPU 1856 -> 1653 s, shuffle 6.65 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 4.06 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 466 -> 504 MB.

@@ -84,9 +84,9 @@ def _chunk_spans(stats: DataFrame, chunk_legs: int) -> DataFrame:
 
 def busy_accounts(valid: DataFrame, chunk_legs: int = CHUNK_LEGS) -> DataFrame:
     """The spans of chunks for accounts that send and receive very many transfers."""
-    paid = valid.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("account"), "seq")
-    stats = valid.select(F.col("src").alias("account"), "seq").unionByName(paid).groupBy("account")
-    stats = stats.agg(F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    stats = _legs(valid.select("seq", "src", "dst")).groupBy("account").agg(
+        F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
+    )
     return _chunk_spans(stats, chunk_legs)
 
 
@@ -97,16 +97,30 @@ def _with_chunk(df: DataFrame, busy: DataFrame, account: str) -> DataFrame:
     return df.join(spans, account, "left").withColumn(f"{account}_chunk", chunk).drop("lo", "span")
 
 
+def _with_chunks(transfers: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add the chunks in which a transfer falls for its source and for its destination."""
+    return _with_chunk(_with_chunk(transfers, busy, "src"), busy, "dst")
+
+
 def _legs(transfers: DataFrame) -> DataFrame:
-    """Each transfer as seen by its source and, where another account receives it, by that one."""
-    rest = ["seq", "amount", "dst", "dst_chunk", "known", "accepted"]
-    debits = transfers.select(
-        F.col("src").alias("account"), F.col("src_chunk").alias("chunk"), F.lit(DEBIT).alias("kind"), *rest
-    )
-    credits = transfers.where("src != dst").select(
-        F.col("dst").alias("account"), F.col("dst_chunk").alias("chunk"), F.lit(CREDIT).alias("kind"), *rest
-    )
-    return debits.unionByName(credits.where("dst IS NOT NULL"))
+    """Each transfer as seen by its source and, where another account receives it, by that one.
+
+    Adds ``kind`` and ``account``. Both sides come from one pass over ``transfers``.
+    """
+    ends = F.stack(F.lit(2), F.lit(DEBIT), F.col("src"), F.lit(CREDIT), F.col("dst"))
+    legs = transfers.select(ends.alias("kind", "account"), "*")
+    return legs.where((F.col("kind") == DEBIT) | (F.col("src") != F.col("dst")))
+
+
+def _chunked_legs(transfers: DataFrame) -> DataFrame:
+    """``_legs`` with ``chunk``, the one in which a leg falls for its account."""
+    chunk = F.when(F.col("kind") == DEBIT, F.col("src_chunk")).otherwise(F.col("dst_chunk"))
+    return _legs(transfers).withColumn("chunk", chunk)
+
+
+def _in_chunks(transfers: DataFrame) -> DataFrame:
+    """Transfers of accounts that are cut into chunks; Parquet skips blocks without any."""
+    return transfers.where(F.col("src_chunk").isNotNull() | F.col("dst_chunk").isNotNull())
 
 
 def _chunk_starts(legs: DataFrame) -> DataFrame:
@@ -205,25 +219,34 @@ def settle(
     accounts: DataFrame,
     chunk_legs: int = CHUNK_LEGS,
     replay_transfers: int = REPLAY_TRANSFERS,
+    stored: bool = False,
 ) -> tuple[DataFrame, int]:
     """``valid`` transfers with ``accepted``, in a written table, and the number of rounds.
 
-    A null ``dst`` makes a transfer a plain withdrawal. Every ``src`` must be an account.
+    The table also tells the chunks of busy accounts. A null ``dst`` makes a transfer a plain
+    withdrawal. Every ``src`` must be an account. ``valid`` is read more than once, so it is
+    written first, unless it is ``stored`` already.
     """
     spark = valid.sparkSession
     steps = ScratchTables(spark, "settle")
     try:
-        valid = steps.cut(valid.select("seq", "src", "dst", "amount"))
-        busy = steps.cut(busy_accounts(valid, chunk_legs))
+        valid = valid.select("seq", "src", "dst", "amount")
+        if not stored:
+            valid = steps.cut(valid)
+        busy, n_busy = steps.cut_counted(busy_accounts(valid, chunk_legs))
         opening = accounts.select(F.col("account_id").alias("src"), F.col("balance").cast("long").alias("known"))
-        chunked = _with_chunk(_with_chunk(valid, busy, "src"), busy, "dst").join(opening, "src")
+        chunked = _with_chunks(valid, busy).join(opening, "src")
         names = [c.split()[0] for c in OPEN.split(", ")]
         left = chunked.withColumn("accepted", F.lit(None).cast("boolean")).select(*names)
         tables, rounds, n_before = [], 0, None
         while True:
             rounds += 1
-            legs = _legs(left)
-            legs = legs.unionByName(_chunk_starts(legs), allowMissingColumns=True).select(
+            unset = F.lit(None).cast("long")
+            legs = _chunked_legs(left).withColumns({"least": unset, "most": unset})
+            if n_busy:
+                starts = _chunk_starts(_chunked_legs(_in_chunks(left)))
+                legs = legs.unionByName(starts, allowMissingColumns=True)
+            legs = legs.select(
                 "account", "chunk", "kind", "seq", "amount", "dst", "dst_chunk", "known", "accepted", "least", "most"
             )
             legs = legs.repartition("account", "chunk").sortWithinPartitions("account", "chunk", "seq")
@@ -254,7 +277,7 @@ def settle(
             n_before = None
         settled = work_dir(spark, "settled-transfers")
         log = spark.read.schema(OPEN).parquet(*tables).where("accepted IS NOT NULL")
-        log.select("seq", "src", "dst", "amount", "accepted").write.parquet(settled)
+        log.select("seq", "src", "dst", "amount", "src_chunk", "dst_chunk", "accepted").write.parquet(settled)
         return spark.read.parquet(settled), rounds
     finally:
         steps.close()
@@ -282,44 +305,49 @@ def account_totals(accounts: DataFrame, settled: DataFrame) -> DataFrame:
     return totals.withColumn("closing_balance", closing)
 
 
-def running_balances(changes: DataFrame, accounts: DataFrame, chunk_legs: int = CHUNK_LEGS) -> DataFrame:
-    """``changes`` (``account_id``, ``seq``, ``change``) with ``balance_after`` each of them.
+def running_balances(changes: DataFrame, in_chunks: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``changes`` (``account_id``, ``chunk``, ``seq``, ``change``) with ``balance_after`` each of them.
 
-    Accounts with very many changes are summed up in chunks that carry their totals over.
+    ``in_chunks`` are the changes whose ``chunk`` is not null: those of accounts with very many.
+    Their chunks are summed up side by side, each from the total of those before it.
     """
-    stats = changes.groupBy(F.col("account_id").alias("account")).agg(
-        F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
-    )
-    chunked = _with_chunk(changes, _chunk_spans(stats, chunk_legs), "account_id")
-    sums = chunked.where("account_id_chunk IS NOT NULL").groupBy("account_id", "account_id_chunk")
-    before = Window.partitionBy("account_id").orderBy("account_id_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sums.agg(F.sum("change").alias("total")).select(
-        "account_id", "account_id_chunk", F.sum("total").over(before).alias("carried")
+    sums = in_chunks.groupBy("account_id", "chunk").agg(F.sum("change").alias("total"))
+    before = Window.partitionBy("account_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select("account_id", "chunk", F.sum("total").over(before).alias("carried"))
+    # Other accounts have one chunk, numbered 0 as the first of a busy account.
+    number = F.coalesce("chunk", F.lit(0)).alias("chunk")
+    start = (F.col("balance") + F.coalesce("carried", F.lit(0))).alias("start")
+    starts = accounts.join(carried, "account_id", "left").select("account_id", number, start)
+    rows = changes.withColumn("chunk", number).join(starts, ["account_id", "chunk"])
+    so_far = Window.partitionBy("account_id", "chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    balance = F.col("start") + F.sum("change").over(so_far)
+    return rows.withColumn("balance_after", balance).drop("chunk", "start")
+
+
+def _changes(accepted: DataFrame) -> DataFrame:
+    """What each accepted transfer changes on the accounts at its ends."""
+    sent = F.col("kind") == DEBIT
+    change = F.when(F.col("src") == F.col("dst"), F.lit(0)).when(sent, -F.col("amount")).otherwise(F.col("amount"))
+    return _chunked_legs(accepted).select(
+        F.col("account").alias("account_id"),
+        "chunk",
+        "seq",
+        F.when(sent, F.col("dst")).otherwise(F.col("src")).alias("other_account"),
+        change.alias("change"),
     )
-    opening = accounts.select("account_id", F.col("balance").alias("opening"))
-    rows = chunked.join(carried, ["account_id", "account_id_chunk"], "left").join(opening, "account_id")
-    so_far = Window.partitionBy("account_id", "account_id_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    balance = F.col("opening") + F.coalesce("carried", F.lit(0)) + F.sum("change").over(so_far)
-    return rows.withColumn("balance_after", balance).select(*changes.columns, "balance_after")
 
 
 def statements(settled: DataFrame, accounts: DataFrame, chunk_legs: int = CHUNK_LEGS) -> DataFrame:
     """Each accepted transfer on the statement of both its accounts, with the balance it left.
 
-    A transfer within one account appears once, with no change.
+    A transfer within one account appears once, with no change. Transfers from ``settle`` keep
+    the chunks that they have; others are cut by ``chunk_legs``.
     """
     accepted = settled.where("accepted")
-    own = F.col("src") == F.col("dst")
-    sent = accepted.select(
-        F.col("src").alias("account_id"),
-        "seq",
-        F.col("dst").alias("other_account"),
-        F.when(own, F.lit(0)).otherwise(-F.col("amount")).alias("change"),
-    )
-    received = accepted.where(~own).select(
-        F.col("dst").alias("account_id"), "seq", F.col("src").alias("other_account"), F.col("amount").alias("change")
-    )
-    return running_balances(sent.unionByName(received), accounts, chunk_legs)
+    if "src_chunk" not in settled.columns:
+        accepted = _with_chunks(accepted, busy_accounts(accepted, chunk_legs))
+    in_chunks = _changes(_in_chunks(accepted)).where("chunk IS NOT NULL")
+    return running_balances(_changes(accepted), in_chunks, accounts)
 
 
 def withdrawals(
@@ -339,8 +367,15 @@ def withdrawals(
     )
     settled, _ = settle(considered, accounts, chunk_legs)
     change = F.when(F.col("accepted"), -F.col("amount")).otherwise(0)
-    rows = settled.select(F.col("src").alias("account_id"), "seq", "amount", "accepted", change.alias("change"))
-    return running_balances(rows, accounts, chunk_legs).select(
+    rows = settled.select(
+        F.col("src").alias("account_id"),
+        F.col("src_chunk").alias("chunk"),
+        "seq",
+        "amount",
+        "accepted",
+        change.alias("change"),
+    )
+    return running_balances(rows, rows.where("chunk IS NOT NULL"), accounts).select(
         "seq", F.col("account_id").alias("src"), "amount", "accepted", "balance_after"
     )
 

@@ -27,7 +27,7 @@ def settle(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
     ledger.validate(transfers, accounts).write.parquet(path)
     checked = spark.read.parquet(path)
     valid = checked.where(F.col("reason").isNull()).select("seq", "src", "dst", "amount")
-    settled, _ = ledger.settle(valid, accounts)
+    settled, _ = ledger.settle(valid, accounts, stored=True)
     return checked, settled, accounts
 
 

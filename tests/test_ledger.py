@@ -144,6 +144,40 @@ def test_statements_carry_the_balance_of_each_account(spark, chunk_legs):
     assert {(r.account_id, r.seq): (r.other_account, r.change, r.balance_after) for r in rows} == want
 
 
+@pytest.mark.parametrize("chunk_legs", [10**9, 5])
+def test_statements_of_settled_transfers_end_at_the_closing_balances(spark, chunk_legs):
+    rng = random.Random(11)
+    accounts = [(a, 60) for a in range(6)]
+    transfers = [(seq, rng.choice([0, 0, 1, 2, 3]), rng.choice([0, 0, 3, 4]), rng.randint(1, 50)) for seq in range(120)]
+    acc, tr = spark.createDataFrame(accounts, ACCOUNTS), spark.createDataFrame(transfers, TRANSFERS)
+    settled, _ = ledger.settle(tr, acc, chunk_legs)
+    flags, closing = _serial(accounts, transfers)
+    rows = sorted(ledger.statements(settled, acc).collect(), key=lambda r: r.seq)
+    assert {r.seq for r in rows} == {seq for seq, ok in flags.items() if ok}
+    balances = dict(accounts)
+    for r in rows:
+        balances[r.account_id] += r.change
+        assert r.balance_after == balances[r.account_id]
+    assert balances == closing
+
+
+def test_statements_leave_out_ends_that_are_no_account(spark):
+    acc = spark.createDataFrame([(1, 10), (2, 20)], ACCOUNTS)
+    moved = [(1, 1, None, 3, True), (2, None, 2, 4, True), (3, 9, 2, 5, True), (4, 2, 2, 6, True), (5, 1, 2, 7, None)]
+    settled = spark.createDataFrame(moved, f"{TRANSFERS}, accepted boolean")
+    rows = sorted(tuple(r) for r in ledger.statements(settled, acc).collect())
+    assert rows == [(1, 1, None, -3, 7), (2, 3, 9, 5, 25), (2, 4, 2, 0, 25)]
+
+
+def test_statements_read_settled_transfers_once(spark):
+    acc = spark.createDataFrame([(1, 10), (2, 20)], ACCOUNTS)
+    settled, _ = ledger.settle(spark.createDataFrame([(1, 1, 2, 5), (2, 2, 1, 9)], TRANSFERS), acc)
+    plan = ledger.statements(settled, acc)._jdf.queryExecution().optimizedPlan().toString()
+    # The second scan takes only accounts in chunks, of which Parquet's statistics show none.
+    assert plan.count("parquet") == 2
+    assert plan.count("isnotnull(src_chunk") == 1
+
+
 @pytest.mark.parametrize("chunk_legs", [10**9, 6])
 def test_withdrawals_equal_serial_guarded_debits(spark, chunk_legs):
     rng = random.Random(chunk_legs % 97)
