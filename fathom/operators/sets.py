membership_history: shuffle the calls once

Symptom: membership_history shuffled 251 MB for 18 MB of input, 13.4 million rows for 1.4 million calls.
Evidence: copies were dropped by a shuffle of their own, the whole replay ran twice, and every key carried its state between chunks of the log, although only keys with very many calls need chunks.
Fix: contains calls and copies, which never change a set, need no shuffle of their own; calls are counted by hashed key group first, and only busy groups are cut into chunks, whose one summary gives both the state before a chunk and the next remove after it.
Effect: at 1 GB of input CPU 869 -> 300 s, shuffle 2.75 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.16 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 101 MB; at 6 GB of input CPU 3838 -> 785 s, shuffle 16.63 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.95 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 856 -> 291 s, shuffle 2.45 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -22,6 +22,9 @@ from fathom.session import broadcast_if_small
 
 KEYS = ("set_name", "key")
 
+#: Keys fall into this many groups, whose calls are counted to find keys with very many.
+KEY_GROUPS = 1 << 14
+
 
 def classify_calls(raw: DataFrame) -> DataFrame:
     """Every call with the normalised op (``norm_op``) and ``reason``, null for a valid call.
@@ -78,27 +81,55 @@ def _latest_state() -> Column:
     )
 
 
-def replay(calls: DataFrame, chunk_size: int = 1 << 20) -> DataFrame:
-    """Each valid call with ``result``, the boolean it returns when calls apply in ``seq`` order."""
+def _key_group() -> Column:
+    return F.pmod(F.hash(*KEYS), F.lit(KEY_GROUPS))
+
+
+def busy_groups(calls: DataFrame, chunk_size: int) -> list[int]:
+    """Groups of keys with more calls than one chunk takes: every key with so many is in one."""
+    counts = calls.groupBy(_key_group().alias("key_group")).agg(F.count("*").alias("n"))
+    return [r["key_group"] for r in counts.where(F.col("n") > chunk_size).collect()]
+
+
+def replay(calls: DataFrame, chunk_size: int = 1 << 20, busy: list[int] | None = None) -> DataFrame:
+    """Each valid call with ``result``, the boolean it returns when calls apply in ``seq`` order.
+
+    With ``busy``, from ``busy_groups``, only keys of these groups are cut into chunks, which
+    saves the others the summary. Each call then also has its ``_chunk`` and ``_removed_later``,
+    the first remove of its key in a later chunk.
+    """
     state = _state_op()
-    chunked = calls.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk_size)).cast("bigint"))
+    chunk = F.floor(F.col("seq") / F.lit(chunk_size)).cast("bigint")
+    if busy is not None:
+        chunk = F.when(_key_group().isin(busy), chunk).otherwise(F.lit(0))
+    chunked = calls.withColumn("_chunk", chunk)
     inside = (
         Window.partitionBy(*KEYS, "_chunk")
         .orderBy("seq")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     chunked = chunked.withColumn("_local", F.last(state, ignorenulls=True).over(inside))
-    summary = chunked.groupBy(*KEYS, "_chunk").agg(_latest_state().alias("_last"))
-    before = (
-        Window.partitionBy(*KEYS).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = summary.select(
-        *KEYS, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_carry")
-    )
-    joined = chunked.join(carry, [*KEYS, "_chunk"], "left")
+    if busy == []:
+        none = {"_carry": F.lit(None).cast("string"), "_removed_later": F.lit(None).cast("bigint")}
+        joined = chunked.withColumns(none)
+    else:
+        cut = chunked if busy is None else chunked.where(_key_group().isin(busy))
+        removed = F.min(F.when(F.col("op") == "remove", F.col("seq")))
+        summary = cut.groupBy(*KEYS, "_chunk").agg(_latest_state().alias("_last"), removed.alias("_removed"))
+        by_key = Window.partitionBy(*KEYS)
+        before = by_key.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        later = by_key.orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+        carry = summary.select(
+            *KEYS,
+            "_chunk",
+            F.last("_last", ignorenulls=True).over(before).alias("_carry"),
+            F.last("_removed", ignorenulls=True).over(later).alias("_removed_later"),
+        )
+        joined = chunked.join(carry, [*KEYS, "_chunk"], "left")
     present = F.coalesce(F.coalesce("_local", "_carry") == F.lit("add"), F.lit(False))
     result = F.when(F.col("op") == "add", ~present).otherwise(present)
-    return joined.select("seq", *KEYS, "op", result.alias("result"))
+    given = [] if busy is None else ["_chunk", "_removed_later"]
+    return joined.select("seq", *KEYS, "op", result.alias("result"), *given)
 
 
 def outcome_counts(results: DataFrame) -> DataFrame:
@@ -125,20 +156,17 @@ def membership_periods(calls: DataFrame, chunk_size: int = 1 << 20) -> DataFrame
     """Each period of a key in a set: the add that began it and the remove that ended it, if any.
 
     Calls that changed a set alternate between add and remove for each key, so a period ends at
-    the next such call. As in ``replay``, chunks of ``seq`` keep a hot key out of a single task.
+    the next such call. Copies of a call change nothing and may stay in. Chunks of ``seq`` keep a
+    hot key out of a single task, as in ``replay``; a period still open at the end of a chunk ends
+    at the first remove in a later one.
     """
-    changes = replay(calls, chunk_size).where(F.col("result") & _state_op().isNotNull())
-    changes = changes.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk_size)).cast("bigint"))
+    calls = calls.dropna(subset=list(KEYS)).where(_state_op().isNotNull())
+    busy = busy_groups(calls, chunk_size)
+    changes = replay(calls, chunk_size, busy).where("result")
     inside = Window.partitionBy(*KEYS, "_chunk").orderBy("seq")
-    firsts = changes.groupBy(*KEYS, "_chunk").agg(F.min("seq").alias("_first"))
-    following = F.lead("_first").over(Window.partitionBy(*KEYS).orderBy("_chunk"))
-    firsts = firsts.select(*KEYS, "_chunk", following.alias("_following"))
-    return (
-        changes.withColumn("_next", F.lead("seq").over(inside))
-        .where(F.col("op") == "add")
-        .join(firsts, [*KEYS, "_chunk"])
-        .select(*KEYS, F.col("seq").alias("from_seq"), F.coalesce("_next", "_following").alias("to_seq"))
-    )
+    ended = F.coalesce(F.lead("seq").over(inside), F.col("_removed_later"))
+    periods = changes.withColumn("to_seq", ended).where(F.col("op") == "add")
+    return periods.select(*KEYS, F.col("seq").alias("from_seq"), "to_seq")
 
 
 def final_members(calls: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def set_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period in which a key was in a set, with the calls that began and ended it."""
-    return sets.membership_periods(valid_calls(spark, data_dir))
+    return sets.membership_periods(valid_calls(spark, data_dir, dedupe=False))
 
 
 def set_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,34 @@ def test_replay_matches_python_set(spark, chunk_size):
     assert {(r["set_name"], r["key"]) for r in sets.final_members(df).collect()} == members
 
 
+@pytest.mark.parametrize("chunk_size", [1 << 20, 150, 3])
+def test_membership_periods_match_python_set(spark, chunk_size):
+    # At 150 only the one hot key is cut into chunks, at 3 nearly all are. Some calls come twice.
+    rng = random.Random(chunk_size)
+    rows = []
+    for seq in rng.sample(range(5000), 900):
+        name, key = ("hot", 1) if rng.random() < 0.4 else (rng.choice("ab"), rng.randint(0, 40))
+        rows.append((seq, name, key, rng.choice(["add", "remove", "contains"])))
+    open_since, want = {}, set()
+    for seq, name, key, op in sorted(rows):
+        if op == "add":
+            open_since.setdefault((name, key), seq)
+        elif op == "remove" and (name, key) in open_since:
+            want.add((name, key, open_since.pop((name, key)), seq))
+    want |= {(*k, seq, None) for k, seq in open_since.items()}
+    odd = [(6000, None, 1, "add"), (6001, "a", None, "add"), (6002, "a", 99, None)]
+    got = sets.membership_periods(_calls(spark, rows + rows[::7] + odd), chunk_size).collect()
+    assert len(got) == len(want)
+    assert {tuple(r) for r in got} == want
+    assert sets.membership_periods(_calls(spark, odd), chunk_size).collect() == []
+
+
+def test_membership_periods_shuffle_calls_once(spark):
+    df = _calls(spark, [(1, "s", 7, "add"), (2, "s", 7, "remove"), (3, "t", 7, "add")])
+    plan = sets.membership_periods(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_cleaning_normalises_and_quarantines(spark):
     # Made-up raw log rows: odd case, padding, unknown and missing ops or keys, a repeat.
     rows = [(1, "s", 1, " ADD "), (2, "s", 1, "Remove"), (3, "s", None, "add"), (4, "s", 2, "clear"),
